@@ -59,19 +59,18 @@ def decode_json_records(spark: SparkSession, data_dir: str,
     return decode.decode_json_records(Inputs(spark, data_dir).feed, schema, keep=("seq",))
 
 
-def infer_event_schema(spark: SparkSession, data_dir: str,
-                       sampling_ratio: float = 1.0) -> DataFrame:
-    """Feed lines read as JSON files with a schema inferred from the data.
-
-    The lines are staged as text files and read back with ``spark.read.json``,
-    whose schema inference runs as a distributed pass (``sampling_ratio``
-    limits it to a sample).  The inferred schema is the union of the three
-    wire formats; lines that are not JSON land in ``_corrupt_record``.
+def infer_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines read as JSON with a schema inferred from the data.
+
+    Each line is parsed into a ``variant`` (``record``, null when it is not
+    JSON); the schema of all records is merged by a distributed aggregate and
+    attached as ``inferred_schema``.  Keys stay case-sensitive, so keys that
+    differ only in case (as in the feed) remain distinct fields.
     """
-    staged = f"{job_folder(spark, 'infer_event_schema')}/lines"
-    Inputs(spark, data_dir).feed.select("value").write.text(staged)
-    return (spark.read.option("samplingRatio", sampling_ratio)
-            .option("mode", "PERMISSIVE").json(staged))
+    feed = Inputs(spark, data_dir).feed
+    record = F.try_parse_json("value")
+    schema = feed.select(F.schema_of_variant_agg(record)).first()[0]
+    return feed.select("seq", record.alias("record"), F.lit(schema).alias("inferred_schema"))
 
 
 def beacon_pings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,60 @@
+"""Fact logs and summaries refreshed by touched dates.
+
+A streaming job appends each micro-batch's facts under
+``<facts>/event_date=<d>/batch_id=<n>`` with dynamic partition overwrite, so
+a replayed batch replaces exactly what it wrote before.  Summaries are then
+recomputed only for the dates the batch touched, from the facts of those
+dates (partition pruning keeps the read proportional to the touched dates,
+not to the whole history), and written over those date partitions of the
+summary table.  Late events therefore correct the periods they belong to,
+replays and restarts change nothing, and no job ever overwrites a table it
+is reading: facts and summaries are separate tables.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aislewise.sinks.files import overwrite_partitions
+
+DATE_COL = "event_date"
+
+
+def append_facts(df: DataFrame, path: str, batch_id: int, date_col: str = DATE_COL) -> None:
+    """Write one batch of facts under its date and batch partitions."""
+    overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path,
+                         [date_col, "batch_id"])
+
+
+def touched_dates(*facts: DataFrame, date_col: str = DATE_COL) -> list[dt.date]:
+    """Distinct dates present in this batch's facts (a short list: one entry
+    per day the batch holds, never per row)."""
+    dates: set[dt.date] = set()
+    for df in facts:
+        dates.update(r[0] for r in df.select(date_col).distinct().collect())
+    return sorted(d for d in dates if d is not None)
+
+
+def read_facts(spark: SparkSession, path: str, dates: list[dt.date], schema=None,
+               date_col: str = DATE_COL) -> DataFrame:
+    """Facts of the given dates only; the date filter prunes partitions."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(path)
+    return df.where(F.col(date_col).isin([F.lit(d) for d in dates]))
+
+
+def refresh_summary(spark: SparkSession, dates: list[dt.date], summary_path: str,
+                    summarize: Callable[[list[dt.date]], DataFrame],
+                    partition_by: list[str] | None = None) -> None:
+    """Recompute the summary rows of the touched dates and overwrite those
+    date partitions of the summary table."""
+    if not dates:
+        return
+    overwrite_partitions(summarize(dates), summary_path, partition_by or [DATE_COL])
+

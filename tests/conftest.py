@@ -28,6 +28,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .config("spark.driver.memory", "4g"))
     session = builder.getOrCreate()
