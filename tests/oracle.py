@@ -29,6 +29,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 4)
     if isinstance(v, float):
