@@ -56,5 +56,5 @@ def read_json_partitioned(spark: SparkSession, path: str, schema: T.StructType)
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: its path and full content."""
-    return (spark.read.option("wholetext", True).text(path)
+    return (spark.read.text(path, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")))
