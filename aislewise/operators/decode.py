@@ -137,33 +137,45 @@ def route_events(feed: DataFrame) -> DataFrame:
     return classify_feed(feed).select("seq", "route", "wire_format")
 
 
+def take_route(classified: DataFrame, route: str, columns: dict[str, str]) -> DataFrame:
+    """Rows of one route from ``classify_feed`` output, as ``columns``
+    (output name -> classified column).
+
+    A plain filter on ``route`` would be pushed below the decoding
+    projection, so every line would be parsed once for the filter and again
+    for the output.  Selecting the route through a zero-or-one element array
+    keeps a single parse per line.
+    """
+    row = F.struct(*[F.col(src).alias(dst) for dst, src in columns.items()],
+                   F.col("route").alias("_route"))
+    picked = F.filter(F.array(row), lambda r: r["_route"] == route)
+    return classified.select(F.inline(picked)).drop("_route")
+
+
+PING_FIELDS = {"seq": "seq", "event_id": "p_event_id", "user_id": "p_user_id",
+               "org_id": "p_org_id", "store_id": "p_store_id", "rack_id": "p_rack_id",
+               "loc_event_type": "p_loc_event_type", "ts": "p_ts", "wire_format": "wire_format"}
+CHECKOUT_FIELDS = {"seq": "seq", "user_id": "c_user_id", "org_id": "c_org_id",
+                   "store_id": "c_store_id", "order_id": "c_order_id", "ts": "c_ts",
+                   "invoice_amount": "c_invoice_amount",
+                   "invoice_quantity": "c_invoice_quantity", "items": "c_items",
+                   "wire_format": "wire_format"}
+REJECT_FIELDS = {"seq": "seq", "value": "value", "reason": "reason"}
+
+
 def decode_pings(feed: DataFrame) -> DataFrame:
     """Canonical location pings of every valid location line."""
-    return (classify_feed(feed).where(F.col("route") == "location")
-            .select("seq",
-                    F.col("p_event_id").alias("event_id"), F.col("p_user_id").alias("user_id"),
-                    F.col("p_org_id").alias("org_id"), F.col("p_store_id").alias("store_id"),
-                    F.col("p_rack_id").alias("rack_id"),
-                    F.col("p_loc_event_type").alias("loc_event_type"),
-                    F.col("p_ts").alias("ts"), "wire_format"))
+    return take_route(classify_feed(feed), "location", PING_FIELDS)
 
 
 def decode_checkouts(feed: DataFrame) -> DataFrame:
     """Canonical checkouts, with nested item lists, of every valid checkout line."""
-    return (classify_feed(feed).where(F.col("route") == "checkout")
-            .select("seq",
-                    F.col("c_user_id").alias("user_id"), F.col("c_org_id").alias("org_id"),
-                    F.col("c_store_id").alias("store_id"), F.col("c_order_id").alias("order_id"),
-                    F.col("c_ts").alias("ts"),
-                    F.col("c_invoice_amount").alias("invoice_amount"),
-                    F.col("c_invoice_quantity").alias("invoice_quantity"),
-                    F.col("c_items").alias("items"), "wire_format"))
+    return take_route(classify_feed(feed), "checkout", CHECKOUT_FIELDS)
 
 
 def reject_lines(feed: DataFrame) -> DataFrame:
     """``seq, value, reason`` of every line that is neither route."""
-    return (classify_feed(feed).where(F.col("route") == "reject")
-            .select("seq", "value", "reason"))
+    return take_route(classify_feed(feed), "reject", REJECT_FIELDS)
 
 
 def v1_cart_items(checkouts: DataFrame) -> DataFrame:

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators import enrich
 from aislewise.session import use_utc
-from aislewise.sources.tables import read_table
+from aislewise.sources.tables import read_table, spread
+
+# Raw text tables whose rows are parsed (JSON, delimited text, prose): the
+# parsing is CPU-bound, so these are spread over the cores when the source
+# has fewer splits than cores.
+PARSED_TABLES = {"store_events", "beacon_lines", "cart_lines", "documents"}
 
 
 class Inputs:
@@ -24,7 +29,8 @@ class Inputs:
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        df = read_table(self.spark, self.data_dir, name)
+        return spread(df) if name in PARSED_TABLES else df
 
     @property
     def pings(self) -> DataFrame:

@@ -98,6 +98,7 @@ def user_ping_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table = "live_user_ping_counts"
     P.publish_user_ping_counts(spark, _stream(spark, data_dir, "store_events"), table,
                                out).awaitTermination()
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 

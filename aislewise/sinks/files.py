@@ -30,8 +30,16 @@ def write_batch_folder(df: DataFrame, path: str, batch_id: int, fmt: str = "parq
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
                          fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-    (df.write.mode("overwrite").format(fmt)
+    """Replace only the partitions present in ``df`` (dynamic overwrite).
+
+    Rows are first hash-partitioned on the partition columns into the
+    session's shuffle width, so each table partition is written by one task
+    as one file (not one file per task and partition) and different table
+    partitions are written in parallel.  An explicit width keeps adaptive
+    execution from coalescing a small batch into a single writing task.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(width, *partition_by).write.mode("overwrite").format(fmt)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).save(path))
 

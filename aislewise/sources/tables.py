@@ -18,6 +18,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the source has fewer splits than
+    cores (a few large files or row groups), ahead of CPU-bound parsing.
+
+    Large inputs already have at least as many splits as cores and are
+    returned unchanged, so no shuffle is added where the scan is parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a file stream.

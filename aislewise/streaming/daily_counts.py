@@ -33,8 +33,9 @@ class V1DailyCounts:
         self.out = out_dir.rstrip("/")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        classified = decode.classify_feed(batch).where(F.col("wire_format") == "v1").persist()
+        decoded = decode.classify_feed(batch).persist()
         try:
+            classified = decoded.where(F.col("wire_format") == "v1")
             racks = (classified.where(F.col("route") == "location")
                      .select(F.lit("rack").alias("kind"), F.col("p_rack_id").alias("id"),
                              F.lit(True).alias("has_quantity"),
@@ -50,7 +51,7 @@ class V1DailyCounts:
             dates = incremental.touched_dates(facts)
             incremental.refresh_summary(self.spark, dates, f"{self.out}/summary", self._counts_for)
         finally:
-            classified.unpersist()
+            decoded.unpersist()
 
     def _counts_for(self, dates) -> DataFrame:
         facts = incremental.read_facts(self.spark, f"{self.out}/facts", dates, FACTS)

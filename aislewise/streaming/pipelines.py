@@ -252,11 +252,11 @@ def concurrent_counts(feed: DataFrame, out: str, trigger=None) -> list[Streaming
     reason, each kept as an overwritten snapshot."""
     classified = decode.classify_feed(feed)
     specs = {
-        "pings": classified.where(F.col("route") == "location")
-        .groupBy(F.col("p_store_id").alias("store_id")).agg(F.count(F.lit(1)).alias("pings")),
-        "checkouts": classified.where(F.col("route") == "checkout")
-        .groupBy(F.col("c_store_id").alias("store_id")).agg(F.count(F.lit(1)).alias("checkouts")),
-        "rejects": classified.where(F.col("route") == "reject")
+        "pings": decode.take_route(classified, "location", {"store_id": "p_store_id"})
+        .groupBy("store_id").agg(F.count(F.lit(1)).alias("pings")),
+        "checkouts": decode.take_route(classified, "checkout", {"store_id": "c_store_id"})
+        .groupBy("store_id").agg(F.count(F.lit(1)).alias("checkouts")),
+        "rejects": decode.take_route(classified, "reject", {"reason": "reason"})
         .groupBy("reason").agg(F.count(F.lit(1)).alias("lines")),
     }
     queries = []

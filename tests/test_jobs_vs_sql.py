@@ -11,7 +11,8 @@ from oracle import SQL_DIR, assert_same, duck, sql_text
 
 JOB_MODULES = ["aislewise.plans.store_jobs", "aislewise.plans.shopper_jobs",
                "aislewise.plans.allergy_jobs", "aislewise.plans.feed_jobs",
-               "aislewise.plans.dashboard_jobs", "aislewise.plans.approx_jobs"]
+               "aislewise.plans.dashboard_jobs", "aislewise.plans.approx_jobs",
+               "aislewise.plans.stream_jobs"]
 
 
 def find_job(name):
