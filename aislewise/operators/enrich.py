@@ -48,13 +48,24 @@ def ping_categories(pings: DataFrame, dim: DataFrame) -> DataFrame:
                     "category_name"))
 
 
-def order_lines(checkouts: DataFrame) -> DataFrame:
+ITEM_FIELDS = tuple(ORDER_LINE_COLUMNS[5:])
+
+
+def order_lines(checkouts: DataFrame, fields: tuple[str, ...] = ITEM_FIELDS) -> DataFrame:
     """One row per item, carrying the checkout's order, user, store and
-    order time.  Empty or null item lists give nothing; repeats stay."""
-    return (checkouts.select("order_id", "user_id", "org_id", "store_id", "ts",
-                             F.explode("items").alias("_i"))
-            .select("order_id", "user_id", "org_id", "store_id", "ts",
-                    *[F.col(f"_i.{c}").alias(c) for c in ORDER_LINE_COLUMNS[5:]]))
+    order time.  Empty or null item lists give nothing; repeats stay.
+
+    Only the item ``fields`` asked for are read: they are taken as
+    ``items.<field>`` arrays, which Parquet scans prune to those leaf
+    columns, and zipped back into one struct per line.
+    """
+    head = ["order_id", "user_id", "org_id", "store_id", "ts"]
+    if tuple(fields) == ITEM_FIELDS:
+        exploded = checkouts.select(*head, F.explode("items").alias("_i"))
+    else:
+        zipped = F.arrays_zip(*[F.col(f"items.{f}").alias(f) for f in fields])
+        exploded = checkouts.select(*head, F.explode(zipped).alias("_i"))
+    return exploded.select(*head, *[F.col(f"_i.{c}").alias(c) for c in fields])
 
 
 def line_categories(lines: DataFrame, dim: DataFrame) -> DataFrame:
@@ -62,10 +73,11 @@ def line_categories(lines: DataFrame, dim: DataFrame) -> DataFrame:
     exactly, with its name.  A line matches at most one category."""
     d = small_side(dim.select(F.col("category_id").cast("string").alias("category_id"),
                               "category_name").dropDuplicates(["category_id"]))
+    keep = [c for c in ("order_id", "user_id", "org_id", "store_id", "ts", "product_id",
+                        "category_id", "quantity", "unit_price", "discount") if c in lines.columns]
     return (lines.where(F.col("category_id").isNotNull())
             .join(d, "category_id")
-            .select("order_id", "user_id", "org_id", "store_id", "ts", "product_id",
-                    "category_id", "quantity", "unit_price", "discount", "category_name"))
+            .select(*keep, "category_name"))
 
 
 def product_semi_join(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -171,12 +171,16 @@ def category_sales_on_day(lines: DataFrame, as_of) -> DataFrame:
             .agg(F.count("user_id").alias("n")))
 
 
-def order_revenue(items: Column | str = "items") -> Column:
-    """Exact gross amount of one checkout's item list (0 for none)."""
-    arr = F.col(items) if isinstance(items, str) else items
+def order_revenue(items: str = "items") -> Column:
+    """Exact gross amount of one checkout's item list (0 for none).
+
+    Prices and quantities are taken as ``items.unit_price`` and
+    ``items.quantity`` arrays, so the scan reads only those two item fields.
+    """
     zero = F.lit(0).cast("decimal(38,2)")
-    total = F.aggregate(arr, zero, lambda acc, e: (
-        acc + F.coalesce(e["unit_price"] * e["quantity"], F.lit(0))).cast("decimal(38,2)"))
+    amounts = F.zip_with(F.col(f"{items}.unit_price"), F.col(f"{items}.quantity"),
+                         lambda p, q: F.coalesce(p * q, F.lit(0)))
+    total = F.aggregate(amounts, zero, lambda acc, a: (acc + a).cast("decimal(38,2)"))
     return F.coalesce(total, zero)
 
 

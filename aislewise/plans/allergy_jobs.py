@@ -13,7 +13,8 @@ from aislewise.sinks.files import append_parquet
 
 def user_purchase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorised purchase lines with the order's calendar day."""
-    return allergy.user_purchase_profile(Inputs(spark, data_dir).line_categories())
+    return allergy.user_purchase_profile(
+        Inputs(spark, data_dir).line_categories(("product_id", "quantity")))
 
 
 def allergy_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def run_allergy_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     both outputs, which cuts their lineage.
     """
     i = Inputs(spark, data_dir)
-    append_parquet(allergy.user_purchase_profile(i.line_categories()), f"{out_dir}/user_profile")
+    profile = allergy.user_purchase_profile(i.line_categories(("product_id", "quantity")))
+    append_parquet(profile, f"{out_dir}/user_profile")
     i.indicator_lines().write.mode("overwrite").parquet(f"{out_dir}/indicator_lines")
     lines = spark.read.parquet(f"{out_dir}/indicator_lines")
     verdict = allergy.allergy_verdict(allergy.allergy_order_counts(lines))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators import approx, propensity
 from aislewise.plans.common import Inputs
+from aislewise.session import checkpoint_root
 
 
 def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,11 +21,14 @@ def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten products by order lines per store and month."""
-    return approx.approx_top_products(Inputs(spark, data_dir).order_lines())
+    return approx.approx_top_products(Inputs(spark, data_dir).order_lines(("product_id",)))
 
 
 def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits scored with the learnt probability of ending in a checkout."""
     i = Inputs(spark, data_dir)
-    visits = propensity.visit_features(i.pings, i.dim(), i.checkouts)
+    checkpoint_root(spark)
+    # The model passes over the visits many times: compute them once and cut
+    # the lineage with a reliable checkpoint in the shared folder.
+    visits = propensity.visit_features(i.pings, i.dim(), i.checkouts).checkpoint()
     return propensity.train_and_score(visits)

@@ -19,6 +19,11 @@ from aislewise.sources.tables import read_table, spread
 # has fewer splits than cores.
 PARSED_TABLES = {"store_events", "beacon_lines", "cart_lines", "documents"}
 
+# Item fields of categorised order lines, and the narrower set that the
+# sale and revenue measures need.
+LINE_FIELDS = ("product_id", "category_id", "quantity", "unit_price", "discount")
+MEASURE_FIELDS = ("category_id", "quantity", "unit_price")
+
 
 class Inputs:
     """Lazily read tables of a data folder."""
@@ -48,14 +53,18 @@ class Inputs:
         """Rack-to-category dimension."""
         return enrich.rack_category_dim(self.table("racks"), self.table("categories"))
 
-    def order_lines(self) -> DataFrame:
-        return enrich.order_lines(self.checkouts)
+    def order_lines(self, fields: tuple[str, ...] = enrich.ITEM_FIELDS) -> DataFrame:
+        return enrich.order_lines(self.checkouts, fields)
 
     def ping_categories(self) -> DataFrame:
         return enrich.ping_categories(self.pings, self.dim())
 
-    def line_categories(self) -> DataFrame:
-        return enrich.line_categories(self.order_lines(), self.dim())
+    def line_categories(self, fields: tuple[str, ...] = LINE_FIELDS) -> DataFrame:
+        """Order lines of known categories; ``fields`` names the item
+        fields to read (category_id is always read)."""
+        fields = tuple(dict.fromkeys(("category_id", *fields)))
+        return enrich.line_categories(self.order_lines(fields), self.dim())
 
     def indicator_lines(self) -> DataFrame:
-        return enrich.indicator_purchases(self.order_lines(), self.table("indicators"))
+        return enrich.indicator_purchases(self.order_lines(("product_id", "quantity")),
+                                          self.table("indicators"))

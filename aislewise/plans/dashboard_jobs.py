@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators import dashboard
-from aislewise.plans.common import Inputs
+from aislewise.plans.common import MEASURE_FIELDS, Inputs
 
 
 def trend_top_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three categories by revenue per store and period."""
-    return dashboard.trend_top_sales(Inputs(spark, data_dir).line_categories())
+    return dashboard.trend_top_sales(Inputs(spark, data_dir).line_categories(MEASURE_FIELDS))
 
 
 def trend_top_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,19 +28,20 @@ def sales_footfall_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and new and returning visitors per store, with shares
     of the month."""
     i = Inputs(spark, data_dir)
-    return dashboard.sales_footfall_timeline(i.pings, i.line_categories())
+    return dashboard.sales_footfall_timeline(i.pings, i.line_categories(MEASURE_FIELDS))
 
 
 def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, visitors and conversion per store, period and category."""
     i = Inputs(spark, data_dir)
-    return dashboard.category_conversion(i.ping_categories(), i.line_categories())
+    return dashboard.category_conversion(i.ping_categories(),
+                                         i.line_categories(MEASURE_FIELDS))
 
 
 def dashboard_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dashboard reports as JSON documents per store, period and report."""
     i = Inputs(spark, data_dir)
-    pc, lc = i.ping_categories(), i.line_categories()
+    pc, lc = i.ping_categories(), i.line_categories(MEASURE_FIELDS)
     return dashboard.dashboard_payloads(
         dashboard.trend_top_sales(lc), dashboard.trend_top_footfall(pc),
         dashboard.footfall_funnel(i.pings, i.checkouts, i.dim()),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators import enrich, footfall, tables
-from aislewise.plans.common import Inputs
+from aislewise.plans.common import MEASURE_FIELDS, Inputs
 
 # Report date used when a caller names none.
 DEFAULT_AS_OF = dt.date(2024, 3, 15)
@@ -47,22 +47,26 @@ def category_footfall_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_sale_count_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines per store, UTC day and category."""
-    return footfall.category_sale_count_daily(Inputs(spark, data_dir).line_categories())
+    return footfall.category_sale_count_daily(
+        Inputs(spark, data_dir).line_categories(MEASURE_FIELDS))
 
 
 def category_sale_count_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines per store, exact order time and category."""
-    return footfall.category_sale_count_by_time(Inputs(spark, data_dir).line_categories())
+    return footfall.category_sale_count_by_time(
+        Inputs(spark, data_dir).line_categories(MEASURE_FIELDS))
 
 
 def category_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue per store, UTC day and category."""
-    return footfall.category_revenue_daily(Inputs(spark, data_dir).line_categories())
+    return footfall.category_revenue_daily(
+        Inputs(spark, data_dir).line_categories(MEASURE_FIELDS))
 
 
 def category_revenue_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue per store, exact order time and category."""
-    return footfall.category_revenue_by_time(Inputs(spark, data_dir).line_categories())
+    return footfall.category_revenue_by_time(
+        Inputs(spark, data_dir).line_categories(MEASURE_FIELDS))
 
 
 def store_footfall_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +91,8 @@ def rack_footfall_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_count_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines per product and UTC date across all stores."""
-    return footfall.product_count_daily(Inputs(spark, data_dir).order_lines())
+    return footfall.product_count_daily(
+        Inputs(spark, data_dir).order_lines(("product_id", "quantity")))
 
 
 def store_footfall_on_day(spark: SparkSession, data_dir: str,
@@ -105,7 +110,8 @@ def user_activity_on_day(spark: SparkSession, data_dir: str,
 def category_sales_on_day(spark: SparkSession, data_dir: str,
                           as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One date's order lines per store and item category."""
-    return footfall.category_sales_on_day(Inputs(spark, data_dir).order_lines(), as_of)
+    return footfall.category_sales_on_day(
+        Inputs(spark, data_dir).order_lines(("category_id",)), as_of)
 
 
 def store_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
