@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.functions import calendar as cal
 from aislewise.functions.text import tokenize
-from aislewise.operators import decode, enrich
+from aislewise.operators import decode, enrich, tables
 from aislewise.schemas import PINGS
 from aislewise.sinks.files import write_batch_folder, write_snapshot
 from aislewise.sinks.outbox import alert_rows
@@ -314,3 +314,29 @@ def find_replays(spark: SparkSession, feed: DataFrame, out: str, trigger=None) -
             batch.unpersist()
 
     return runner.start(pings.writeStream.foreachBatch(process), _cp(out), trigger)
+
+
+# Values of one stream absent from the same batch of another.
+
+def subtract_batches(left: DataFrame, right: DataFrame, out: str, key: str = "value",
+                     trigger=None) -> StreamingQuery:
+    """For each micro-batch, the ``left`` rows whose value does not occur in
+    the same batch of ``right``; surviving duplicates stay.
+
+    The two streams are tagged and unioned into one query, so both sides of
+    a batch come from the same trigger; the anti join runs inside
+    ``foreachBatch`` (a stream cannot be the right side of an anti join).
+    """
+    tagged = (left.select(F.col(key).alias("value"), F.lit("left").alias("_side"))
+              .unionByName(right.select(F.col(key).alias("value"), F.lit("right").alias("_side"))))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            keep = tables.subtract_values(batch.where(F.col("_side") == "left").drop("_side"),
+                                          batch.where(F.col("_side") == "right").drop("_side"))
+            write_batch_folder(keep, f"{out}/kept", batch_id)
+        finally:
+            batch.unpersist()
+
+    return runner.start(tagged.writeStream.foreachBatch(write), _cp(out), trigger)

@@ -130,3 +130,20 @@ def test_propensity_scores_every_visit(spark, small_dir):
     rows = scored.select("label", "probability", "split").collect()
     assert rows and all(0.0 <= r.probability <= 1.0 for r in rows)
     assert {r.split for r in rows} <= {"train", "test"}
+
+
+def test_dashboard_payloads_are_one_json_document_per_report(spark, small_dir):
+    import json
+
+    from aislewise.plans import dashboard_jobs
+
+    docs = dashboard_jobs.dashboard_payloads(spark, small_dir).collect()
+    keys = [(r.store_id, r.grain, r.year, r.month, r.day, r.report) for r in docs]
+    assert len(keys) == len(set(keys))
+    funnel = dashboard_jobs.footfall_funnel(spark, small_dir).count()
+    assert sum(1 for r in docs if r.report == "footfall_funnel") == funnel
+    for r in docs:
+        rows = json.loads(r.payload)["rows"]
+        assert rows
+        if r.report.startswith("trend_top"):
+            assert [x["rank"] for x in rows] == list(range(1, len(rows) + 1))

@@ -134,3 +134,35 @@ def test_running_extrema_and_sliding_windows(spark, scratch_dir):
     got = {(r.window_start - base).total_seconds(): r.n
            for r in P.read_running_counts(spark, wout, ["window_start", "window_end"]).collect()}
     assert got == {-2.0: 2, 0.0: 8, 2.0: 4}
+
+
+def test_subtract_batches_and_line_stream(spark, scratch_dir):
+    from aislewise.sources.streams import line_stream
+
+    left_dir, right_dir = os.path.join(scratch_dir, "left"), os.path.join(scratch_dir, "right")
+    os.makedirs(left_dir)
+    os.makedirs(right_dir)
+    # Three batches: left [a, b], [a c], [d]; right [a], [b], [e].
+    batches = [(["a", "b"], ["a"]), (["a c"], ["b"]), (["d"], ["e"])]
+    for i, (lv, rv) in enumerate(batches):
+        for folder, values in ((left_dir, lv), (right_dir, rv)):
+            path = os.path.join(folder, f"{i}.txt")
+            with open(path, "w") as f:
+                f.write("\n".join(values) + "\n")
+            os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))  # arrival order
+    out = os.path.join(scratch_dir, "subtract")
+    left = line_stream(spark, left_dir, max_files_per_trigger=1)
+    right = line_stream(spark, right_dir, max_files_per_trigger=1)
+    P.subtract_batches(left, right, out).awaitTermination()
+    got = sorted((r.batch_id, r.value) for r in spark.read.parquet(f"{out}/kept").collect())
+    assert got == [(0, "b"), (1, "a c"), (2, "d")]
+
+
+def test_replayed_events_over_batches(spark, small_dir, scratch_dir, feed_parts):
+    parts, schema = feed_parts
+    landing = os.path.join(scratch_dir, "landing")
+    stage(small_dir, "store_events", landing, parts, 3)
+    out = os.path.join(scratch_dir, "replays")
+    P.find_replays(spark, read_folder_stream(spark, landing, schema, 1), out).awaitTermination()
+    got = P.read_or_empty(spark, f"{out}/replays", P.REPLAY_SCHEMA).select("seq", "event_id", "first_seq")
+    assert_same(got, duck(small_dir), sql_text("replayed_events"))
