@@ -114,45 +114,46 @@ def _user_periods(user_days: DataFrame, flags: list[str] | None = None) -> DataF
 def footfall_funnel(pings: DataFrame, checkouts: DataFrame, dim: DataFrame) -> DataFrame:
     """Per store and period: shoppers seen (``total``), those who reached a
     category rack (``interested``), those of them who checked out in the
-    same store and period (``converted``) and the rest (``failed``)."""
+    same store and period (``converted``) and the rest (``failed``).
+
+    The pings are reduced once to one row per store, period and user, with
+    anonymous pings kept as a null-user row so that a period seen only
+    through them still gets a row of zeros.  One left join to the buyers of
+    each period and one aggregation follow, so each log is scanned once.
+    """
     category_racks = F.broadcast(dim.select("rack_id").distinct()
                                  .withColumn("_at_category", F.lit(True)))
-    flagged = (pings.select("store_id", "ts", "user_id", "rack_id")
-               .join(category_racks, "rack_id", "left")
-               .withColumn("_at_category", F.coalesce("_at_category", F.lit(False))))
-    seen = _user_periods(_user_days(flagged, [F.max("_at_category").alias("interested")]),
-                         ["interested"])
+    user_days = (pings.select("store_id", "ts", "user_id", "rack_id")
+                 .join(category_racks, "rack_id", "left")
+                 .groupBy("store_id", F.to_date("ts").alias("_date"), "user_id")
+                 .agg(F.coalesce(F.max("_at_category"), F.lit(False)).alias("interested")))
+    seen = _user_periods(user_days, ["interested"])
     bought = (_user_periods(_user_days(checkouts.select("store_id", "ts", "user_id")))
               .withColumn("bought", F.lit(True)))
-    joined = seen.join(bought, [*PERIOD_KEYS, "user_id"], "left")
-    agg = joined.groupBy(*PERIOD_KEYS).agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("interested")).alias("interested"),
-        F.count_if(F.col("interested") & F.col("bought").isNotNull()).alias("converted"))
-    # Periods whose pings all lack a user still get a row, with zeros.
-    periods = expand_grains(pings.select("store_id", F.to_date("ts").alias("_date")).distinct()
-                            ).distinct()
-    counts = periods.join(agg, PERIOD_KEYS, "left").select(
-        *PERIOD_KEYS, *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                        for c in ("total", "interested", "converted")])
+    known = F.col("user_id").isNotNull()
+    counts = (seen.join(bought, [*PERIOD_KEYS, "user_id"], "left").groupBy(*PERIOD_KEYS)
+              .agg(F.count_if(known).alias("total"),
+                   F.count_if(known & F.col("interested")).alias("interested"),
+                   F.count_if(known & F.col("interested") & F.col("bought").isNotNull())
+                   .alias("converted")))
     return _with_period(counts.withColumn("failed", F.col("interested") - F.col("converted"))).select(
         "store_id", "grain", "year", "month", "day", "total", "interested", "converted", "failed")
 
 
 def sales_footfall_timeline(pings: DataFrame, line_cats: DataFrame) -> DataFrame:
     """Daily series per store of revenue and of new and returning shoppers,
-    each with the day's share of its calendar month."""
+    each with the day's share of its calendar month.  The pings are counted
+    once per store, day and user (null users included, for the days seen
+    only through anonymous pings)."""
     sale = (line_cats.groupBy("store_id", F.to_date("ts").alias("date"))
             .agg(F.sum(F.col("unit_price") * F.col("quantity")).cast("decimal(38,2)").alias("sale")))
-    per_user = (pings.where(F.col("user_id").isNotNull())
-                .groupBy("store_id", F.to_date("ts").alias("date"), "user_id")
+    per_user = (pings.groupBy("store_id", F.to_date("ts").alias("date"), "user_id")
                 .agg(F.count(F.lit(1)).alias("_pings")))
+    known = F.col("user_id").isNotNull()
     visitors = per_user.groupBy("store_id", "date").agg(
-        F.count_if(F.col("_pings") == 1).alias("new_visitors"),
-        F.count_if(F.col("_pings") > 1).alias("old_visitors"))
-    day_pings = (pings.groupBy("store_id", F.to_date("ts").alias("date"))
-                 .agg(F.lit(1).alias("_has_ping")))
-    days = day_pings.join(visitors, ["store_id", "date"], "left").join(sale, ["store_id", "date"], "full")
+        F.count_if(known & (F.col("_pings") == 1)).alias("new_visitors"),
+        F.count_if(known & (F.col("_pings") > 1)).alias("old_visitors"))
+    days = visitors.join(sale, ["store_id", "date"], "full")
     filled = days.select(
         "store_id", "date",
         F.coalesce("sale", F.lit(0).cast("decimal(38,2)")).alias("sale"),
@@ -174,30 +175,35 @@ def sales_footfall_timeline(pings: DataFrame, line_cats: DataFrame) -> DataFrame
 def category_conversion(ping_cats: DataFrame, line_cats: DataFrame) -> DataFrame:
     """Per store, period and category name: revenue, shoppers who pinged the
     category, and how many of them bought a line of it in the same store and
-    period, with percentages."""
+    period, with percentages.
+
+    Each side is reduced to one row per store, period, category and user
+    (anonymous rows kept as a null-user row), and the two sides meet in one
+    full outer join on those keys, with null users matching each other; a
+    single aggregation then gives revenue, visitors and conversions.  Each
+    log is scanned once.
+    """
     keys = [*PERIOD_KEYS, "category_name"]
-
-    def user_cat_periods(df: DataFrame) -> DataFrame:
-        daily = (df.where(F.col("user_id").isNotNull())
-                 .select("store_id", F.to_date("ts").alias("_date"), "category_name", "user_id")
-                 .distinct())
-        return expand_grains(daily).distinct()
-
-    seen = user_cat_periods(ping_cats)
-    bought = user_cat_periods(line_cats).withColumn("_bought", F.lit(True))
-    visitors = (seen.join(bought, [*keys, "user_id"], "left").groupBy(*keys)
-                .agg(F.count(F.lit(1)).alias("visitors"),
-                     F.count_if(F.col("_bought").isNotNull()).alias("converted")))
-    sales = category_sales_by_period(line_cats)
-    pinged_or_sold = (ping_cats.select("store_id", F.to_date("ts").alias("_date"), "category_name")
-                      .distinct())
-    present = expand_grains(pinged_or_sold).distinct()
-    rows = present.join(sales, keys, "full").join(visitors, keys, "left")
-    filled = rows.select(
-        *keys,
-        F.coalesce("sale", F.lit(0).cast("decimal(38,2)")).alias("sale"),
-        F.coalesce("visitors", F.lit(0)).cast("long").alias("visitors"),
-        F.coalesce("converted", F.lit(0)).cast("long").alias("converted"))
+    day_keys = ["store_id", F.to_date("ts").alias("_date"), "category_name", "user_id"]
+    pinged = (expand_grains(ping_cats.select(*day_keys).distinct()).distinct()
+              .withColumn("_pinged", F.lit(True)))
+    bought = (expand_grains(line_cats.groupBy(*day_keys).agg(
+        F.sum(F.col("unit_price") * F.col("quantity")).alias("_daily_sale")))
+        .groupBy(*keys, "user_id").agg(F.sum("_daily_sale").alias("_sale"))
+        .withColumn("_bought", F.lit(True)))
+    p, b = pinged.alias("p"), bought.alias("b")
+    cond = [F.col(f"p.{k}") == F.col(f"b.{k}") for k in keys]
+    cond.append(F.col("p.user_id").eqNullSafe(F.col("b.user_id")))
+    joined = p.join(b, cond, "full").select(
+        *[F.coalesce(F.col(f"p.{k}"), F.col(f"b.{k}")).alias(k) for k in keys],
+        F.coalesce(F.col("p.user_id"), F.col("b.user_id")).alias("user_id"),
+        F.col("p._pinged").isNotNull().alias("_pinged"),
+        F.col("b._bought").isNotNull().alias("_bought"), F.col("b._sale").alias("_sale"))
+    known = F.col("user_id").isNotNull()
+    filled = joined.groupBy(*keys).agg(
+        F.coalesce(F.sum("_sale"), F.lit(0)).cast("decimal(38,2)").alias("sale"),
+        F.count_if(known & F.col("_pinged")).alias("visitors"),
+        F.count_if(known & F.col("_pinged") & F.col("_bought")).alias("converted"))
     out = filled.select(
         "*",
         (F.col("visitors") - F.col("converted")).alias("failed"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aislewise.operators import decode
+from aislewise.sources.tables import spread
 from aislewise.streaming import incremental, runner
 
 FACTS = T.StructType([
@@ -33,7 +34,7 @@ class V1DailyCounts:
         self.out = out_dir.rstrip("/")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode.classify_feed(batch).persist()
+        decoded = decode.classify_feed(spread(batch)).persist()
         try:
             classified = decoded.where(F.col("wire_format") == "v1")
             racks = (classified.where(F.col("route") == "location")

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from aislewise.operators import decode, enrich, shoppers
 from aislewise.sinks.files import write_batch_folder
+from aislewise.sources.tables import spread
 from aislewise.streaming import incremental, runner
 
 PING_FACTS = T.StructType([
@@ -69,7 +70,7 @@ class StoreProfile:
         return f"{self.out}/{name}"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        classified = decode.classify_feed(batch).persist()
+        classified = decode.classify_feed(spread(batch)).persist()
         try:
             self._quarantine(classified, batch_id)
             v2 = classified.where(F.col("wire_format") == "v2")
