@@ -197,6 +197,22 @@ def decode_json_records(lines: DataFrame, schema, value_col: str = "value",
     return lines.select(*keep, parsed.alias("_r")).select(*keep, "_r.*")
 
 
+def decode_delimited(lines: DataFrame, schema, value_col: str = "value",
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """Comma-separated lines as typed columns, by position.
+
+    There is no quoting; extra fields are ignored, missing fields are null,
+    and a field that does not convert to its declared type is null.
+    """
+    parts = split_fields(F.col(value_col))
+    cols = [F.col(k) for k in keep]
+    for i, f in enumerate(schema.fields, start=1):
+        text = field(parts, i)
+        cols.append((text if f.dataType.simpleString() == "string"
+                     else F.trim(text).try_cast(f.dataType)).alias(f.name))
+    return lines.select(*cols)
+
+
 def beacon_pings(lines: DataFrame) -> DataFrame:
     """Delimited beacon readings ``user,rack,time`` as pings.
 

@@ -19,6 +19,7 @@ from aislewise.functions import calendar as cal
 from aislewise.functions.text import tokenize
 from aislewise.operators import decode, enrich, tables
 from aislewise.schemas import PINGS
+from aislewise.sinks.catalog import save_table
 from aislewise.sinks.files import write_batch_folder, write_snapshot
 from aislewise.sinks.outbox import alert_rows
 from aislewise.streaming import runner
@@ -172,11 +173,18 @@ def publish_user_ping_counts(spark: SparkSession, feed: DataFrame, table: str, o
     pings.createOrReplaceTempView(view)
     counts = spark.sql(USER_PING_COUNTS_SQL.format(view=view))
 
+    return publish_table(counts, table, out, trigger)
+
+
+def publish_table(aggregate: DataFrame, table: str, out: str, trigger=None) -> StreamingQuery:
+    """Publish the complete result of a streaming aggregate as a catalog
+    table after each trigger (a queryable live view).  The table is written
+    by the executors, so nothing passes through the driver."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").option("path", f"{out}/{table}").saveAsTable(table)
+        save_table(batch, table, path=f"{out}/{table}")
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return runner.start(writer, _cp(out), trigger)
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
+    return runner.start(writer, _cp(out, f"_checkpoint_{table}"), trigger)
 
 
 # Running extrema, emitted as updates.

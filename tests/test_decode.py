@@ -125,3 +125,17 @@ def test_cart_lines(spark):
                     3: ("u2", "p2", None, None), 4: ("u3", "p3", "chips", " 6 pack")}
     pairs = {r.line_no: (r.user_id, r.product_id) for r in decode.cart_user_products(lines).collect()}
     assert pairs == {1: ("u1", "p1"), 3: ("u2", "p2"), 4: ("u3", "p3")}
+
+
+def test_typed_delimited_lines(spark):
+    from pyspark.sql import types as T
+
+    # Made-up person rows: id, name, age.
+    lines = spark.createDataFrame([("1,ann,26",), ("2,bob,x",), ("three,cyd",), ("4,dee,30,extra",)],
+                                  "value string")
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
+                           T.StructField("age", T.IntegerType())])
+    got = sorted(tuple(r) for r in decode.decode_delimited(lines, schema).collect()
+                 if r.id is not None)
+    assert got == [(1, "ann", 26), (2, "bob", None), (4, "dee", 30)]
+    assert decode.decode_delimited(lines, schema).where("id IS NULL").first().name == "cyd"
