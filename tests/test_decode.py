@@ -139,3 +139,12 @@ def test_typed_delimited_lines(spark):
                  if r.id is not None)
     assert got == [(1, "ann", 26), (2, "bob", None), (4, "dee", 30)]
     assert decode.decode_delimited(lines, schema).where("id IS NULL").first().name == "cyd"
+
+
+def test_inferred_schema_keeps_keys_that_differ_in_case(spark, small_dir):
+    from aislewise.plans import feed_jobs
+
+    df = feed_jobs.infer_event_schema(spark, small_dir)
+    schema = df.select("inferred_schema").first()[0]
+    assert "createdStamp" in schema and "eventType" in schema
+    assert df.count() == spark.read.parquet(f"{small_dir}/store_events.parquet").count()

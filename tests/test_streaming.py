@@ -166,3 +166,33 @@ def test_replayed_events_over_batches(spark, small_dir, scratch_dir, feed_parts)
     P.find_replays(spark, read_folder_stream(spark, landing, schema, 1), out).awaitTermination()
     got = P.read_or_empty(spark, f"{out}/replays", P.REPLAY_SCHEMA).select("seq", "event_id", "first_seq")
     assert_same(got, duck(small_dir), sql_text("replayed_events"))
+
+
+def test_footfall_snapshot_survives_restart(spark, small_dir, scratch_dir, feed_parts):
+    parts, schema = feed_parts
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "snapshot")
+    dim = enrich.rack_category_dim(spark.read.parquet(f"{small_dir}/racks.parquet"),
+                                   spark.read.parquet(f"{small_dir}/categories.parquet"))
+
+    def run():
+        P.footfall_snapshot(read_folder_stream(spark, landing, schema, 1), dim, out).awaitTermination()
+
+    stage(small_dir, "store_events", landing, parts, 1)
+    run()
+    stage(small_dir, "store_events", landing, parts, 3)
+    run()
+    replay_last_batch(os.path.join(out, "_checkpoint"))
+    run()
+    assert_same(spark.read.parquet(f"{out}/snapshot"), duck(small_dir), sql_text("footfall_snapshot_files"))
+
+
+def test_archive_has_each_line_once_after_restart(spark, small_dir, scratch_dir, feed_parts):
+    parts, schema = feed_parts
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "archive")
+    stage(small_dir, "store_events", landing, parts, 2)
+    P.archive_pings_by_date(read_folder_stream(spark, landing, schema, 1), out).awaitTermination()
+    stage(small_dir, "store_events", landing, parts, 3)
+    P.archive_pings_by_date(read_folder_stream(spark, landing, schema, 1), out).awaitTermination()
+    assert_same(P.read_ping_archive(spark, out), duck(small_dir), sql_text("ping_archive_by_date"))
