@@ -199,3 +199,28 @@ def store_daily_kpis(pings: DataFrame, checkouts: DataFrame) -> DataFrame:
                     F.coalesce("visitors", F.lit(0)).alias("visitors"),
                     F.coalesce("checkouts", F.lit(0)).alias("checkouts"),
                     F.coalesce("revenue", F.lit(0).cast("decimal(38,2)")).alias("revenue")))
+
+
+# Delay between an event and its storage beyond which it counts as late.
+LATE_AFTER_SECONDS = 3600
+
+
+def late_arrivals(pings: DataFrame, checkouts: DataFrame,
+                  late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per store and UTC event date: pings and checkouts, how many of each
+    were stored more than ``late_after_seconds`` after their event time, and
+    the longest delay in seconds.  Late rows are the ones that make stored
+    daily summaries change after the day, so this shows how far back a
+    refresh has to reach."""
+    def side(df: DataFrame, name: str) -> DataFrame:
+        delay = F.unix_seconds("recorded_at") - F.unix_seconds("ts")
+        return (df.groupBy("store_id", F.to_date("ts").alias("date"))
+                .agg(F.count(F.lit(1)).alias(name),
+                     F.count_if(delay > late_after_seconds).alias(f"late_{name}"),
+                     F.max(delay).alias(f"_max_{name}")))
+    p, c = side(pings, "pings"), side(checkouts, "checkouts")
+    return (p.join(c, ["store_id", "date"], "full")
+            .select("store_id", "date",
+                    *[F.coalesce(x, F.lit(0)).alias(x)
+                      for x in ("pings", "late_pings", "checkouts", "late_checkouts")],
+                    F.greatest("_max_pings", "_max_checkouts").alias("max_delay_s")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from aislewise.functions import calendar as cal
 
@@ -77,6 +78,44 @@ def user_dwell(pings: DataFrame, by_rack: bool = False) -> DataFrame:
             .withColumn("dwell_ms", cal.delta_ms("last_ts", "first_ts")))
 
 
+# Silence between two pings of a shopper in a store that starts a new visit.
+VISIT_GAP_SECONDS = 30 * 60
+
+
+def visit_sessions(pings: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Split each shopper's pings in a store into visits: a ping starts a
+    new visit when it follows the previous one by ``gap_seconds`` or more.
+
+    Pings are first reduced to one row per store, user and gap-wide time
+    bucket (first ping, last ping, count), a partial aggregation.  Two pings
+    in one bucket are always less than a gap apart, so visits break only
+    between buckets: at a bucket whose previous non-empty bucket is not the
+    adjacent one, or whose first ping follows the previous bucket's last
+    ping by a gap or more.  The ordered window therefore runs over at most
+    one row per active bucket of a shopper, however many pings a busy
+    device sends.
+    """
+    width = gap_seconds * 1_000_000
+    buckets = (pings.where(F.col("user_id").isNotNull())
+               .groupBy("store_id", "user_id",
+                        F.floor(F.unix_micros("ts") / width).alias("_bucket"))
+               .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+                    F.count(F.lit(1)).alias("_pings")))
+    w = Window.partitionBy("store_id", "user_id").orderBy("_bucket")
+    prev_bucket = F.lag("_bucket").over(w)
+    prev_last = F.lag("_last").over(w)
+    starts = ((prev_bucket.isNull()) | (prev_bucket != F.col("_bucket") - 1)
+              | (F.unix_micros("_first") - F.unix_micros(prev_last) >= width))
+    numbered = buckets.withColumn("_new", starts.cast("int")).withColumn(
+        "visit_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("store_id", "user_id", "visit_no")
+            .agg(F.min("_first").alias("visit_start"), F.max("_last").alias("visit_end"),
+                 F.sum("_pings").alias("pings"))
+            .select("store_id", "user_id", F.col("visit_no").cast("int").alias("visit_no"),
+                    "visit_start", "visit_end", F.col("pings").cast("long").alias("pings"),
+                    (F.unix_seconds("visit_end") - F.unix_seconds("visit_start")).alias("dwell_s")))
+
+
 # The span of each shopper's checkouts, asked of a cached view in SQL.
 USER_SPAN_SQL = """
 SELECT user_id,

@@ -66,3 +66,9 @@ def user_span(spark: SparkSession, data_dir: str) -> DataFrame:
     checkouts = Inputs(spark, data_dir).checkouts.select("user_id", "ts")
     return sql_over_view(spark, checkouts, "checkout_times",
                          shoppers.USER_SPAN_SQL.format(view="checkout_times"), cache=True)
+
+
+def store_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's visits to a store, split by 30 minutes of silence,
+    with first and last ping, ping count and dwell."""
+    return shoppers.visit_sessions(Inputs(spark, data_dir).pings)

@@ -187,3 +187,9 @@ def rack_store_join(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return enrich.rack_store(i.pings.select("user_id", "store_id", "rack_id", "ts"),
                              i.table("racks"))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-stored pings and checkouts per store and event date."""
+    i = Inputs(spark, data_dir)
+    return footfall.late_arrivals(i.pings, i.checkouts)

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from aislewise.operators import allergy, approx, enrich, footfall, tables
+from aislewise.operators import allergy, approx, enrich, footfall, shoppers, tables
 from aislewise.plans import approx_jobs
 from oracle import duck
 
@@ -147,3 +147,14 @@ def test_dashboard_payloads_are_one_json_document_per_report(spark, small_dir):
         assert rows
         if r.report.startswith("trend_top"):
             assert [x["rank"] for x in rows] == list(range(1, len(rows) + 1))
+
+
+def test_visit_sessions_split_at_the_gap(spark):
+    base = dt.datetime(2024, 1, 1, 9, 59, 0)
+    offsets = [0, 0, 120, 120 + 1799, 120 + 1799 + 1800, 100_000, 100_001]
+    rows = [("s1", "u1", base + dt.timedelta(seconds=o)) for o in offsets]
+    rows += [("s2", "u1", base), ("s1", None, base)]
+    pings = spark.createDataFrame(rows, "store_id string, user_id string, ts timestamp")
+    got = sorted((r.store_id, r.visit_no, r.pings, r.dwell_s)
+                 for r in shoppers.visit_sessions(pings).collect())
+    assert got == [("s1", 1, 4, 1919), ("s1", 2, 1, 0), ("s1", 3, 2, 1), ("s2", 1, 1, 0)]
