@@ -143,12 +143,16 @@ def product_count_daily(lines: DataFrame) -> DataFrame:
             .agg(F.count("quantity").alias("n")))
 
 
-def on_day(df: DataFrame, as_of) -> DataFrame:
+def on_day(df: DataFrame, as_of, legacy: bool = False) -> DataFrame:
     """Rows whose UTC date of ``ts`` is ``as_of`` (a date or ISO text).
 
     Written as a range on ``ts`` so that it reaches the Parquet scan as a
-    pushed-down filter.
+    pushed-down filter.  ``legacy=True`` compares the day of month only, as
+    older daily tables did, so the same day of every month matches.
     """
+    if legacy:
+        day = F.dayofmonth(F.to_date(F.lit(str(as_of))))
+        return df.where(F.dayofmonth("ts") == day)
     start = F.to_timestamp(F.lit(str(as_of)))
     return df.where((F.col("ts") >= start) & (F.col("ts") < start + F.expr("INTERVAL 1 DAY")))
 

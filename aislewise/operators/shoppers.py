@@ -28,11 +28,16 @@ def _label(df: DataFrame) -> DataFrame:
                          F.when(F.col("visit_count") == 1, "new").otherwise("repeat"))
 
 
-def visitors(pings: DataFrame, grain: str) -> DataFrame:
+def visitors(pings: DataFrame, grain: str, legacy: bool = False) -> DataFrame:
     """Visitors per store and period, labelled new or repeat.
 
     ``grain`` is ``day``, ``month``, ``year`` or ``time`` (exact timestamp).
+    ``legacy=True`` with ``year`` reproduces older yearly tables, which
+    still counted per month (so they equal the monthly counts) but stored no
+    month column.
     """
+    if grain == "year" and legacy:
+        return visitors(pings, "month").drop("month")
     identified = pings.where(F.col("user_id").isNotNull())
     if grain == "time":
         return _label(identified.groupBy(*STORE, "ts", "user_id")

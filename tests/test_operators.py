@@ -158,3 +158,14 @@ def test_visit_sessions_split_at_the_gap(spark):
     got = sorted((r.store_id, r.visit_no, r.pings, r.dwell_s)
                  for r in shoppers.visit_sessions(pings).collect())
     assert got == [("s1", 1, 4, 1919), ("s1", 2, 1, 0), ("s1", 3, 2, 1), ("s2", 1, 1, 0)]
+
+
+def test_legacy_switches(spark):
+    rows = [("u1", "o", "s", dt.datetime(2016, m, 11, 9)) for m in (10, 11, 11)]
+    pings = spark.createDataFrame(rows, "user_id string, org_id string, store_id string, ts timestamp")
+    assert footfall.on_day(pings, "2016-11-11").count() == 2
+    assert footfall.on_day(pings, "2016-11-11", legacy=True).count() == 3
+    yearly = shoppers.visitors(pings, "year").collect()
+    assert [(r.visit_count, r.visitor_type) for r in yearly] == [(3, "repeat")]
+    legacy = sorted((r.visit_count, r.visitor_type) for r in shoppers.visitors(pings, "year", legacy=True).collect())
+    assert legacy == [(1, "new"), (2, "repeat")]
