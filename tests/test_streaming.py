@@ -196,3 +196,16 @@ def test_archive_has_each_line_once_after_restart(spark, small_dir, scratch_dir,
     stage(small_dir, "store_events", landing, parts, 3)
     P.archive_pings_by_date(read_folder_stream(spark, landing, schema, 1), out).awaitTermination()
     assert_same(P.read_ping_archive(spark, out), duck(small_dir), sql_text("ping_archive_by_date"))
+
+
+def test_batch_export_replay_rewrites_its_own_folder(spark, small_dir, scratch_dir, feed_parts):
+    parts, schema = feed_parts
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "export")
+    stage(small_dir, "store_events", landing, parts, 3)
+    P.export_ping_batches(read_folder_stream(spark, landing, schema, 1), out).awaitTermination()
+    replay_last_batch(os.path.join(out, "_checkpoint"))
+    P.export_ping_batches(read_folder_stream(spark, landing, schema, 1), out).awaitTermination()
+    rows = P.read_ping_batches(spark, out)
+    assert sorted(r.batch_id for r in rows.select("batch_id").distinct().collect()) == [0, 1, 2]
+    assert_same(rows.drop("batch_id"), duck(small_dir), sql_text("decode_pings"))
