@@ -32,20 +32,18 @@ def append_facts(df: DataFrame, path: str, batch_id: int, date_col: str = DATE_C
 
 def touched_dates(*facts: DataFrame, date_col: str = DATE_COL) -> list[dt.date]:
     """Distinct dates present in this batch's facts (a short list: one entry
-    per day the batch holds, never per row)."""
-    dates: set[dt.date] = set()
-    for df in facts:
-        dates.update(r[0] for r in df.select(date_col).distinct().collect())
-    return sorted(d for d in dates if d is not None)
+    per day the batch holds, never per row), found in one job."""
+    dates = facts[0].select(date_col)
+    for df in facts[1:]:
+        dates = dates.unionByName(df.select(date_col))
+    return sorted(r[0] for r in dates.distinct().collect() if r[0] is not None)
 
 
-def read_facts(spark: SparkSession, path: str, dates: list[dt.date], schema=None,
+def read_facts(spark: SparkSession, path: str, dates: list[dt.date], schema,
                date_col: str = DATE_COL) -> DataFrame:
-    """Facts of the given dates only; the date filter prunes partitions."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
+    """Facts of the given dates only; the date filter prunes partitions, so
+    only the touched dates' files are read."""
+    df = spark.read.schema(schema).parquet(path)
     return df.where(F.col(date_col).isin([F.lit(d) for d in dates]))
 
 
