@@ -22,7 +22,6 @@ from pyspark.sql.window import Window
 
 from aislewise.functions.calendar import period_columns
 
-GRAINS = ("day", "month", "year")
 TOP_K = 3
 
 

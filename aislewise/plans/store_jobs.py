@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators import enrich, footfall, tables
+from aislewise.operators import footfall, tables
 from aislewise.plans.common import MEASURE_FIELDS, Inputs
 
 # Report date used when a caller names none.
@@ -182,13 +182,6 @@ def ping_history_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.union_history(fresh, i.pings.select(*cols), tag_col="source")
 
 
-def rack_store_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored pings with the store owning each rack (batch form)."""
-    i = Inputs(spark, data_dir)
-    return enrich.rack_store(i.pings.select("user_id", "store_id", "rack_id", "ts"),
-                             i.table("racks"))
-
-
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-stored pings and checkouts per store and event date."""
     i = Inputs(spark, data_dir)

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from aislewise.operators import allergy, approx, enrich, footfall, shoppers, tables
+from aislewise.operators import allergy, enrich, footfall, shoppers, tables
 from aislewise.plans import approx_jobs
 from oracle import duck
 

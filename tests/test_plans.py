@@ -3,7 +3,6 @@ pairs, and windows are partitioned."""
 
 import inspect
 import io
-import os
 import re
 from contextlib import redirect_stdout
 
