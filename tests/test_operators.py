@@ -169,3 +169,14 @@ def test_legacy_switches(spark):
     assert [(r.visit_count, r.visitor_type) for r in yearly] == [(3, "repeat")]
     legacy = sorted((r.visit_count, r.visitor_type) for r in shoppers.visitors(pings, "year", legacy=True).collect())
     assert legacy == [(1, "new"), (2, "repeat")]
+
+
+def test_allergy_job_writes_profile_and_allergen_tables(spark, small_dir, scratch_dir):
+    from aislewise.plans import allergy_jobs
+    from oracle import assert_same, sql_text
+
+    verdict = allergy_jobs.run_allergy_job(spark, small_dir, scratch_dir)
+    con = duck(small_dir)
+    assert_same(verdict, con, sql_text("allergy_verdict"))
+    assert_same(spark.read.parquet(f"{scratch_dir}/user_profile"), con, sql_text("user_purchase_profile"))
+    assert_same(spark.read.parquet(f"{scratch_dir}/user_allergen"), con, sql_text("user_allergens"))
