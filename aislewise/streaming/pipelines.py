@@ -128,6 +128,8 @@ def beacon_calendar(lines: DataFrame, out: str, trigger=None) -> StreamingQuery:
 
 # Allergen alerts through a durable outbox.
 
+ALERT_SALTS = 16
+
 def allergen_alerts(cart_lines: DataFrame, allergens: DataFrame, out: str,
                     trigger=None) -> StreamingQuery:
     """One alert per distinct shopper and listed allergen product.
@@ -140,8 +142,14 @@ def allergen_alerts(cart_lines: DataFrame, allergens: DataFrame, out: str,
     """
     pairs = decode.cart_user_products(cart_lines)
     listed = enrich.product_semi_join(pairs, allergens)
-    alerts = alert_rows(listed.select("user_id", "product_id").dropDuplicates(
-        ["user_id", "product_id"]))
+    # Two-stage deduplication: a pair seen very often is first spread over
+    # ALERT_SALTS tasks by a salt of its line, so the final stage receives
+    # at most ALERT_SALTS rows per pair over the whole stream.
+    salted = listed.select("user_id", "product_id",
+                           F.pmod(F.xxhash64("line_no"), F.lit(ALERT_SALTS)).alias("_salt"))
+    firsts = (salted.dropDuplicates(["user_id", "product_id", "_salt"])
+              .dropDuplicates(["user_id", "product_id"]).drop("_salt"))
+    alerts = alert_rows(firsts)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
