@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators import footfall, tables
+from aislewise.operators import footfall, quality, tables
 from aislewise.plans.common import MEASURE_FIELDS, Inputs
 
 # Report date used when a caller names none.
@@ -186,3 +186,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-stored pings and checkouts per store and event date."""
     i = Inputs(spark, data_dir)
     return footfall.late_arrivals(i.pings, i.checkouts)
+
+
+def invoice_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkouts whose invoice totals disagree with their lines."""
+    return quality.invoice_mismatches(Inputs(spark, data_dir).checkouts)
