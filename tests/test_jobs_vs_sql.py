@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the rows of that SQL, on the
+"""Each job with expected-result SQL returns exactly the rows of that SQL, on the
 small tables and on the odd tables (nulls, repeated rows, repeated keys)."""
 
 import glob
