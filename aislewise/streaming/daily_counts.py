@@ -48,8 +48,8 @@ class V1DailyCounts:
                                 F.col("_i.quantity").isNotNull().alias("has_quantity"),
                                 "event_date"))
             facts = racks.unionByName(products)
-            incremental.append_facts(facts, f"{self.out}/facts", batch_id)
             dates = incremental.touched_dates(facts)
+            incremental.append_facts(facts, f"{self.out}/facts", batch_id, dates=len(dates))
             incremental.refresh_summary(self.spark, dates, f"{self.out}/summary", self._counts_for)
         finally:
             decoded.unpersist()

@@ -24,10 +24,12 @@ from aislewise.sinks.files import overwrite_partitions
 DATE_COL = "event_date"
 
 
-def append_facts(df: DataFrame, path: str, batch_id: int, date_col: str = DATE_COL) -> None:
-    """Write one batch of facts under its date and batch partitions."""
+def append_facts(df: DataFrame, path: str, batch_id: int, date_col: str = DATE_COL,
+                 dates: int | None = None) -> None:
+    """Write one batch of facts under its date and batch partitions
+    (``dates``: how many dates the batch holds, when known)."""
     overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path,
-                         [date_col, "batch_id"])
+                         [date_col, "batch_id"], width=dates)
 
 
 def touched_dates(*facts: DataFrame, date_col: str = DATE_COL) -> list[dt.date]:
@@ -54,5 +56,6 @@ def refresh_summary(spark: SparkSession, dates: list[dt.date], summary_path: str
     date partitions of the summary table."""
     if not dates:
         return
-    overwrite_partitions(summarize(dates), summary_path, partition_by or [DATE_COL])
+    overwrite_partitions(summarize(dates), summary_path, partition_by or [DATE_COL],
+                         width=len(dates))
 

@@ -92,10 +92,10 @@ class StoreProfile:
                              F.col("_i.unit_price").alias("unit_price"))
                      .withColumn("event_date", F.to_date("ts")))
             visits = shoppers.visit_facts(pings).withColumn("event_date", F.to_date("ts"))
-            incremental.append_facts(pings, self.path("facts/pings"), batch_id)
-            incremental.append_facts(lines, self.path("facts/order_lines"), batch_id)
-            incremental.append_facts(visits, self.path("facts/visits"), batch_id)
             dates = incremental.touched_dates(pings, lines)
+            for facts, name in ((pings, "pings"), (lines, "order_lines"), (visits, "visits")):
+                incremental.append_facts(facts, self.path(f"facts/{name}"), batch_id,
+                                         dates=len(dates))
             incremental.refresh_summary(self.spark, dates, self.path("summary/profile"),
                                         self._profile_for)
             incremental.refresh_summary(self.spark, dates, self.path("summary/visitors"),
