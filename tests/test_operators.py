@@ -125,11 +125,17 @@ def test_top_products_are_exact(spark, small_dir, exact):
     assert got == sorted(want)
 
 
-def test_propensity_scores_every_visit(spark, small_dir):
+def test_propensity_beats_chance_on_later_visits(spark, small_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
     scored = approx_jobs.conversion_propensity(spark, small_dir)
     rows = scored.select("label", "probability", "split").collect()
     assert rows and all(0.0 <= r.probability <= 1.0 for r in rows)
-    assert {r.split for r in rows} <= {"train", "test"}
+    assert {r.split for r in rows} == {"train", "test"}
+    held_out = scored.where(F.col("split") == "test")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability",
+                                        labelCol="label").evaluate(held_out)
+    assert auc > 0.5
 
 
 def test_dashboard_payloads_are_one_json_document_per_report(spark, small_dir):
