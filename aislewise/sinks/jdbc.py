@@ -12,20 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _execute(spark: SparkSession, url: str, statements: list[str], properties: dict) -> None:
-    """Run DDL or DML statements on the database through the JDBC driver."""
-    jvm = spark.sparkContext._jvm
-    props = jvm.java.util.Properties()
+def _execute(spark: SparkSession, url: str, statement: str, properties: dict) -> None:
+    """Run one DDL or DML statement on the database.
+
+    The statement is given to the JDBC reader as its session-init statement,
+    which the driver runs once when it opens the single connection of a
+    one-row probe query.
+    """
+    reader = (spark.read.format("jdbc").option("url", url)
+              .option("query", "SELECT 1 AS probe")
+              .option("sessionInitStatement", statement))
     for k, v in properties.items():
-        props.setProperty(k, str(v))
-    conn = jvm.java.sql.DriverManager.getConnection(url, props)
-    try:
-        stmt = conn.createStatement()
-        for s in statements:
-            stmt.execute(s)
-        stmt.close()
-    finally:
-        conn.close()
+        reader = reader.option(k, v)
+    reader.load().collect()
 
 
 def append_batch(spark: SparkSession, df: DataFrame, url: str, table: str, batch_id: int,
@@ -35,7 +34,7 @@ def append_batch(spark: SparkSession, df: DataFrame, url: str, table: str, batch
     from pyspark.sql import functions as F
 
     try:
-        _execute(spark, url, [f"DELETE FROM {table} WHERE {batch_col} = {int(batch_id)}"], properties)
+        _execute(spark, url, f"DELETE FROM {table} WHERE {batch_col} = {int(batch_id)}", properties)
     except Exception:  # the table does not exist yet
         pass
     (df.withColumn(batch_col, F.lit(batch_id).cast("long"))
@@ -49,7 +48,7 @@ def replace_summary(spark: SparkSession, df: DataFrame, url: str, table: str,
     df.write.mode("overwrite").jdbc(url, staging, properties=properties)
     for s in (f"DROP TABLE {retired}", f"ALTER TABLE {table} RENAME TO {retired}"):
         try:
-            _execute(spark, url, [s], properties)
+            _execute(spark, url, s, properties)
         except Exception:  # nothing to retire yet
             pass
-    _execute(spark, url, [f"ALTER TABLE {staging} RENAME TO {table}"], properties)
+    _execute(spark, url, f"ALTER TABLE {staging} RENAME TO {table}", properties)
