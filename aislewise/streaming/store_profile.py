@@ -110,21 +110,24 @@ class StoreProfile:
         write_batch_folder(bad, self.path("quarantine"), batch_id)
 
     def _profile_for(self, dates) -> DataFrame:
+        """Profile rows of the given dates.  Ping-side and line-side rows are
+        put in one union of measure columns and aggregated once, so the
+        refresh shuffles once instead of aggregating each side and joining."""
         pings = incremental.read_facts(self.spark, self.path("facts/pings"), dates, PING_FACTS)
         lines = incremental.read_facts(self.spark, self.path("facts/order_lines"), dates,
                                        LINE_FACTS)
+        none = F.lit(None).cast("decimal(29,2)")
         foot = (pings.where(F.col("rack_id").isNotNull()).join(self.dim, "rack_id")
-                .groupBy(*PROFILE_KEYS).agg(F.count(F.lit(1)).alias("footfall")))
-        sales = (lines.withColumnRenamed("category_id", "line_category")
-                 .join(self.dim_by_text, "line_category")
-                 .groupBy(*PROFILE_KEYS)
-                 .agg(F.count(F.lit(1)).alias("sale_count"),
-                      F.sum(F.col("unit_price") * F.col("quantity")).alias("_rev")))
-        return (foot.join(sales, PROFILE_KEYS, "full")
-                .select(*PROFILE_KEYS,
-                        F.coalesce("footfall", F.lit(0)).cast("long").alias("footfall"),
-                        F.coalesce("sale_count", F.lit(0)).cast("long").alias("sale_count"),
-                        F.coalesce("_rev", F.lit(0)).cast("decimal(38,2)").alias("revenue"))
+                .select(*PROFILE_KEYS, F.lit(1).alias("_foot"), F.lit(0).alias("_sale"),
+                        none.alias("_amount")))
+        sold = (lines.withColumnRenamed("category_id", "line_category")
+                .join(self.dim_by_text, "line_category")
+                .select(*PROFILE_KEYS, F.lit(0).alias("_foot"), F.lit(1).alias("_sale"),
+                        (F.col("unit_price") * F.col("quantity")).alias("_amount")))
+        return (foot.unionByName(sold).groupBy(*PROFILE_KEYS)
+                .agg(F.sum("_foot").cast("long").alias("footfall"),
+                     F.sum("_sale").cast("long").alias("sale_count"),
+                     F.coalesce(F.sum("_amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
                 .withColumn("event_date", F.to_date("ts")))
 
     def _visitors_for(self, dates) -> DataFrame:
