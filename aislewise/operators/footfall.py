@@ -190,20 +190,27 @@ def order_revenue(items: str = "items") -> Column:
 
 def store_daily_kpis(pings: DataFrame, checkouts: DataFrame) -> DataFrame:
     """Per store and UTC date: footfall, distinct visitors, checkouts and
-    gross revenue.  The two sides are aggregated separately (each partial
-    before its shuffle) and joined on the small per-day results."""
-    p = (pings.groupBy("store_id", F.to_date("ts").alias("date"))
-         .agg(F.count(F.lit(1)).alias("footfall"), F.count_distinct("user_id").alias("visitors")))
-    c = (checkouts.groupBy("store_id", F.to_date("ts").alias("date"))
-         .agg(F.count(F.lit(1)).alias("checkouts"),
-              F.sum(order_revenue()).cast("decimal(38,2)").alias("revenue")))
-    return (p.join(c, ["store_id", "date"], "full")
-            .select("store_id", "date",
-                    F.coalesce("footfall", F.lit(0)).alias("footfall"),
-                    F.coalesce("visitors", F.lit(0)).alias("visitors"),
-                    F.coalesce("checkouts", F.lit(0)).alias("checkouts"),
-                    F.coalesce("revenue", F.lit(0).cast("decimal(38,2)")).alias("revenue")))
+    gross revenue.
 
+    Pings and checkouts become rows of one union with measure columns
+    (checkout rows carry no user, so they never count as visitors) and are
+    aggregated once; the distinct count is planned as a partial aggregation
+    per store, day and user, so the logs are shuffled once and no join is
+    needed.  A day seen on one side only gets zeros for the other.
+    """
+    zero = F.lit(0).cast("decimal(38,2)")
+    ping_rows = pings.select("store_id", F.to_date("ts").alias("date"), "user_id",
+                             F.lit(1).alias("_ping"), F.lit(0).alias("_checkout"),
+                             F.lit(None).cast("decimal(38,2)").alias("_amount"))
+    checkout_rows = checkouts.select("store_id", F.to_date("ts").alias("date"),
+                                     F.lit(None).cast("string").alias("user_id"),
+                                     F.lit(0).alias("_ping"), F.lit(1).alias("_checkout"),
+                                     order_revenue().alias("_amount"))
+    return (ping_rows.unionByName(checkout_rows).groupBy("store_id", "date")
+            .agg(F.sum("_ping").cast("long").alias("footfall"),
+                 F.count_distinct("user_id").alias("visitors"),
+                 F.sum("_checkout").cast("long").alias("checkouts"),
+                 F.coalesce(F.sum("_amount"), zero).cast("decimal(38,2)").alias("revenue")))
 
 # Delay between an event and its storage beyond which it counts as late.
 LATE_AFTER_SECONDS = 3600
