@@ -222,16 +222,17 @@ def late_arrivals(pings: DataFrame, checkouts: DataFrame,
     were stored more than ``late_after_seconds`` after their event time, and
     the longest delay in seconds.  Late rows are the ones that make stored
     daily summaries change after the day, so this shows how far back a
-    refresh has to reach."""
-    def side(df: DataFrame, name: str) -> DataFrame:
-        delay = F.unix_seconds("recorded_at") - F.unix_seconds("ts")
-        return (df.groupBy("store_id", F.to_date("ts").alias("date"))
-                .agg(F.count(F.lit(1)).alias(name),
-                     F.count_if(delay > late_after_seconds).alias(f"late_{name}"),
-                     F.max(delay).alias(f"_max_{name}")))
-    p, c = side(pings, "pings"), side(checkouts, "checkouts")
-    return (p.join(c, ["store_id", "date"], "full")
-            .select("store_id", "date",
-                    *[F.coalesce(x, F.lit(0)).alias(x)
-                      for x in ("pings", "late_pings", "checkouts", "late_checkouts")],
-                    F.greatest("_max_pings", "_max_checkouts").alias("max_delay_s")))
+    refresh has to reach.  Both logs go through one union and one
+    aggregation."""
+    def rows(df: DataFrame, is_ping: bool) -> DataFrame:
+        return df.select("store_id", F.to_date("ts").alias("date"),
+                         (F.unix_seconds("recorded_at") - F.unix_seconds("ts")).alias("_delay"),
+                         F.lit(is_ping).alias("_is_ping"))
+    late = F.col("_delay") > late_after_seconds
+    ping = F.col("_is_ping")
+    return (rows(pings, True).unionByName(rows(checkouts, False))
+            .groupBy("store_id", "date")
+            .agg(F.count_if(ping).alias("pings"), F.count_if(ping & late).alias("late_pings"),
+                 F.count_if(~ping).alias("checkouts"),
+                 F.count_if(~ping & late).alias("late_checkouts"),
+                 F.max("_delay").alias("max_delay_s")))
