@@ -143,21 +143,23 @@ def sales_footfall_timeline(pings: DataFrame, line_cats: DataFrame) -> DataFrame
     """Daily series per store of revenue and of new and returning shoppers,
     each with the day's share of its calendar month.  The pings are counted
     once per store, day and user (null users included, for the days seen
-    only through anonymous pings)."""
-    sale = (line_cats.groupBy("store_id", F.to_date("ts").alias("date"))
-            .agg(F.sum(F.col("unit_price") * F.col("quantity")).cast("decimal(38,2)").alias("sale")))
+    only through anonymous pings); those rows and the order lines meet in
+    one union and one aggregation per store and day, with no join."""
     per_user = (pings.groupBy("store_id", F.to_date("ts").alias("date"), "user_id")
-                .agg(F.count(F.lit(1)).alias("_pings")))
+                .agg(F.count(F.lit(1)).alias("_pings"))
+                .select("store_id", "date", "user_id", "_pings",
+                        F.lit(None).cast("decimal(38,2)").alias("_amount")))
+    sale_rows = line_cats.select("store_id", F.to_date("ts").alias("date"),
+                                 F.lit(None).cast("string").alias("user_id"),
+                                 F.lit(None).cast("long").alias("_pings"),
+                                 (F.col("unit_price") * F.col("quantity")).cast("decimal(38,2)")
+                                 .alias("_amount"))
     known = F.col("user_id").isNotNull()
-    visitors = per_user.groupBy("store_id", "date").agg(
-        F.count_if(known & (F.col("_pings") == 1)).alias("new_visitors"),
-        F.count_if(known & (F.col("_pings") > 1)).alias("old_visitors"))
-    days = visitors.join(sale, ["store_id", "date"], "full")
-    filled = days.select(
-        "store_id", "date",
-        F.coalesce("sale", F.lit(0).cast("decimal(38,2)")).alias("sale"),
-        F.coalesce("new_visitors", F.lit(0)).alias("new_visitors"),
-        F.coalesce("old_visitors", F.lit(0)).alias("old_visitors"))
+    filled = (per_user.unionByName(sale_rows).groupBy("store_id", "date")
+              .agg(F.coalesce(F.sum("_amount"), F.lit(0).cast("decimal(38,2)"))
+                   .cast("decimal(38,2)").alias("sale"),
+                   F.count_if(known & (F.col("_pings") == 1)).alias("new_visitors"),
+                   F.count_if(known & (F.col("_pings") > 1)).alias("old_visitors")))
     month = ["store_id", F.trunc("date", "month")]
     w = Window.partitionBy(*month)
 
