@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.llm.bpe import decode_tokens, encode_texts, load_vocabulary
-from aislewise.llm.common import held_out, ship_package
+from aislewise.llm.common import durable, held_out, ship_package
+from aislewise.llm.credentials import find_secrets, span_list
 from aislewise.llm.decontamination import find_test_items
 from aislewise.llm.language_id import fit_models, identify_language
 from aislewise.llm.line_dedup import remove_repeated_lines
+from aislewise.llm.quality import document_statistics, fit_quality, score_quality
 from aislewise.llm.simhash import near_duplicates
+from aislewise.llm.toxicity import fit_toxicity, score_toxicity
+from aislewise.llm.vector_search import nearest_vectors
 from aislewise.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -66,3 +70,39 @@ def documents_with_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return (found.select("doc_id", F.explode(F.arrays_zip("item_ids", "scores")).alias("found"))
             .select("doc_id", F.col("found.item_ids").alias("item_id"),
                     F.col("found.scores").alias("score")))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of credentials in every document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_secrets(docs)
+
+    def number(kind: str):
+        same = F.filter("secrets", lambda s: s["kind"] == kind)
+        return F.size(same).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda s: s["kind"] != "novel")
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(span_list(known), 256).alias("base_sha256"),
+                        span_list(F.col("secrets")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from those not held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", held_out("doc_id").alias("held_out"))
+    measured = durable(document_statistics(docs).drop("text"))
+    model = fit_quality(measured, _table(spark, data_dir, "labels").where(~held_out("doc_id")))
+    return score_quality(measured, model).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from those not held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", held_out("doc_id").alias("held_out"))
+    model = fit_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out("doc_id")))
+    return (score_toxicity(docs, model).drop("text")
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
