@@ -14,6 +14,7 @@ from aislewise.llm.credentials import find_secrets, span_list
 from aislewise.llm.decontamination import find_test_items
 from aislewise.llm.language_id import fit_models, identify_language
 from aislewise.llm.line_dedup import remove_repeated_lines
+from aislewise.llm.passages import remove_repeated_passages
 from aislewise.llm.quality import document_statistics, fit_quality, score_quality
 from aislewise.llm.simhash import near_duplicates
 from aislewise.llm.toxicity import fit_toxicity, score_toxicity
@@ -106,3 +107,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out("doc_id")))
     return (score_toxicity(docs, model).drop("text")
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages found elsewhere."""
+    cut = remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
