@@ -10,7 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from itertools import chain
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ WORD_PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A space before a visible character always begins a new word piece.
 SPACED_WORD = re.compile(r" (?=\S)")
-REMEMBERED = 300_000
+REMEMBERED = 200_000  # about 60 MB for words and pieces, in two generations
 
 
 def byte_letters() -> list[str]:
@@ -61,7 +61,7 @@ class ByteVocabulary:
         self._remember()
 
     def _remember(self) -> None:
-        self.merged = _Recent(lambda piece: tuple(self.merge(piece.encode())))
+        self.merged = _Recent(lambda piece: array("i", self.merge(piece.encode())).tobytes())
         self.spaced = _Recent(self._spaced_word)
 
     def __getstate__(self) -> dict:
@@ -103,15 +103,20 @@ class ByteVocabulary:
                     heapq.heappush(queue, (found[0], h, found[1]))
         return [s for s in symbols if s >= 0]
 
-    def pieces(self, text: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self.merged.__getitem__, WORD_PIECES.findall(text))))
+    def pieces(self, text: str) -> bytes:
+        """Ids of a text without special tokens, four bytes each."""
+        return b"".join(map(self.merged.__getitem__, WORD_PIECES.findall(text)))
 
-    def _spaced_word(self, word: str) -> tuple[int, ...] | None:
+    def _spaced_word(self, word: str) -> bytes | None:
         """A word with the space before it; None where it is empty or begins
         with white space, as its pieces then depend on the text around it."""
+        if word.isalpha():  # one piece
+            return self.merged[" " + word]
+        if word[:-1].isalpha() and word[-1] in ".,":
+            return self.merged[" " + word[:-1]] + self.merged[word[-1]]
         return None if not word or word[0].isspace() else self.pieces(" " + word)
 
-    def _plain(self, text: str) -> list[tuple[int, ...]]:
+    def _plain(self, text: str) -> list[bytes]:
         """Encodings of the spaced words of a text without special tokens."""
         head, *words = text.split(" ")
         found = list(map(self.spaced.__getitem__, words))
@@ -125,12 +130,12 @@ class ByteVocabulary:
             parts, at = [], 0
             for mark in self.marks.finditer(text):
                 parts += self._plain(text[at:mark.start()])
-                parts.append((self.special[mark[0]],))
+                parts.append(array("i", [self.special[mark[0]]]).tobytes())
                 at = mark.end()
             parts += self._plain(text[at:])
         else:
             parts = self._plain(text)
-        return np.fromiter(chain.from_iterable(parts), np.int32)
+        return np.frombuffer(b"".join(parts), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.strings.__getitem__, ids.tolist())).decode("utf-8", "replace")

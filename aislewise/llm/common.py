@@ -44,9 +44,14 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per Spark application, so that
-    their Python workers can import it wherever it is installed here."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the session's Python workers ready for documents.
+
+    This package is sent to the executors, once per Spark application, so that
+    they can import it wherever it is installed here.  Rows travel in batches
+    of a thousand, as documents are long.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     context = spark.sparkContext
     name = f"aislewise-{context.applicationId}.zip"
     if name in context._python_includes:

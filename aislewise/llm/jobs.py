@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.llm.bpe import decode_tokens, encode_texts, load_vocabulary
-from aislewise.llm.common import durable, held_out, ship_package
+from aislewise.llm.common import durable, held_out, prepare_workers
 from aislewise.llm.credentials import find_secrets, span_list
 from aislewise.llm.decontamination import find_test_items
 from aislewise.llm.language_id import fit_models, identify_language
@@ -30,7 +30,7 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    ship_package(spark)
+    prepare_workers(spark)
     return read_table(spark, data_dir, name)
 
 

@@ -220,7 +220,8 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     names ``size`` consecutive places from ``first`` on."""
     spark = texts.sparkSession
     path = f"{job_folder(spark, 'stretches')}/all"
-    texts.mapInPandas(_find_stretches, "id_key long, version long, first long, size int, anchor long, "
+    long_texts = texts.where(F.octet_length("text") >= MATCH)
+    long_texts.mapInPandas(_find_stretches, "id_key long, version long, first long, size int, anchor long, "
                                        "content long").write.parquet(path)
     every = spark.read.parquet(path)
     place = F.struct("id_key", "version", "first", "size")
@@ -274,11 +275,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     repetitions count.  Strings are judged on the texts as given.  Other columns
     are ignored.
     """
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id_key"),
-                        F.xxhash64("text").alias("version"), "doc_id", "text")
-    found = repeated_strings(texts.where(F.octet_length("text") >= MATCH))
+    # Both joins with the texts use these columns only, so that Spark deals the texts out once.
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id_key"),
+                        F.xxhash64("text").alias("version"), "text")
+    found = repeated_strings(texts)
     found = found.groupBy("id_key", "version").agg(F.collect_list(F.struct("first", "size")).alias("found"))
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
     return (texts.join(found, ["id_key", "version"], "left")
-            .select("doc_id", cut("text", "found.first", "found.size").alias("cut"))
+            .select(F.nullif("id_key", F.lit(NO_ID)).alias("doc_id"),
+                    cut("text", "found.first", "found.size").alias("cut"))
             .select("doc_id", "cut.*"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.llm.bpe import decode_tokens, encode_texts, load_vocabulary
-from aislewise.llm.common import ship_package
+from aislewise.llm.common import prepare_workers
 from aislewise.llm.decontamination import find_test_items
 from aislewise.llm.jobs import tokenizer_path
 from aislewise.llm.language_id import fit_models, identify_language
@@ -22,25 +22,25 @@ from aislewise.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that read like none of the corpus's languages."""
-    ship_package(spark)
+    prepare_workers(spark)
     return identify_language(docs, fit_models(docs)).where("accepted").select(docs.columns)
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages of three lines or more that an earlier document has."""
-    ship_package(spark)
+    prepare_workers(spark)
     return remove_repeated_lines(docs).select(docs.columns)
 
 
 def unique_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    ship_package(spark)
+    prepare_workers(spark)
     return keep_first_of_groups(docs)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    ship_package(spark)
+    prepare_workers(spark)
     benchmark = read_table(spark, data_dir, "benchmark")
     return find_test_items(docs, benchmark).where(F.size("item_ids") == 0).select(docs.columns)
 
@@ -48,7 +48,7 @@ def without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode every text and decode it again: ``token_ids``, and whether they
     give back the text exactly."""
-    ship_package(spark)
+    prepare_workers(spark)
     vocabulary = load_vocabulary(tokenizer_path())
     coded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
     return (coded.withColumn("lossless", F.col("decoded") == F.coalesce("text", F.lit("")))
