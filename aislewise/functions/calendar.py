@@ -86,18 +86,6 @@ def legacy_quarter(ts: Column | str) -> Column:
     return F.element_at(quarters, F.month(_col(ts)))
 
 
-def period_start(date: Column | str, grain: str) -> Column:
-    """First day of the day, month or year holding ``date``."""
-    d = _col(date)
-    if grain == "day":
-        return d
-    if grain == "month":
-        return F.trunc(d, "month")
-    if grain == "year":
-        return F.trunc(d, "year")
-    raise ValueError(f"unknown grain {grain!r}")
-
-
 def period_columns(start: Column | str, grain: Column | str) -> list[Column]:
     """``year, month, day`` of a period start; month is null for years and
     day is null unless the grain is a day."""

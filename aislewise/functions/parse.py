@@ -60,21 +60,6 @@ def split_fields(text: Column | str, sep: str = ",") -> Column:
     return F.split(_col(text), sep, -1)
 
 
-def try_int(c: Column | str) -> Column:
-    """Integer value of text or a number, null when unreadable."""
-    return _col(c).try_cast("int")
-
-
-def line_amount(unit_price: Column | str, quantity: Column | str) -> Column:
-    """Gross amount of an order line: price times quantity, exact.
-
-    Accepts text or numbers; unreadable input gives null.
-    """
-    price = _col(unit_price).try_cast(MONEY)
-    qty = _col(quantity).try_cast("int")
-    return price * qty
-
-
 def allergy_label(count: Column | str) -> Column:
     """Verdict text: detected above one indicator line, otherwise not yet."""
     return F.when(_col(count) > 1, F.lit(ALLERGY_DETECTED)).otherwise(F.lit(NO_ALLERGY_DETECTED))

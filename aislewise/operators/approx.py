@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# HyperLogLog++ relative standard deviation for distinct shoppers: 1%, so a
-# 5% bound is five standard deviations.
-VISITOR_RSD = 0.01
+# Log2 of the registers in a distinct-shopper sketch: a standard error of 0.65%,
+# and exact counts for small groups, so every estimate stays within 5%.
+VISITOR_SKETCH = 14
 # Quantile sketch accuracy: rank error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 TOP_PRODUCTS = 10
 
 
-def approx_daily_visitors(pings: DataFrame, rsd: float = VISITOR_RSD) -> DataFrame:
+def approx_daily_visitors(pings: DataFrame, registers: int = VISITOR_SKETCH) -> DataFrame:
     """Exact footfall and estimated distinct shoppers per store and UTC day."""
     return (pings.groupBy("store_id", F.to_date("ts").alias("date"))
             .agg(F.count(F.lit(1)).alias("footfall"),
-                 F.approx_count_distinct("user_id", rsd).cast("double").alias("visitors_est")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", registers)),
+                            F.lit(0)).cast("double").alias("visitors_est")))
 
 
 def visit_dwell(pings: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from aislewise.functions.calendar import period_columns
+from aislewise.operators.enrich import small_side
 
 TOP_K = 3
 
@@ -120,7 +121,7 @@ def footfall_funnel(pings: DataFrame, checkouts: DataFrame, dim: DataFrame) -> D
     through them still gets a row of zeros.  One left join to the buyers of
     each period and one aggregation follow, so each log is scanned once.
     """
-    category_racks = F.broadcast(dim.select("rack_id").distinct()
+    category_racks = small_side(dim.select("rack_id").distinct()
                                  .withColumn("_at_category", F.lit(True)))
     user_days = (pings.select("store_id", "ts", "user_id", "rack_id")
                  .join(category_racks, "rack_id", "left")
@@ -221,6 +222,9 @@ def category_conversion(ping_cats: DataFrame, line_cats: DataFrame) -> DataFrame
         "visitors", "visitors_pct", "converted", "converted_pct", "failed", "failed_pct")
 
 
+KEEP_NULLS = {"ignoreNullFields": "false"}
+
+
 def _payload(df: DataFrame, report: str, keys: list[str], fields: list[str],
              order: list[str]) -> DataFrame:
     """One JSON document per store and period: the rows of the report,
@@ -229,10 +233,23 @@ def _payload(df: DataFrame, report: str, keys: list[str], fields: list[str],
     entry = F.struct(*[F.col(c) for c in order], *[F.col(f) for f in fields if f not in order])
     docs = (df.groupBy(*keys).agg(F.array_sort(F.collect_list(entry)).alias("_rows"))
             .select(*keys, F.lit(report).alias("report"),
-                    F.to_json(F.struct(F.col("_rows").alias("rows"))).alias("payload")))
+                    F.to_json(F.struct(F.col("_rows").alias("rows")), KEEP_NULLS).alias("payload")))
     return docs
 
 
+def _trends(top_sales: DataFrame, top_footfall: DataFrame, keys: list[str]) -> DataFrame:
+    """One JSON document per store and period with the ranked ``sale`` and
+    ``footfall`` lists; a list without entries is empty."""
+    sale = F.struct("rank", "category_name", "sale", "sale_pct")
+    footfall = F.struct("rank", "category_name", "footfall")
+    both = top_sales.select(*keys, sale.alias("_sale")).unionByName(
+        top_footfall.select(*keys, footfall.alias("_footfall")), allowMissingColumns=True)
+    lists = F.struct(*[F.array_sort(F.collect_list(f"_{n}")).alias(n) for n in ("sale", "footfall")])
+    return (both.groupBy(*keys).agg(lists.alias("_lists"))
+            .select(*keys, F.lit("trends").alias("report"),
+                    F.to_json("_lists", KEEP_NULLS).alias("payload")))
+
+
 def dashboard_payloads(top_sales: DataFrame, top_footfall: DataFrame, funnel: DataFrame,
                        timeline: DataFrame, conversion: DataFrame) -> DataFrame:
     """The dashboard responses as ``store_id, grain, year, month, day,
@@ -243,10 +260,7 @@ def dashboard_payloads(top_sales: DataFrame, top_footfall: DataFrame, funnel: Da
         F.month("date").alias("month"), F.lit(None).cast("int").alias("day"), "date",
         "sale", "sale_pct", "total_visitors", "new_visitors", "new_pct", "old_visitors", "old_pct")
     parts = [
-        _payload(top_sales, "trend_top_sales", period, ["category_name", "sale", "sale_pct"],
-                 ["rank"]),
-        _payload(top_footfall, "trend_top_footfall", period, ["category_name", "footfall"],
-                 ["rank"]),
+        _trends(top_sales, top_footfall, period),
         _payload(funnel, "footfall_funnel", period,
                  ["total", "interested", "converted", "failed"], []),
         _payload(tl, "sales_footfall_timeline", period,

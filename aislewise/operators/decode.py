@@ -67,7 +67,9 @@ def classify_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
     whatever the caller does not select.
     """
     raw = F.col(value_col)
-    v = F.try_parse_json(raw)
+    # Read as the only element of an array, so that text after the object makes the line malformed.
+    whole = _get(F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))), "$", "array<variant>")
+    v = F.when(F.size(whole) == 1, F.get(whole, 0))
     is_object = F.ltrim(raw).startswith("{") & v.isNotNull()
     tag = _get(v, "$.eventType")
     has_v2 = _get(v, "$.event", "variant").isNotNull()

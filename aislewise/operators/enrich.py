@@ -1,8 +1,8 @@
 """Dimension joins: racks, categories, order-line categories and product lists.
 
 Racks, categories and the product lists are dimension tables of a fixed size
-that does not grow with the facts.  They are broadcast only after a row count
-proves them small (``small_side``); beyond the limit the join falls back to a
+that does not grow with the facts.  They are broadcast only if file sizes
+prove them small (``small_side``); beyond the limit the join falls back to a
 shuffle join, which adaptive execution may still convert at run time.
 """
 
@@ -13,16 +13,24 @@ from pyspark.sql import functions as F
 
 from aislewise.schemas import ORDER_LINE_COLUMNS
 
-# Largest dimension (in rows) that is broadcast to every executor.  A few
-# narrow columns per row keep even the limit far below executor memory.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension, in bytes of the tables it is read from, that is broadcast
+# to every executor.
+BROADCAST_BYTES = 64 << 20
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when a count shows at most ``limit`` rows."""
+def small_side(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when the tables it reads hold at most
+    ``limit`` bytes.
+
+    The sizes come from file statistics, so no job runs.  The size that Spark
+    estimates for a join of two small tables is their product, which is why
+    the tables themselves are measured.
+    """
     if df.isStreaming:
         return df
-    return F.broadcast(df) if df.count() <= limit else df
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size()))
+    return F.broadcast(df) if size <= limit else df
 
 
 def rack_category_dim(racks: DataFrame, categories: DataFrame) -> DataFrame:

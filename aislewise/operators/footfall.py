@@ -169,6 +169,13 @@ def user_activity_on_day(pings: DataFrame, as_of) -> DataFrame:
             .groupBy("user_id", *STORE).agg(F.count(F.lit(1)).alias("n")))
 
 
+def user_checkouts_on_day(checkouts: DataFrame, as_of) -> DataFrame:
+    """Checkouts per user and store on one date."""
+    return (on_day(checkouts, as_of).where(F.col("user_id").isNotNull())
+            .groupBy("user_id", *STORE).agg(F.count(F.lit(1)).alias("n"))
+            .select(F.to_date(F.lit(str(as_of))).alias("date"), "user_id", *STORE, "n"))
+
+
 def category_sales_on_day(lines: DataFrame, as_of) -> DataFrame:
     """One date's order lines with a user, per store and item category text."""
     return (on_day(lines, as_of).groupBy(*STORE, "category_id")

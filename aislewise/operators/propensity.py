@@ -16,13 +16,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.operators.enrich import small_side
+
 FEATURES = ["pings", "racks", "categories", "dwell_s", "first_hour", "weekday",
             "past_entrance"]
 
 
 def visit_features(pings: DataFrame, dim: DataFrame, checkouts: DataFrame) -> DataFrame:
     """One row per visit with its features and label."""
-    cat_racks = F.broadcast(dim.groupBy("rack_id").agg(F.count(F.lit(1)).alias("_cats")))
+    cat_racks = small_side(dim.groupBy("rack_id").agg(F.count(F.lit(1)).alias("_cats")))
     p = (pings.where(F.col("user_id").isNotNull())
          .select("store_id", "user_id", "rack_id", "ts", F.to_date("ts").alias("date"))
          .join(cat_racks, "rack_id", "left"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from aislewise.operators.enrich import small_side
 from aislewise.functions import calendar as cal
 
 STORE = ["org_id", "store_id"]
@@ -28,24 +29,27 @@ def _label(df: DataFrame) -> DataFrame:
                          F.when(F.col("visit_count") == 1, "new").otherwise("repeat"))
 
 
-def visitors(pings: DataFrame, grain: str, legacy: bool = False) -> DataFrame:
+def visitors(pings: DataFrame, grain: str, legacy: bool = False,
+             weight: str | None = None) -> DataFrame:
     """Visitors per store and period, labelled new or repeat.
 
     ``grain`` is ``day``, ``month``, ``year`` or ``time`` (exact timestamp).
     ``legacy=True`` with ``year`` reproduces older yearly tables, which
     still counted per month (so they equal the monthly counts) but stored no
-    month column.
+    month column.  ``weight`` names a column that says how many pings a row
+    stands for.
     """
     if grain == "year" and legacy:
-        return visitors(pings, "month").drop("month")
+        return visitors(pings, "month", weight=weight).drop("month")
+    count = (F.sum(weight) if weight else F.count(F.lit(1))).alias("visit_count")
     identified = pings.where(F.col("user_id").isNotNull())
     if grain == "time":
         return _label(identified.groupBy(*STORE, "ts", "user_id")
-                      .agg(F.count(F.lit(1)).alias("visit_count")))
+                      .agg(count))
     date = F.to_date("ts")
     period = {"day": date, "month": F.trunc(date, "month"), "year": F.trunc(date, "year")}[grain]
     counted = (identified.groupBy(*STORE, period.alias("_p"), "user_id")
-               .agg(F.count(F.lit(1)).alias("visit_count")))
+               .agg(count))
     p = F.col("_p")
     fields = {"day": [F.year(p).alias("year"), F.month(p).alias("month"),
                       F.dayofmonth(p).alias("day")],
@@ -132,3 +136,37 @@ FROM {view}
 WHERE user_id IS NOT NULL
 GROUP BY user_id
 """
+
+
+STAY_SECONDS = 30 * 60
+
+
+def category_dwell(pings: DataFrame, dim: DataFrame) -> DataFrame:
+    """Time that shoppers spend at each category, per store and day.
+
+    Two consecutive ping times of a shopper in a store, less than half an hour
+    apart, are a stay at every category name pinged at both; it counts in full
+    for each, on the day it begins.  A shopper's pings are compared day by day,
+    each day with the first half hour of the next, so that a device that never
+    stops pinging is spread over tasks.
+    """
+    names = small_side(dim.select("rack_id", "category_name").distinct())
+    times = (pings.where(F.col("user_id").isNotNull() & F.col("store_id").isNotNull())
+             .select("store_id", "user_id", "ts", "rack_id").distinct().join(names, "rack_id", "left")
+             .groupBy("store_id", "user_id", "ts")
+             .agg(F.collect_set("category_name").alias("names")))
+    day = F.to_date("ts")
+    early = F.unix_seconds("ts") % 86400 < STAY_SECONDS
+    days = F.when(early, F.array(day, F.date_sub(day, 1))).otherwise(F.array(day))
+    visit = Window.partitionBy("store_id", "user_id", "date").orderBy("ts")
+    length = F.unix_micros("next_ts") / 1e6 - F.unix_micros("ts") / 1e6
+    stays = (times.withColumn("date", F.explode(days))
+             .withColumn("next_ts", F.lead("ts").over(visit))
+             .withColumn("next_names", F.lead("names").over(visit))
+             .where((day == F.col("date")) & (length < STAY_SECONDS))
+             .select("store_id", "date", "user_id", length.alias("dwell_s"),
+                     F.explode(F.array_intersect("names", "next_names")).alias("category_name")))
+    return (stays.groupBy("store_id", "date", "category_name", "user_id")
+            .agg(F.sum("dwell_s").alias("dwell_s"))
+            .groupBy("store_id", "date", "category_name")
+            .agg(F.sum("dwell_s").alias("dwell_s"), F.count("*").alias("shoppers")))

@@ -10,20 +10,6 @@ from pyspark.sql.window import Window
 from aislewise.functions import calendar as cal
 
 
-def project_typed(df: DataFrame, columns: dict[str, Column | str]) -> DataFrame:
-    """Select, rename, add constants and cast in one projection:
-    ``{"out_name": expression_or_column_name}``."""
-    return df.select(*[(F.col(e) if isinstance(e, str) else e).alias(n)
-                       for n, e in columns.items()])
-
-
-def filter_compare(df: DataFrame, column: str, op: str, value) -> DataFrame:
-    """Keep rows where ``column <op> value`` (``>``, ``>=``, ``<``, ``<=``, ``==``)."""
-    c, v = F.col(column), F.lit(value)
-    cond = {">": c > v, ">=": c >= v, "<": c < v, "<=": c <= v, "==": c == v}[op]
-    return df.where(cond)
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeats removed (all columns compared, nulls equal)."""
     return df.distinct()
@@ -106,8 +92,3 @@ def legacy_calendar_fields(times: DataFrame, ts: str = "ts") -> DataFrame:
         t, cal.day(t).alias("day"), cal.legacy_month(t).alias("month"),
         cal.legacy_year(t).alias("year"), cal.legacy_quarter(t).alias("quarter"),
         cal.week_of_month(t).alias("week_of_month"))
-
-
-def time_buckets(pings: DataFrame, width: str = "30 seconds") -> DataFrame:
-    """Each ping with the start of its epoch-aligned time bucket."""
-    return pings.select("user_id", "rack_id", "ts", cal.time_bucket("ts", width).alias("bucket_start"))

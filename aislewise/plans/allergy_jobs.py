@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.operators import allergy
 from aislewise.plans.common import Inputs
 from aislewise.session import job_folder
-from aislewise.sinks.files import append_parquet
+from aislewise.sinks.files import write_batch_folder
 
 
 def user_purchase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categorised purchase lines with the order's calendar day."""
-    return allergy.user_purchase_profile(
-        Inputs(spark, data_dir).line_categories(("product_id", "quantity")))
+    """Categorised purchase lines with the order's calendar day, as appended
+    to a profile history."""
+    history = f"{job_folder(spark, 'user_purchase_profile')}/history"
+    lines = Inputs(spark, data_dir).line_categories(("product_id", "quantity"))
+    write_batch_folder(allergy.user_purchase_profile(lines), history, 0)
+    return spark.read.parquet(history).drop("batch_id")
 
 
 def allergy_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,18 +37,19 @@ def user_allergens(spark: SparkSession, data_dir: str) -> DataFrame:
     return allergy.user_allergens(lines, allergy.allergy_verdict(allergy.allergy_order_counts(lines)))
 
 
-def run_allergy_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_allergy_job(spark: SparkSession, data_dir: str, out_dir: str, run: int = 0) -> DataFrame:
     """The allergy job end to end.
 
     Appends the categorised purchase lines to the profile history
-    (``out_dir/user_profile``), writes the verdicts, and writes the indicator
+    (``out_dir/user_profile``) under the number of the ``run``, so that a
+    repeated run replaces its own, writes the verdicts, and writes the indicator
     products of flagged shoppers to ``out_dir/user_allergen``.  Returns the
     verdicts as written.  The indicator lines are written once and reused by
     both outputs, which cuts their lineage.
     """
     i = Inputs(spark, data_dir)
     profile = allergy.user_purchase_profile(i.line_categories(("product_id", "quantity")))
-    append_parquet(profile, f"{out_dir}/user_profile")
+    write_batch_folder(profile, f"{out_dir}/user_profile", run)
     i.indicator_lines().write.mode("overwrite").parquet(f"{out_dir}/indicator_lines")
     lines = spark.read.parquet(f"{out_dir}/indicator_lines")
     verdict = allergy.allergy_verdict(allergy.allergy_order_counts(lines))

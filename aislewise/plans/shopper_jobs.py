@@ -72,3 +72,9 @@ def store_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's visits to a store, split by 30 minutes of silence,
     with first and last ping, ping count and dwell."""
     return shoppers.visit_sessions(Inputs(spark, data_dir).pings)
+
+
+def category_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time spent and shoppers per store, day and category."""
+    i = Inputs(spark, data_dir)
+    return shoppers.category_dwell(i.pings, i.dim())

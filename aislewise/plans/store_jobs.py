@@ -107,6 +107,12 @@ def user_activity_on_day(spark: SparkSession, data_dir: str,
     return footfall.user_activity_on_day(Inputs(spark, data_dir).pings, as_of)
 
 
+def user_checkouts_on_day(spark: SparkSession, data_dir: str,
+                          as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Checkouts per shopper and store on one date."""
+    return footfall.user_checkouts_on_day(Inputs(spark, data_dir).checkouts, as_of)
+
+
 def category_sales_on_day(spark: SparkSession, data_dir: str,
                           as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One date's order lines per store and item category."""

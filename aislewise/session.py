@@ -8,8 +8,6 @@ shared storage that every executor can reach.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,17 +42,14 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables.
 
-    Read from ``spark.checkpoint.dir``.  Only a local-mode session without the
-    setting gets a fresh temporary folder; a cluster must name shared storage.
+    Read from ``spark.checkpoint.dir``; where that is unset, a folder in the
+    session's warehouse, which is shared like the tables in it.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_KEY} to a shared folder before running aislewise jobs")
-        root = tempfile.mkdtemp(prefix="aislewise-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_aislewise"
         spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
@@ -68,7 +63,4 @@ def job_folder(spark: SparkSession, job: str) -> str:
     nothing has to be deleted.
     """
     root = checkpoint_root(spark)
-    path = f"{root}/aislewise/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/aislewise/{job}/run-{uuid.uuid4().hex[:12]}"

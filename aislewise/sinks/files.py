@@ -29,20 +29,13 @@ def write_batch_folder(df: DataFrame, path: str, batch_id: int, fmt: str = "parq
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
-                         fmt: str = "parquet", width: int | None = None) -> None:
+                         fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df`` (dynamic overwrite).
 
-    Rows are first hash-partitioned on the partition columns into the
-    session's shuffle width, so each table partition is written by one task
-    as one file (not one file per task and partition) and different table
-    partitions are written in parallel.  An explicit width keeps adaptive
-    execution from coalescing a small batch into a single writing task.
-    A caller that knows how many table partitions it writes passes that
-    number as ``width`` so no empty tasks are scheduled.
+    Rows are rebalanced on the partition columns first: a small table partition
+    becomes one file, and a large one is split over several tasks and files.
     """
-    shuffle_width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width = min(width, shuffle_width) if width else shuffle_width
-    (df.repartition(width, *partition_by).write.mode("overwrite").format(fmt)
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").format(fmt)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).save(path))
 

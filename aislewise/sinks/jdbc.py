@@ -28,14 +28,24 @@ def _execute(spark: SparkSession, url: str, statement: str, properties: dict) ->
     reader.load().collect()
 
 
+def _execute_if_exists(spark: SparkSession, url: str, statement: str, properties: dict) -> None:
+    """Run a statement on a table that may not exist yet; other failures are
+    raised."""
+    try:
+        _execute(spark, url, statement, properties)
+    except Exception as error:
+        text = str(error).lower()
+        if not any(m in text for m in ("does not exist", "doesn't exist", "no such table",
+                                       "not found", "unknown table")):
+            raise
+
+
 def append_batch(spark: SparkSession, df: DataFrame, url: str, table: str, batch_id: int,
                  properties: dict, batch_col: str = "batch_id") -> None:
     """Append one batch of facts, replacing any rows an earlier attempt of
     the same batch wrote."""
-    try:
-        _execute(spark, url, f"DELETE FROM {table} WHERE {batch_col} = {int(batch_id)}", properties)
-    except Exception:  # the table does not exist yet
-        pass
+    _execute_if_exists(spark, url, f"DELETE FROM {table} WHERE {batch_col} = {int(batch_id)}",
+                       properties)
     (df.withColumn(batch_col, F.lit(batch_id).cast("long"))
      .write.mode("append").jdbc(url, table, properties=properties))
 
@@ -46,8 +56,5 @@ def replace_summary(spark: SparkSession, df: DataFrame, url: str, table: str,
     staging, retired = f"{table}_staging", f"{table}_retired"
     df.write.mode("overwrite").jdbc(url, staging, properties=properties)
     for s in (f"DROP TABLE {retired}", f"ALTER TABLE {table} RENAME TO {retired}"):
-        try:
-            _execute(spark, url, s, properties)
-        except Exception:  # nothing to retire yet
-            pass
+        _execute_if_exists(spark, url, s, properties)
     _execute(spark, url, f"ALTER TABLE {staging} RENAME TO {table}", properties)

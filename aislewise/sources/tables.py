@@ -18,32 +18,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the source has fewer splits than
-    cores (a few large files or row groups), ahead of CPU-bound parsing.
-
-    Large inputs already have at least as many splits as cores and are
-    returned unchanged, so no shuffle is added where the scan is parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a file stream.
+    """The same table as a file stream, whether it is stored as one file or as
+    a folder of part files.
 
-    The folder is watched for files named like the table, so new files
-    dropped next to it are picked up as new micro-batches.
+    The path is a pattern that only this table's name matches, so files added
+    to the table later are picked up as new micro-batches.
     """
     schema = read_table(spark, data_dir, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def read_folder_stream(spark: SparkSession, folder: str, schema,

@@ -1,29 +1,19 @@
 """Daily rack footfall and daily product line counts from the v1 feed.
 
-Each micro-batch is decoded once; v1 location pings become rack facts and
-v1 cart elements become product facts, appended under their date and batch
-id.  The daily counts of the dates a batch touched are then recomputed from
-the facts of those dates and written over those date partitions of one
-summary table, ``kind, date, id, n``.  The summary is never the table being
-read, replays rewrite their own partitions, and late lines update their own
-day.
+Each micro-batch is decoded and counted once, and its counts are written under
+the batch's number.  ``summary`` adds them up, so a batch never reads earlier
+ones, a replay replaces its own counts, and late lines update their own day.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aislewise.operators import decode
-from aislewise.sources.tables import spread
-from aislewise.streaming import incremental, runner
-
-FACTS = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("id", T.StringType()),
-    T.StructField("has_quantity", T.BooleanType()),
-    T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType()),
-])
+from aislewise.sinks.files import write_batch_folder
+from aislewise.streaming import runner
+from aislewise.streaming.pipelines import read_or_empty
 
 
 class V1DailyCounts:
@@ -34,31 +24,18 @@ class V1DailyCounts:
         self.out = out_dir.rstrip("/")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode.classify_feed(spread(batch)).persist()
-        try:
-            classified = decoded.where(F.col("wire_format") == "v1")
-            racks = (classified.where(F.col("route") == "location")
-                     .select(F.lit("rack").alias("kind"), F.col("p_rack_id").alias("id"),
-                             F.lit(True).alias("has_quantity"),
-                             F.to_date("p_ts").alias("event_date")))
-            products = (classified.where(F.col("route") == "checkout")
-                        .select(F.to_date("c_ts").alias("event_date"),
-                                F.explode("c_items").alias("_i"))
-                        .select(F.lit("product").alias("kind"), F.col("_i.product_id").alias("id"),
-                                F.col("_i.quantity").isNotNull().alias("has_quantity"),
-                                "event_date"))
-            facts = racks.unionByName(products)
-            dates = incremental.touched_dates(facts)
-            incremental.append_facts(facts, f"{self.out}/facts", batch_id, dates=len(dates))
-            incremental.refresh_summary(self.spark, dates, f"{self.out}/summary", self._counts_for)
-        finally:
-            decoded.unpersist()
-
-    def _counts_for(self, dates) -> DataFrame:
-        facts = incremental.read_facts(self.spark, f"{self.out}/facts", dates, FACTS)
-        return (facts.where(F.col("id").isNotNull())
-                .groupBy("kind", "event_date", "id")
-                .agg(F.count_if(F.col("has_quantity")).alias("n")))
+        lines = decode.classify_feed(batch).where(F.col("wire_format") == "v1")
+        # A line is a ping with a rack or a checkout with items, so one pass yields both kinds.
+        counted = F.when(F.col("route") == "location", F.array(F.struct(
+            F.lit("rack").alias("kind"), F.col("p_rack_id").alias("id"), F.lit(True).alias("counts")))
+        ).when(F.col("route") == "checkout", F.transform("c_items", lambda i: F.struct(
+            F.lit("product").alias("kind"), i["product_id"].alias("id"),
+            i["quantity"].isNotNull().alias("counts"))))
+        date = F.to_date(F.when(F.col("route") == "location", F.col("p_ts")).otherwise(F.col("c_ts")))
+        sums = (lines.select(date.alias("date"), F.explode(counted).alias("_c")).select("date", "_c.*")
+                .where(F.col("id").isNotNull()).groupBy("kind", "date", "id")
+                .agg(F.count_if("counts").alias("n")))
+        write_batch_folder(sums, f"{self.out}/sums", batch_id)
 
     def start(self, feed: DataFrame, trigger: dict | None = None):
         writer = feed.writeStream.foreachBatch(self.process_batch)
@@ -66,5 +43,5 @@ class V1DailyCounts:
 
     def summary(self) -> DataFrame:
         """Current daily counts: ``kind, date, id, n``."""
-        return (self.spark.read.parquet(f"{self.out}/summary")
-                .select("kind", F.col("event_date").alias("date"), "id", "n"))
+        sums = read_or_empty(self.spark, f"{self.out}/sums", "kind string, date date, id string, n long")
+        return sums.groupBy("kind", "date", "id").agg(F.sum("n").alias("n"))

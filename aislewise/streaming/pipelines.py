@@ -152,8 +152,12 @@ def allergen_alerts(cart_lines: DataFrame, allergens: DataFrame, out: str,
     alerts = alert_rows(firsts)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            write_batch_folder(batch, f"{out}/outbox", batch_id)
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                write_batch_folder(batch, f"{out}/outbox", batch_id)
+        finally:
+            batch.unpersist()
 
     return runner.start(alerts.writeStream.foreachBatch(write), _cp(out), trigger)
 

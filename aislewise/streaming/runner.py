@@ -21,15 +21,6 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None
     return w.start()
 
 
-def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
-        name: str | None = None) -> StreamingQuery:
-    """Start a query and block until it stops (``availableNow`` stops once
-    the available input is processed).  A failed query raises."""
-    q = start(writer, checkpoint, trigger, name)
-    q.awaitTermination()
-    return q
-
-
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large streaming state in RocksDB (spills to disk) rather than
     on the JVM heap.  Takes effect for queries started afterwards with a new

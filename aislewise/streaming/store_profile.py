@@ -2,56 +2,32 @@
 
 Every micro-batch of raw feed lines is decoded once (and persisted for the
 batch).  Lines that are not valid v2 events go to a quarantine table with a
-reason.  Valid v2 pings, order lines and visit facts are appended to fact
-tables partitioned by event date and batch id.  Then, for the dates the batch
-touched, the summaries are recomputed from the facts of those dates:
+reason.  The rest become sums that can be added up, written under the batch's
+number and read no more until someone asks:
 
-* ``profile``: per org, store, exact timestamp and dimension category, the
+* ``profile_sums``: per org, store, exact timestamp and dimension category, the
   footfall (pings once per category on the rack), sale count (order lines of
   the category) and gross revenue; a missing measure is 0;
-* ``visitors``: per org, store, exact timestamp and shopper, the visit count
-  and the new or repeat label.
+* ``visit_sums``: per org, store, exact timestamp and shopper, the pings.
 
-Racks and categories come from the dimension store and are broadcast after a
-size check.  Every write is keyed by batch id or date, so a replayed batch or
-a restart from the checkpoint leaves all outputs unchanged, and a late event
-updates the period it belongs to.
+``profile`` and ``visitors`` add them up.  A batch's cost therefore depends on
+the batch alone, a replayed batch or a restart replaces its own sums, and a
+late event counts in the period it belongs to.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aislewise.operators import decode, enrich, shoppers
 from aislewise.sinks.files import write_batch_folder
-from aislewise.sources.tables import spread
-from aislewise.streaming import incremental, runner
-
-PING_FACTS = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("event_id", T.StringType()),
-    T.StructField("user_id", T.StringType()), T.StructField("org_id", T.StringType()),
-    T.StructField("store_id", T.StringType()), T.StructField("rack_id", T.StringType()),
-    T.StructField("loc_event_type", T.StringType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType()),
-])
-LINE_FACTS = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("order_id", T.StringType()),
-    T.StructField("user_id", T.StringType()), T.StructField("org_id", T.StringType()),
-    T.StructField("store_id", T.StringType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("product_id", T.StringType()), T.StructField("category_id", T.StringType()),
-    T.StructField("quantity", T.IntegerType()), T.StructField("unit_price", T.DecimalType(18, 2)),
-    T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType()),
-])
-VISIT_FACTS = T.StructType([
-    T.StructField("org_id", T.StringType()), T.StructField("store_id", T.StringType()),
-    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
-    T.StructField("day", T.IntegerType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("user_id", T.StringType()), T.StructField("visit_count", T.IntegerType()),
-    T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType()),
-])
+from aislewise.streaming import runner
+from aislewise.streaming.pipelines import read_or_empty
 
+PROFILE_SUMS = ("org_id string, store_id string, ts timestamp, category_id long, category_name string, "
+                "footfall long, sale_count long, revenue decimal(38,2)")
+VISIT_SUMS = "org_id string, store_id string, ts timestamp, user_id string, pings long"
 PROFILE_KEYS = ["org_id", "store_id", "ts", "category_id", "category_name"]
 
 
@@ -70,36 +46,24 @@ class StoreProfile:
         return f"{self.out}/{name}"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        classified = decode.classify_feed(spread(batch)).persist()
+        classified = decode.classify_feed(batch).persist()
         try:
             self._quarantine(classified, batch_id)
             v2 = classified.where(F.col("wire_format") == "v2")
-            pings = (v2.where(F.col("route") == "location").select(
-                "seq", F.col("p_event_id").alias("event_id"), F.col("p_user_id").alias("user_id"),
-                F.col("p_org_id").alias("org_id"), F.col("p_store_id").alias("store_id"),
-                F.col("p_rack_id").alias("rack_id"),
-                F.col("p_loc_event_type").alias("loc_event_type"), F.col("p_ts").alias("ts"))
-                .withColumn("event_date", F.to_date("ts")))
+            pings = v2.where(F.col("route") == "location").select(
+                F.col("p_user_id").alias("user_id"), F.col("p_org_id").alias("org_id"),
+                F.col("p_store_id").alias("store_id"), F.col("p_rack_id").alias("rack_id"),
+                F.col("p_ts").alias("ts"))
             lines = (v2.where(F.col("route") == "checkout")
-                     .select("seq", F.col("c_order_id").alias("order_id"),
-                             F.col("c_user_id").alias("user_id"), F.col("c_org_id").alias("org_id"),
-                             F.col("c_store_id").alias("store_id"), F.col("c_ts").alias("ts"),
-                             F.explode("c_items").alias("_i"))
-                     .select("seq", "order_id", "user_id", "org_id", "store_id", "ts",
-                             F.col("_i.product_id").alias("product_id"),
-                             F.col("_i.category_id").alias("category_id"),
+                     .select(F.col("c_org_id").alias("org_id"), F.col("c_store_id").alias("store_id"),
+                             F.col("c_ts").alias("ts"), F.explode("c_items").alias("_i"))
+                     .select("org_id", "store_id", "ts", F.col("_i.category_id").alias("line_category"),
                              F.col("_i.quantity").alias("quantity"),
-                             F.col("_i.unit_price").alias("unit_price"))
-                     .withColumn("event_date", F.to_date("ts")))
-            visits = shoppers.visit_facts(pings).withColumn("event_date", F.to_date("ts"))
-            dates = incremental.touched_dates(pings, lines)
-            for facts, name in ((pings, "pings"), (lines, "order_lines"), (visits, "visits")):
-                incremental.append_facts(facts, self.path(f"facts/{name}"), batch_id,
-                                         dates=len(dates))
-            incremental.refresh_summary(self.spark, dates, self.path("summary/profile"),
-                                        self._profile_for)
-            incremental.refresh_summary(self.spark, dates, self.path("summary/visitors"),
-                                        self._visitors_for)
+                             F.col("_i.unit_price").alias("unit_price")))
+            write_batch_folder(self._profile_sums(pings, lines), self.path("profile_sums"), batch_id)
+            visits = (pings.where(F.col("user_id").isNotNull())
+                      .groupBy("org_id", "store_id", "ts", "user_id").agg(F.count("*").alias("pings")))
+            write_batch_folder(visits, self.path("visit_sums"), batch_id)
         finally:
             classified.unpersist()
 
@@ -109,44 +73,39 @@ class StoreProfile:
                        F.coalesce("reason", F.lit("not_v2")).alias("reason")))
         write_batch_folder(bad, self.path("quarantine"), batch_id)
 
-    def _profile_for(self, dates) -> DataFrame:
-        """Profile rows of the given dates.  Ping-side and line-side rows are
-        put in one union of measure columns and aggregated once, so the
-        refresh shuffles once instead of aggregating each side and joining."""
-        pings = incremental.read_facts(self.spark, self.path("facts/pings"), dates, PING_FACTS)
-        lines = incremental.read_facts(self.spark, self.path("facts/order_lines"), dates,
-                                       LINE_FACTS)
+    def _profile_sums(self, pings: DataFrame, lines: DataFrame) -> DataFrame:
+        """Ping-side and line-side rows in one union of measure columns, so
+        that they are shuffled once instead of aggregated apart and joined."""
         none = F.lit(None).cast("decimal(29,2)")
         foot = (pings.where(F.col("rack_id").isNotNull()).join(self.dim, "rack_id")
-                .select(*PROFILE_KEYS, F.lit(1).alias("_foot"), F.lit(0).alias("_sale"),
-                        none.alias("_amount")))
-        sold = (lines.withColumnRenamed("category_id", "line_category")
-                .join(self.dim_by_text, "line_category")
-                .select(*PROFILE_KEYS, F.lit(0).alias("_foot"), F.lit(1).alias("_sale"),
-                        (F.col("unit_price") * F.col("quantity")).alias("_amount")))
-        return (foot.unionByName(sold).groupBy(*PROFILE_KEYS)
-                .agg(F.sum("_foot").cast("long").alias("footfall"),
-                     F.sum("_sale").cast("long").alias("sale_count"),
-                     F.coalesce(F.sum("_amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
-                .withColumn("event_date", F.to_date("ts")))
-
-    def _visitors_for(self, dates) -> DataFrame:
-        visits = incremental.read_facts(self.spark, self.path("facts/visits"), dates, VISIT_FACTS)
-        return shoppers.visitors(visits, "time").withColumn("event_date", F.to_date("ts"))
+                .select(*PROFILE_KEYS, F.lit(1).alias("footfall"), F.lit(0).alias("sale_count"),
+                        none.alias("revenue")))
+        sold = (lines.join(self.dim_by_text, "line_category")
+                .select(*PROFILE_KEYS, F.lit(0).alias("footfall"), F.lit(1).alias("sale_count"),
+                        (F.col("unit_price") * F.col("quantity")).alias("revenue")))
+        return self._added(foot.unionByName(sold))
+
+    @staticmethod
+    def _added(sums: DataFrame) -> DataFrame:
+        return sums.groupBy(*PROFILE_KEYS).agg(
+            F.sum("footfall").cast("long").alias("footfall"),
+            F.sum("sale_count").cast("long").alias("sale_count"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
 
     def start(self, feed_stream: DataFrame, trigger: dict | None = None):
         writer = feed_stream.writeStream.foreachBatch(self.process_batch)
         return runner.start(writer, self.path("_checkpoint"), trigger)
 
     def profile(self) -> DataFrame:
-        """The current profile summary."""
-        return self.spark.read.parquet(self.path("summary/profile")).select(
-            "org_id", "store_id", "ts", "category_id", "category_name", "footfall",
-            "sale_count", "revenue")
-
-    def visitors(self) -> DataFrame:
-        """The current visitor summary by exact timestamp."""
-        return self.spark.read.parquet(self.path("summary/visitors")).drop("event_date")
+        """The current profile by exact timestamp; group it by date for the
+        daily tables."""
+        return self._added(read_or_empty(self.spark, self.path("profile_sums"), PROFILE_SUMS))
+
+    def visitors(self, grain: str = "time") -> DataFrame:
+        """The current new and repeat visitors by exact timestamp, ``day``,
+        ``month`` or ``year``."""
+        sums = read_or_empty(self.spark, self.path("visit_sums"), VISIT_SUMS)
+        return shoppers.visitors(sums, grain, weight="pings")
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self.path("quarantine"))

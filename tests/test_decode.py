@@ -130,15 +130,23 @@ def test_cart_lines(spark):
 def test_typed_delimited_lines(spark):
     from pyspark.sql import types as T
 
-    # Made-up person rows: id, name, age.
-    lines = spark.createDataFrame([("1,ann,26",), ("2,bob,x",), ("three,cyd",), ("4,dee,30,extra",)],
-                                  "value string")
-    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
-                           T.StructField("age", T.IntegerType())])
-    got = sorted(tuple(r) for r in decode.decode_delimited(lines, schema).collect()
-                 if r.id is not None)
-    assert got == [(1, "ann", 26), (2, "bob", None), (4, "dee", 30)]
-    assert decode.decode_delimited(lines, schema).where("id IS NULL").first().name == "cyd"
+    # Made up for the test: deliveries with pallet count, dock and arrival day.
+    lines = spark.createDataFrame([("12,dock B,2024-02-29",), ("many,dock A,2024-02-30",), ("3",),
+                                   ("0,,2024-03-01,late,late",)], "value string")
+    schema = T.StructType([T.StructField("pallets", T.IntegerType()), T.StructField("dock", T.StringType()),
+                           T.StructField("day", T.DateType())])
+    got = {(r.pallets, r.dock, r.day and r.day.isoformat())
+           for r in decode.decode_delimited(lines, schema).collect()}
+    assert {(12, "dock B", "2024-02-29"), (None, "dock A", None), (3, None, None)} <= got
+
+
+def test_text_after_the_object_makes_a_line_malformed(spark):
+    # Made up for the test: two events on one line.
+    one = ('{"eventType":"LocationEvent","event":{"eventId":"e1","userId":"u","orgId":"o","storeId":"s",'
+           '"rackId":"r","locEventType":"1","createdStamp":"2024-01-02 03:04:05"}}')
+    feed = spark.createDataFrame([(one,), (one + one,), (one + "," + one,), (one + " x",), ("",)], "value string")
+    got = [(r.route, r.reason) for r in decode.classify_feed(feed).select("route", "reason").collect()]
+    assert got == [("location", None)] + [("reject", "malformed")] * 4
 
 
 def test_inferred_schema_keeps_keys_that_differ_in_case(spark, small_dir):

@@ -16,12 +16,12 @@ T0 = dt.datetime(2016, 11, 11, 10, 0, 0)
 
 
 def test_subtract_keeps_surviving_duplicates(spark):
-    # Three batches: left [a, b], [a c], [d]; right [a], [b], [e].
-    left = spark.createDataFrame([(0, "a"), (0, "b"), (1, "a c"), (2, "d"), (2, "d")],
+    # Shelves to restock on two mornings, less those found full.
+    left = spark.createDataFrame([(7, "oats"), (7, "rice"), (7, "oats"), (7, None), (8, "rice")],
                                  "batch long, value string")
-    right = spark.createDataFrame([(0, "a"), (1, "b"), (2, "e")], "batch long, value string")
+    right = spark.createDataFrame([(7, "rice"), (7, None), (8, "oats")], "batch long, value string")
     got = sorted(tuple(r) for r in tables.subtract_values(left, right, batch_col="batch").collect())
-    assert got == [(0, "b"), (1, "a c"), (2, "d"), (2, "d")]
+    assert got == [(7, "oats"), (7, "oats"), (8, "rice")]
 
 
 def test_allergy_verdict_counts_lines_not_units(spark):
@@ -149,10 +149,40 @@ def test_dashboard_payloads_are_one_json_document_per_report(spark, small_dir):
     funnel = dashboard_jobs.footfall_funnel(spark, small_dir).count()
     assert sum(1 for r in docs if r.report == "footfall_funnel") == funnel
     for r in docs:
-        rows = json.loads(r.payload)["rows"]
-        assert rows
-        if r.report.startswith("trend_top"):
-            assert [x["rank"] for x in rows] == list(range(1, len(rows) + 1))
+        payload = json.loads(r.payload)
+        if r.report == "trends":
+            assert payload["sale"] or payload["footfall"]
+            for rows in payload.values():
+                assert [x["rank"] for x in rows] == list(range(1, len(rows) + 1))
+        else:
+            assert payload["rows"]
+    assert {r.report for r in docs} == {"trends", "footfall_funnel", "sales_footfall_timeline",
+                                        "category_conversion"}
+
+
+def test_category_dwell_counts_stays_between_pings_at_one_category(spark):
+    dim = spark.createDataFrame([("r1", "Tea"), ("r2", "Tea"), ("r2", "Jam")],
+                                "rack_id string, category_name string")
+    at = dt.datetime(2024, 3, 1, 23, 50)
+    pings = spark.createDataFrame(
+        [("s", "u", at + dt.timedelta(minutes=m), r) for m, r in
+         [(0, "r1"), (0, "r1"), (5, "r2"), (15, "r2"), (16, None), (17, "r2"), (47, "r2"), (50, "r1")]]
+        + [("s", None, at, "r1")], "store_id string, user_id string, ts timestamp, rack_id string")
+    got = sorted((str(r.date), r.category_name, r.dwell_s, r.shoppers)
+                 for r in shoppers.category_dwell(pings, dim).collect())
+    assert got == [("2024-03-01", "Jam", 600.0, 1), ("2024-03-01", "Tea", 900.0, 1),
+                   ("2024-03-02", "Tea", 180.0, 1)]
+
+
+def test_distinct_shopper_estimates_hold_for_many_small_groups(spark):
+    from aislewise.operators import approx
+
+    pings = spark.range(60_000).selectExpr(
+        "concat('s', id % 6000) AS store_id", "timestamp'2024-05-01 08:00:00' AS ts",
+        "concat('u', id DIV (1 + id % 7)) AS user_id")
+    exact = pings.groupBy("store_id").agg(F.countDistinct("user_id").alias("n"))
+    off = approx.approx_daily_visitors(pings).join(exact, "store_id").where("abs(visitors_est - n) > 0.05 * n")
+    assert off.count() == 0
 
 
 def test_visit_sessions_split_at_the_gap(spark):
@@ -184,5 +214,5 @@ def test_allergy_job_writes_profile_and_allergen_tables(spark, small_dir, scratc
     verdict = allergy_jobs.run_allergy_job(spark, small_dir, scratch_dir)
     con = duck(small_dir)
     assert_same(verdict, con, sql_text("allergy_verdict"))
-    assert_same(spark.read.parquet(f"{scratch_dir}/user_profile"), con, sql_text("user_purchase_profile"))
+    assert_same(spark.read.parquet(f"{scratch_dir}/user_profile").drop("batch_id"), con, sql_text("user_purchase_profile"))
     assert_same(spark.read.parquet(f"{scratch_dir}/user_allergen"), con, sql_text("user_allergens"))

@@ -12,17 +12,17 @@ from aislewise.sources import catalog, files
 def test_delimited_and_whole_files(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "text")
     os.makedirs(folder)
-    # Made-up person rows: name and age.
-    with open(os.path.join(folder, "a.txt"), "w") as f:
-        f.write("ann, 26\nbob,27,extra\ncyd\n")
-    with open(os.path.join(folder, "b.txt"), "w") as f:
-        f.write("dee,30\n")
-    rows = files.read_delimited(spark, folder, ["name", "age"], trim=("age",))
-    assert sorted((r.name, r.age) for r in rows.collect()) == [
-        ("ann", "26"), ("bob", "27"), ("cyd", None), ("dee", "30")]
+    # Made up for the test: shelf temperatures by fridge.
+    one, two = "north wall|door, 4.5\nisland\n", "cellar|, -18,stale,x\n"
+    for name, text in (("a.txt", one), ("b.txt", two)):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    rows = files.read_delimited(spark, folder, ["fridge", "celsius"], trim=("celsius",))
+    assert sorted((r.fridge, r.celsius) for r in rows.collect()) == [
+        ("cellar|", "-18"), ("island", None), ("north wall|door", "4.5")]
     whole = files.read_whole_files(spark, folder)
     got = {os.path.basename(r.path): r.content for r in whole.collect()}
-    assert got == {"a.txt": "ann, 26\nbob,27,extra\ncyd\n", "b.txt": "dee,30\n"}
+    assert got == {"a.txt": one, "b.txt": two}
 
 
 def test_csv_and_json_inference(spark, scratch_dir):
@@ -31,11 +31,12 @@ def test_csv_and_json_inference(spark, scratch_dir):
         f.write("userid,rackid,time\nu1,r1,2016-11-22 10:00:00\nu1,r2,2016-11-22 10:01:00\n")
     df = files.read_csv_inferred(spark, csv)
     assert dict(df.dtypes)["time"] == "timestamp" and df.count() == 2
-    js = os.path.join(scratch_dir, "people.json")
+    js = os.path.join(scratch_dir, "fridges.json")
     with open(js, "w") as f:
-        f.write('{"name":"ann"}\n{"name":"bob","age":30}\n')
-    people = files.read_json_inferred(spark, js)
-    assert sorted((r.name, r.age) for r in people.collect()) == [("ann", None), ("bob", 30)]
+        f.write('{"celsius":-18.5,"open":true}\n{"fridge":"island"}\n{"celsius":4}\n')
+    found = files.read_json_inferred(spark, js)
+    assert dict(found.dtypes) == {"celsius": "double", "fridge": "string", "open": "boolean"}
+    assert found.agg(F.min("celsius"), F.count("open")).first() == (-18.5, 1)
 
 
 def test_partitioned_json_reads_back_by_name(spark, scratch_dir):

@@ -82,6 +82,26 @@ def test_store_profile_batches_restart_and_replay(spark, small_dir, scratch_dir,
     assert visitors.where(F.col("visit_count") < 1).count() == 0
 
 
+def test_streams_read_tables_stored_as_part_files(spark, small_dir, scratch_dir):
+    from aislewise.plans import stream_jobs
+
+    for name in ("store_events", "ping_log", "racks", "categories"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (stream_jobs.ping_archive_by_date, stream_jobs.ping_time_buckets,
+                stream_jobs.v1_daily_counts_stream):
+        assert job(spark, scratch_dir).count() == job(spark, small_dir).count() > 0
+
+
+def test_profile_of_a_feed_without_matching_lines_is_empty(spark, scratch_dir):
+    dim = spark.createDataFrame([], "rack_id string, store_id string, category_id long, category_name string")
+    feed = spark.createDataFrame([(1, "{}")], "seq long, value string")
+    profile = StoreProfile(spark, os.path.join(scratch_dir, "profile"), dim)
+    assert profile.profile().count() == 0
+    profile.process_batch(feed, 0)
+    assert profile.profile().count() == profile.visitors("month").count() == 0
+
+
 def test_v1_daily_counts_batches(spark, small_dir, scratch_dir, feed_parts):
     parts, schema = feed_parts
     landing = os.path.join(scratch_dir, "landing")
@@ -115,17 +135,17 @@ def test_alerts_are_sent_once(spark, small_dir, scratch_dir):
 
 def test_running_extrema_and_sliding_windows(spark, scratch_dir):
     base = dt.datetime(2024, 1, 1, 0, 0, 0)
-    # Made-up checkouts and pings: per second 0..3, 2, 3, 3 and 1 rows.
-    checkouts = spark.createDataFrame([("s1", 26.0), ("s1", 27.0), ("s2", None)],
+    # Made up for the test: a refund beside two sales, and pings in seconds 1, 4 and 5.
+    checkouts = spark.createDataFrame([("s1", 80.5), ("s1", -12.0), ("s1", 3.25), ("s2", None)],
                                       "store_id string, invoice_amount double")
     src = os.path.join(scratch_dir, "checkouts")
     checkouts.write.parquet(src)
     out = os.path.join(scratch_dir, "extrema")
     P.running_extrema(spark.readStream.schema(checkouts.schema).parquet(src), out).awaitTermination()
     got = {r.store_id: (r.max_value, r.min_value) for r in P.read_extrema(spark, out).collect()}
-    assert got == {"s1": (27.0, 26.0), "s2": (None, None)}
+    assert got == {"s1": (80.5, -12.0), "s2": (None, None)}
 
-    rows = [(base + dt.timedelta(seconds=s),) for s, k in [(0, 2), (1, 3), (2, 3), (3, 1)] for _ in range(k)]
+    rows = [(base + dt.timedelta(seconds=s),) for s, k in [(1, 4), (4, 1), (5, 6)] for _ in range(k)]
     pings = spark.createDataFrame(rows, "ts timestamp")
     psrc = os.path.join(scratch_dir, "pings")
     pings.write.parquet(psrc)
@@ -133,7 +153,7 @@ def test_running_extrema_and_sliding_windows(spark, scratch_dir):
     P.sliding_counts(spark.readStream.schema(pings.schema).parquet(psrc), wout).awaitTermination()
     got = {(r.window_start - base).total_seconds(): r.n
            for r in P.read_running_counts(spark, wout, ["window_start", "window_end"]).collect()}
-    assert got == {-2.0: 2, 0.0: 8, 2.0: 4}
+    assert got == {0.0: 4, 2.0: 1, 4.0: 7}
 
 
 def test_subtract_batches_and_line_stream(spark, scratch_dir):
@@ -142,8 +162,9 @@ def test_subtract_batches_and_line_stream(spark, scratch_dir):
     left_dir, right_dir = os.path.join(scratch_dir, "left"), os.path.join(scratch_dir, "right")
     os.makedirs(left_dir)
     os.makedirs(right_dir)
-    # Three batches: left [a, b], [a c], [d]; right [a], [b], [e].
-    batches = [(["a", "b"], ["a"]), (["a c"], ["b"]), (["d"], ["e"])]
+    # Made up for the test: scanned shelf labels, less those printed anew.
+    batches = [(["oats", "oats", "rice 1kg"], ["rice 1kg"]), (["tea"], ["tea"]), (["jam"], ["oats"]),
+               (["oats"], ["jam", "tea"])]
     for i, (lv, rv) in enumerate(batches):
         for folder, values in ((left_dir, lv), (right_dir, rv)):
             path = os.path.join(folder, f"{i}.txt")
@@ -155,7 +176,7 @@ def test_subtract_batches_and_line_stream(spark, scratch_dir):
     right = line_stream(spark, right_dir, max_files_per_trigger=1)
     P.subtract_batches(left, right, out).awaitTermination()
     got = sorted((r.batch_id, r.value) for r in spark.read.parquet(f"{out}/kept").collect())
-    assert got == [(0, "b"), (1, "a c"), (2, "d")]
+    assert got == [(0, "oats"), (0, "oats"), (2, "jam"), (3, "oats")]
 
 
 def test_replayed_events_over_batches(spark, small_dir, scratch_dir, feed_parts):
