@@ -48,19 +48,17 @@ abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ xxxxxxxxxxxxxxxx 123456789
 
 
 def novelty(candidate: str, around: str) -> float:
-    """Compressed bytes that ``candidate`` adds to what surrounds it, as a
-    share of those that its reverse adds: near 1 for a random string, lower
-    for one made of names found in the dictionaries."""
-    text = IDENTIFIERS + around.replace(candidate, " ")
-    known = zstandard.ZstdCompressionDict(text.encode("utf-8", "replace"),
-                                          dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    coder = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False)
-    empty = len(coder.compress(b""))
-    return ((len(coder.compress(candidate.encode())) - empty)
-            / (len(coder.compress(candidate[::-1].encode())) - empty))
-
-
-def secret_spans(text: str, least: float = 0.9) -> list[tuple[int, int, int]]:
+    """Compressed bytes that ``candidate`` adds to the text around it, as a
+    share of what a random string of its length adds at least: a byte for each
+    of the first 40 characters and, once their codes are known, 0.78 for more."""
+    text = IDENTIFIERS[:AROUND] + around.replace(candidate, " ")
+    coder = zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
+        IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+    before, after = (len(coder.compress(t.encode("utf-8", "replace"))) for t in (text, text + candidate))
+    return (after - before) / (min(len(candidate), 40) + 0.78 * max(0, len(candidate) - 40))
+
+
+def secret_spans(text: str, least: float = 0.95) -> list[tuple[int, int, int]]:
     """``(start, end, kind)`` of all secrets, in order; kinds count from 0."""
     spans = [(m.start(), m.end(), 0) for m in ASSIGNED.finditer(text)
              if m.end(1) - m.start(1) >= LEAST_ASSIGNED]
@@ -86,7 +84,7 @@ def secret_spans(text: str, least: float = 0.9) -> list[tuple[int, int, int]]:
     return sorted(spans + novel, key=lambda s: (s[0], s[2]))
 
 
-def find_secrets(docs: DataFrame, least: float = 0.9) -> DataFrame:
+def find_secrets(docs: DataFrame, least: float = 0.95) -> DataFrame:
     """Add ``secrets`` to ``docs``: an array of ``kind``, ``start`` and ``end``
     (code points, end exclusive) over each whole text, by start, then kind.
 
