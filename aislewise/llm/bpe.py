@@ -196,5 +196,20 @@ def decode_tokens(encoded: DataFrame, vocabulary: ByteVocabulary, ids: str = "to
     return encoded.withColumn(into, F.pandas_udf(decode, "string")(ids))
 
 
+def round_trip(docs: DataFrame, vocabulary: ByteVocabulary, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded``, as ``encode_texts`` and then
+    ``decode_tokens`` do, in one pass through the Python workers."""
+    shared = _broadcast(docs.sparkSession, vocabulary)
+
+    def code(texts: pd.Series) -> pd.DataFrame:
+        own = shared.value
+        ids = [own.encode(t if isinstance(t, str) else "") for t in texts]
+        return pd.DataFrame({"token_ids": ids, "decoded": [own.decode(i) for i in ids]})
+
+    coded = F.pandas_udf(code, "token_ids array<int>, decoded string").asNondeterministic()
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("token_ids", "decoded")]
+    return docs.select(*rest, coded(text).alias("_coded")).select(*rest, "_coded.token_ids", "_coded.decoded")
+
+
 def _broadcast(spark: SparkSession, vocabulary: ByteVocabulary):
     return spark.sparkContext.broadcast(vocabulary)

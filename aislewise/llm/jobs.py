@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from aislewise.llm.bpe import load_vocabulary, round_trip
 from aislewise.llm.common import durable, held_out, prepare_workers
 from aislewise.llm.credentials import find_secrets, span_list
 from aislewise.llm.decontamination import find_test_items
@@ -56,9 +56,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every
     document, to compare tokenized corpora without storing them twice."""
-    vocabulary = load_vocabulary(tokenizer_path())
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
+    coded = round_trip(docs, load_vocabulary(tokenizer_path()))
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

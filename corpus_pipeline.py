@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from aislewise.llm.bpe import load_vocabulary, round_trip
 from aislewise.llm.common import prepare_workers
 from aislewise.llm.decontamination import find_test_items
 from aislewise.llm.jobs import tokenizer_path
@@ -49,8 +49,7 @@ def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode every text and decode it again: ``token_ids``, and whether they
     give back the text exactly."""
     prepare_workers(spark)
-    vocabulary = load_vocabulary(tokenizer_path())
-    coded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
+    coded = round_trip(docs, load_vocabulary(tokenizer_path()))
     return (coded.withColumn("lossless", F.col("decoded") == F.coalesce("text", F.lit("")))
             .drop("decoded"))
 

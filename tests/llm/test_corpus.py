@@ -50,6 +50,7 @@ def test_odd_rows_pass_every_operator(spark, odd_docs):
         "lines": line_dedup.remove_repeated_lines, "simhash": simhash.near_duplicates,
         "passages": passages.remove_repeated_passages, "secrets": credentials.find_secrets,
         "bpe": lambda d: bpe.decode_tokens(bpe.encode_texts(d, vocabulary), vocabulary),
+        "both ways": lambda d: bpe.round_trip(d, vocabulary).where("decoded = coalesce(text, '')"),
         "quality": judged, "items": lambda d: decontamination.find_test_items(d, items),
         "toxicity": lambda d: toxicity.score_toxicity(d, toxicity.fit_toxicity(d, labels)),
     }
