@@ -13,6 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.llm.common import durable
+
 PLACE_BITS = 20
 #: Most labelled documents that a model is fitted on, chosen by a hash of
 #: their ids; their features take about 5 KB each on the driver.
@@ -98,14 +100,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Sp
     some = (labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
             .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows))
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def places(texts: pd.Series) -> pd.Series:
-        return pd.Series([features(t) for t in texts], dtype=object)
-
-    table = (docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
-             .select("doc_id", "toxic", places("text").alias("places")).toPandas()
-             .sort_values(["doc_id", "toxic"], kind="stable"))
-    return SparseLogistic().fit(table["places"].tolist(), table["toxic"].to_numpy(np.float64))
+        return pd.Series([features(t).tobytes() for t in texts], dtype=object)
+
+    # Kept first and fetched part by part, so that the driver holds the sample once.
+    sample = durable(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
+                     .select("doc_id", "toxic", places("text").alias("places")))
+    table = sorted(tuple(row) for row in sample.toLocalIterator())
+    return SparseLogistic().fit([np.frombuffer(p, np.int32) for _, _, p in table],
+                                np.array([toxic for _, toxic, _ in table], np.float64))
 
 
 def score_toxicity(docs: DataFrame, model: SparseLogistic) -> DataFrame:
