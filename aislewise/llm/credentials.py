@@ -66,21 +66,21 @@ def secret_spans(text: str, least: float = 0.95) -> list[tuple[int, int, int]]:
               if m.end() - m.start() >= LEAST_ACCESS_KEY]
     spans += [(m.start(), m.end(), 2) for m in HEX_RUN.finditer(text)]
     spans.sort()
-    novel, done, known = [], 0, 0
+    novel, done, known, found = [], 0, 0, CANDIDATE.search(text)
     for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(done, word.end())):
-            if m.start() > word.end() + REACH:
-                break
-            done = m.end()
-            while known < len(spans) and spans[known][1] <= m.start():
+        if found and found.start() < word.end():
+            found = CANDIDATE.search(text, max(done, word.end()))
+        while found and found.start() <= word.end() + REACH:
+            start, done = found.span()
+            while known < len(spans) and spans[known][1] <= start:
                 known += 1
-            if known < len(spans) and spans[known][0] < m.end():
-                continue
-            value = m[0]
-            if any(c.isdigit() for c in value) and any(c.isalpha() for c in value):
-                around = text[max(0, m.start() - AROUND):m.start()] + text[m.end():m.end() + AROUND]
+            value = found[0]
+            if ((known == len(spans) or spans[known][0] >= done)
+                    and any(c.isdigit() for c in value) and any(c.isalpha() for c in value)):
+                around = text[max(0, start - AROUND):start] + text[done:done + AROUND]
                 if novelty(value, around) >= least:
-                    novel.append((m.start(), m.end(), 3))
+                    novel.append((start, done, 3))
+            found = CANDIDATE.search(text, done)
     return sorted(spans + novel, key=lambda s: (s[0], s[2]))
 
 
