@@ -56,11 +56,37 @@ def _share(value: str, part_keys: list[str]) -> Column:
 PERIOD_KEYS = ["store_id", "grain", "_start"]
 
 
+def daily_pings(pings: DataFrame) -> DataFrame:
+    """``pings`` counted per store, day, shopper and rack, with the day's start
+    as ``ts``.  Every report takes these rows in place of single pings."""
+    return (pings.groupBy("org_id", "store_id", F.date_trunc("day", "ts").alias("ts"), "user_id",
+                          "rack_id").agg(F.count(F.lit(1)).alias("pings")))
+
+
+def daily_sales(checkouts: DataFrame) -> DataFrame:
+    """``amount`` sold per store, day, shopper and category, with the day's start
+    as ``ts``.  Checkouts without lines count under a null category.  Every
+    report takes these rows in place of order lines or checkouts."""
+    lines = F.arrays_zip("items.category_id", "items.unit_price", "items.quantity")
+    return (checkouts.select("store_id", "ts", "user_id", F.explode_outer(lines).alias("_i"))
+            .groupBy("store_id", F.date_trunc("day", "ts").alias("ts"), "user_id",
+                     F.col("_i.category_id").alias("category_id"))
+            .agg(F.sum(F.col("_i.unit_price") * F.col("_i.quantity")).alias("amount")))
+
+
+def _amount(lines: DataFrame) -> Column:
+    return F.col("amount") if "amount" in lines.columns else F.col("unit_price") * F.col("quantity")
+
+
+def _pings(pings: DataFrame) -> Column:
+    return F.col("pings") if "pings" in pings.columns else F.lit(1)
+
+
 def category_sales_by_period(line_cats: DataFrame) -> DataFrame:
     """Exact revenue per store, period and category name (null when every
     price was null)."""
     daily = (line_cats.groupBy("store_id", F.to_date("ts").alias("_date"), "category_name")
-             .agg(F.sum(F.col("unit_price") * F.col("quantity")).alias("_daily_sale")))
+             .agg(F.sum(_amount(line_cats)).alias("_daily_sale")))
     return (expand_grains(daily).groupBy(*PERIOD_KEYS, "category_name")
             .agg(F.sum("_daily_sale").cast("decimal(38,2)").alias("sale")))
 
@@ -68,7 +94,7 @@ def category_sales_by_period(line_cats: DataFrame) -> DataFrame:
 def category_footfall_by_period(ping_cats: DataFrame) -> DataFrame:
     """Ping-category rows per store, period and category name."""
     daily = (ping_cats.groupBy("store_id", F.to_date("ts").alias("_date"), "category_name")
-             .agg(F.count(F.lit(1)).alias("_n")))
+             .agg(F.sum(_pings(ping_cats)).alias("_n")))
     return (expand_grains(daily).groupBy(*PERIOD_KEYS, "category_name")
             .agg(F.sum("_n").cast("long").alias("footfall")))
 
@@ -147,14 +173,13 @@ def sales_footfall_timeline(pings: DataFrame, line_cats: DataFrame) -> DataFrame
     only through anonymous pings); those rows and the order lines meet in
     one union and one aggregation per store and day, with no join."""
     per_user = (pings.groupBy("store_id", F.to_date("ts").alias("date"), "user_id")
-                .agg(F.count(F.lit(1)).alias("_pings"))
+                .agg(F.sum(_pings(pings)).alias("_pings"))
                 .select("store_id", "date", "user_id", "_pings",
                         F.lit(None).cast("decimal(38,2)").alias("_amount")))
     sale_rows = line_cats.select("store_id", F.to_date("ts").alias("date"),
                                  F.lit(None).cast("string").alias("user_id"),
                                  F.lit(None).cast("long").alias("_pings"),
-                                 (F.col("unit_price") * F.col("quantity")).cast("decimal(38,2)")
-                                 .alias("_amount"))
+                                 _amount(line_cats).cast("decimal(38,2)").alias("_amount"))
     known = F.col("user_id").isNotNull()
     filled = (per_user.unionByName(sale_rows).groupBy("store_id", "date")
               .agg(F.coalesce(F.sum("_amount"), F.lit(0).cast("decimal(38,2)"))
@@ -179,30 +204,22 @@ def category_conversion(ping_cats: DataFrame, line_cats: DataFrame) -> DataFrame
     category, and how many of them bought a line of it in the same store and
     period, with percentages.
 
-    Each side is reduced to one row per store, period, category and user
-    (anonymous rows kept as a null-user row), and the two sides meet in one
-    full outer join on those keys, with null users matching each other; a
-    single aggregation then gives revenue, visitors and conversions.  Each
-    log is scanned once.
+    Pings and lines meet in one union, which is reduced to a row per store,
+    category and shopper (null for anonymous rows), first for each day and
+    then for each period; counting those rows gives all measures.  Each log
+    is scanned once and nothing is joined.
     """
     keys = [*PERIOD_KEYS, "category_name"]
     day_keys = ["store_id", F.to_date("ts").alias("_date"), "category_name", "user_id"]
-    pinged = (expand_grains(ping_cats.select(*day_keys).distinct()).distinct()
-              .withColumn("_pinged", F.lit(True)))
-    bought = (expand_grains(line_cats.groupBy(*day_keys).agg(
-        F.sum(F.col("unit_price") * F.col("quantity")).alias("_daily_sale")))
-        .groupBy(*keys, "user_id").agg(F.sum("_daily_sale").alias("_sale"))
-        .withColumn("_bought", F.lit(True)))
-    p, b = pinged.alias("p"), bought.alias("b")
-    cond = [F.col(f"p.{k}") == F.col(f"b.{k}") for k in keys]
-    cond.append(F.col("p.user_id").eqNullSafe(F.col("b.user_id")))
-    joined = p.join(b, cond, "full").select(
-        *[F.coalesce(F.col(f"p.{k}"), F.col(f"b.{k}")).alias(k) for k in keys],
-        F.coalesce(F.col("p.user_id"), F.col("b.user_id")).alias("user_id"),
-        F.col("p._pinged").isNotNull().alias("_pinged"),
-        F.col("b._bought").isNotNull().alias("_bought"), F.col("b._sale").alias("_sale"))
+    rows = ping_cats.select(*day_keys, F.lit(True).alias("_pinged")).unionByName(
+        line_cats.select(*day_keys, F.lit(True).alias("_bought"), _amount(line_cats).alias("_sale")),
+        allowMissingColumns=True)
+    measures = [F.max("_pinged").alias("_pinged"), F.max("_bought").alias("_bought"),
+                F.sum("_sale").alias("_sale")]
+    daily = rows.groupBy("store_id", "_date", "category_name", "user_id").agg(*measures)
+    shoppers = expand_grains(daily).groupBy(*keys, "user_id").agg(*measures)
     known = F.col("user_id").isNotNull()
-    filled = joined.groupBy(*keys).agg(
+    filled = shoppers.groupBy(*keys).agg(
         F.coalesce(F.sum("_sale"), F.lit(0)).cast("decimal(38,2)").alias("sale"),
         F.count_if(known & F.col("_pinged")).alias("visitors"),
         F.count_if(known & F.col("_pinged") & F.col("_bought")).alias("converted"))

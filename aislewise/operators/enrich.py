@@ -48,12 +48,13 @@ def rack_category_dim(racks: DataFrame, categories: DataFrame) -> DataFrame:
 def ping_categories(pings: DataFrame, dim: DataFrame) -> DataFrame:
     """Pings joined on exact ``rack_id`` to the dimension: one row per
     category on the pinged rack.  Null or unknown racks give nothing; the
-    ping's own org, store, user and time are kept."""
+    ping's own org, store, user and time are kept, and ``pings`` where the
+    rows are counts of pings."""
     d = small_side(dim.select("rack_id", "category_id", "category_name"))
     return (pings.where(F.col("rack_id").isNotNull())
             .join(d, "rack_id")
             .select("user_id", "org_id", "store_id", "rack_id", "ts", "category_id",
-                    "category_name"))
+                    "category_name", *[c for c in ("pings",) if c in pings.columns]))
 
 
 ITEM_FIELDS = tuple(ORDER_LINE_COLUMNS[5:])
@@ -82,7 +83,7 @@ def line_categories(lines: DataFrame, dim: DataFrame) -> DataFrame:
     d = small_side(dim.select(F.col("category_id").cast("string").alias("category_id"),
                               "category_name").dropDuplicates(["category_id"]))
     keep = [c for c in ("order_id", "user_id", "org_id", "store_id", "ts", "product_id",
-                        "category_id", "quantity", "unit_price", "discount") if c in lines.columns]
+                        "category_id", "quantity", "unit_price", "discount", "amount") if c in lines.columns]
     return (lines.where(F.col("category_id").isNotNull())
             .join(d, "category_id")
             .select(*keep, "category_name"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.operators import dashboard
+from aislewise.operators import dashboard, enrich
 from aislewise.plans.common import MEASURE_FIELDS, Inputs
+from aislewise.session import job_folder
 
 
 def trend_top_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +40,22 @@ def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All dashboard reports as JSON documents per store, period and report."""
+    """All dashboard reports as JSON documents per store, period and report.
+
+    Both logs are first reduced to daily tables, which all reports share.
+    """
     i = Inputs(spark, data_dir)
-    pc, lc = i.ping_categories(), i.line_categories(MEASURE_FIELDS)
+    folder = job_folder(spark, "dashboard")
+
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    pings = stored("pings", dashboard.daily_pings(i.pings))
+    sales = stored("sales", dashboard.daily_sales(i.checkouts))
+    pc, lc = enrich.ping_categories(pings, i.dim()), enrich.line_categories(sales, i.dim())
     return dashboard.dashboard_payloads(
         dashboard.trend_top_sales(lc), dashboard.trend_top_footfall(pc),
-        dashboard.footfall_funnel(i.pings, i.checkouts, i.dim()),
-        dashboard.sales_footfall_timeline(i.pings, lc),
+        dashboard.footfall_funnel(pings, sales, i.dim()),
+        dashboard.sales_footfall_timeline(pings, lc),
         dashboard.category_conversion(pc, lc))
