@@ -150,6 +150,5 @@ def ping_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replayed v2 pings of the feed, each with the first seq of its event."""
     out = job_folder(spark, "replayed_events")
-    P.find_replays(spark, _stream(spark, data_dir, "store_events"), out).awaitTermination()
-    return P.read_or_empty(spark, f"{out}/replays", P.REPLAY_SCHEMA).select(
-        "seq", "event_id", "first_seq")
+    P.log_event_ids(_stream(spark, data_dir, "store_events"), out).awaitTermination()
+    return P.read_replays(spark, out)

@@ -28,10 +28,6 @@ ARCHIVE_SCHEMA = T.StructType(PINGS.fields + [T.StructField("event_date", T.Date
 ALERT_SCHEMA = T.StructType([T.StructField(c, T.StringType())
                              for c in ("alert_id", "user_id", "product_id", "message")]
                             + [T.StructField("batch_id", T.LongType())])
-REPLAY_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
-                              T.StructField("event_id", T.StringType()),
-                              T.StructField("first_seq", T.LongType()),
-                              T.StructField("batch_id", T.LongType())])
 BATCH_EXPORT_SCHEMA = T.StructType(PINGS.fields + [T.StructField("batch_id", T.LongType())])
 
 
@@ -290,9 +286,9 @@ def concurrent_counts(feed: DataFrame, out: str, trigger=None) -> list[Streaming
 
 # Replays of already-seen events.
 
-REPLAY_HISTORY = T.StructType([T.StructField("event_id", T.StringType()),
-                               T.StructField("seq", T.LongType()),
-                               T.StructField("batch_id", T.LongType())])
+EVENT_LOG = T.StructType([T.StructField("event_id", T.StringType()),
+                          T.StructField("seq", T.LongType()),
+                          T.StructField("batch_id", T.LongType())])
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -303,37 +299,28 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def find_replays(spark: SparkSession, feed: DataFrame, out: str, trigger=None) -> StreamingQuery:
-    """Flag every v2 ping whose event id was seen before (in an earlier
-    batch, or earlier in the same batch by seq).
-
-    Each batch is joined to the stored history of earlier batches before it
-    is appended to that history.  The first seq of each event id is a
-    partial aggregation over history and batch, restricted to the batch's
-    event ids, so the output has one row per replayed ping (never one per
-    pair of copies): ``seq, event_id, first_seq``.
-    """
+def log_event_ids(feed: DataFrame, out: str, trigger=None) -> StreamingQuery:
+    """Append the event id and ``seq`` of every v2 ping to a log, one folder a
+    batch.  A batch reads nothing of earlier ones, so its cost does not grow
+    with the history."""
     pings = decode.decode_pings(feed).where(
         (F.col("wire_format") == "v2") & F.col("event_id").isNotNull()).select("event_id", "seq")
-    history_path = f"{out}/history"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            ids = batch.select("event_id").distinct()
-            earlier = (read_or_empty(spark, history_path, REPLAY_HISTORY)
-                       .where(F.col("batch_id") < batch_id)
-                       .join(ids, "event_id", "left_semi").select("event_id", "seq"))
-            first = (earlier.unionByName(batch.select("event_id", "seq"))
-                     .groupBy("event_id").agg(F.min("seq").alias("first_seq")))
-            flagged = (batch.join(first, "event_id").where(F.col("seq") != F.col("first_seq"))
-                       .select("seq", "event_id", "first_seq"))
-            write_batch_folder(flagged, f"{out}/replays", batch_id)
-            write_batch_folder(batch.select("event_id", "seq"), history_path, batch_id)
-        finally:
-            batch.unpersist()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(batch, f"{out}/history", batch_id)
+
+    return runner.start(pings.writeStream.foreachBatch(write), _cp(out), trigger)
+
 
-    return runner.start(pings.writeStream.foreachBatch(process), _cp(out), trigger)
+def read_replays(spark: SparkSession, out: str) -> DataFrame:
+    """Every logged ping whose event id also came with a smaller ``seq``, in
+    whatever batch: ``seq, event_id, first_seq``.  One row per replayed ping,
+    never one per pair of copies."""
+    log = read_or_empty(spark, f"{out}/history", EVENT_LOG).select("event_id", "seq")
+    first = (log.groupBy("event_id").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("_last"))
+             .where("first_seq < _last").drop("_last"))
+    return (log.join(first, "event_id").where("seq != first_seq")
+            .select("seq", "event_id", "first_seq"))
 
 
 # Values of one stream absent from the same batch of another.

@@ -184,9 +184,12 @@ def test_replayed_events_over_batches(spark, small_dir, scratch_dir, feed_parts)
     landing = os.path.join(scratch_dir, "landing")
     stage(small_dir, "store_events", landing, parts, 3)
     out = os.path.join(scratch_dir, "replays")
-    P.find_replays(spark, read_folder_stream(spark, landing, schema, 1), out).awaitTermination()
-    got = P.read_or_empty(spark, f"{out}/replays", P.REPLAY_SCHEMA).select("seq", "event_id", "first_seq")
-    assert_same(got, duck(small_dir), sql_text("replayed_events"))
+    feed = read_folder_stream(spark, landing, schema, 1)
+    P.log_event_ids(feed, out).awaitTermination()
+    assert_same(P.read_replays(spark, out), duck(small_dir), sql_text("replayed_events"))
+    replay_last_batch(os.path.join(out, "_checkpoint"))
+    P.log_event_ids(feed, out).awaitTermination()
+    assert_same(P.read_replays(spark, out), duck(small_dir), sql_text("replayed_events"))
 
 
 def test_footfall_snapshot_survives_restart(spark, small_dir, scratch_dir, feed_parts):
