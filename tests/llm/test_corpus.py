@@ -156,6 +156,9 @@ def test_secrets_of_each_kind():
     found = [(credentials.KINDS[k], text[a:b]) for a, b, k in credentials.secret_spans(text)]
     assert found == [("assign", "API_KEY = 'abcdef"), ("access", "AKIA" + "X7" * 9), ("hex", "0a" * 12),
                      ("novel", key)]
+    # Sensitive words by the thousand must not make the scan start over at each.
+    many = "the token " * 50_000
+    assert credentials.secret_spans(many + key) == [(len(many), len(many) + len(key), 3)]
 
 
 def test_edited_test_items_are_found(spark):
