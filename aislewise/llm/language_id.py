@@ -6,15 +6,26 @@ n-gram hashes, so one binary search gives the log-probabilities in every
 language.  A text gets the language with the lowest cross-entropy per letter;
 it is rejected when even that is far above what the language's own training
 text shows.
+
+Languages whose models are too large to stand in memory together are fitted
+and scored in blocks; a language too large for a block is itself split, by the
+two middle letters of its n-grams, which all the counts that one probability
+needs have in common.
 """
 
 from __future__ import annotations
 
+import math
+import os
+import pickle
+import tempfile
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.common import durable, text_slices
@@ -26,10 +37,9 @@ PAD_CODE = 1
 NO_LANGUAGE = "und"
 SLICE_CHARS = 1 << 20
 MERGE_AT = 1 << 22
-#: Largest number of distinct n-grams (over all languages) in a model: about
-#: 100 MB of arrays.  A larger table drops its rarest n-grams, which then
-#: score by back-off like unseen ones.
-MAX_GRAMS = 4_000_000
+#: Size of a block of models: its n-grams times its languages.  This many take
+#: about 150 MB of arrays.
+BLOCK_CELLS = 1 << 23
 
 _codes: np.ndarray | None = None
 
@@ -73,9 +83,21 @@ def gram_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams[real], np.append(before[starts], before[-1])
 
 
+def part_of(grams: np.ndarray | Column, parts: int) -> np.ndarray | Column:
+    """The part of a split language that scores each n-gram."""
+    middle = grams % (1 << CODE_BITS * (ORDER - 1)) - grams % (1 << CODE_BITS)
+    return middle % 65521 % parts
+
+
+def discount_of(once: int, twice: int) -> float:
+    return once / (once + 2 * twice) if once and twice else 0.5
+
+
 def merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys = np.concatenate([k for k, _ in parts])
     counts = np.concatenate([c for _, c in parts])
+    if not len(keys):
+        return keys, counts
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
@@ -116,6 +138,25 @@ def count_grams(labelled: DataFrame) -> DataFrame:
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
+class SplitLanguage:
+    """What all parts of a split language share: the discounts of the long
+    n-grams, and the table of the ``short`` ones, two letters below the top."""
+
+    def __init__(self, grams: DataFrame, lang: str):
+        def discount(table: DataFrame) -> float:
+            return discount_of(*table.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+
+        def shorter(table: DataFrame, k: int) -> DataFrame:
+            last = F.col("gram").bitwiseAND(F.lit((1 << CODE_BITS * k) - 1))
+            return table.groupBy(last.alias("gram")).agg(F.count("*").alias("n"))
+
+        self.lang, top = lang, grams.where(F.col("lang") == lang).select("gram", "n")
+        below = shorter(top, ORDER - 1)
+        self.discounts = {ORDER: discount(top), ORDER - 1: discount(below)}
+        short = shorter(below, ORDER - 2).orderBy("gram").toPandas()
+        self.short = short["gram"].to_numpy(np.int64), short["n"].to_numpy(np.float64)
+
+
 class CharacterModels:
     """Interpolated Kneser-Ney models of several languages in shared sorted
     arrays.
@@ -123,11 +164,18 @@ class CharacterModels:
     ``grams[k]`` holds the sorted k-grams seen in any language and ``logs[k]``
     their log2-probability in each language; ``contexts[k]`` and ``weights[k]``
     hold the log2 back-off weight of each k-letter context.  ``mean`` and
-    ``spread`` describe the cross-entropy of a language's own training text.
+    ``spread`` describe the cross-entropy of a language's own training text,
+    which has ``mass`` letters.
+
+    ``alphabet`` is the number of letters in all languages, where these are not
+    all.  Of a split language, the n-grams are those of ``part`` (its number,
+    and how many there are), and ``whole`` has what the parts share.
     """
 
-    def __init__(self, langs: np.ndarray, grams: np.ndarray, counts: np.ndarray):
-        self.langs = sorted(set(langs))
+    def __init__(self, langs: np.ndarray, grams: np.ndarray, counts: np.ndarray, alphabet: int | None = None,
+                 part: tuple[int, int] = (0, 1), whole: SplitLanguage | None = None):
+        self.langs = [whole.lang] if whole else sorted(set(langs))
+        self.part, self.discounts = part, whole.discounts if whole else {}
         width = len(self.langs)
         self.grams, self.logs = [np.empty(0, np.int64)] * (ORDER + 1), [np.empty((0, width))] * (ORDER + 1)
         self.contexts, self.weights = [np.empty(0, np.int64)] * ORDER, [np.empty((0, width))] * ORDER
@@ -139,13 +187,17 @@ class CharacterModels:
         for k in range(ORDER - 1, 0, -1):  # below the top, count the distinct letters before a gram
             mask = np.int64((1 << (CODE_BITS * k)) - 1)
             levels[k] = [merge_counts([(g & mask, np.ones(len(g)))]) for g, _ in levels[k + 1]]
-        alphabet = max(2, len(np.unique(np.concatenate([g for g, _ in levels[1]] or [np.empty(0)]))))
-        self.floor = np.full(width, -np.log2(alphabet + 1))
+            if whole and k == ORDER - 2:
+                levels[k] = [whole.short]
+        if alphabet is None:
+            alphabet = len(np.unique(np.concatenate([g for g, _ in levels[1]] or [np.empty(0)])))
+        self.floor = np.full(width, -np.log2(max(2, alphabet) + 1))
         for k in range(1, ORDER + 1):
             self._fit_level(k, levels[k])
-        self.mean, self.spread = np.zeros(width), np.ones(width)
+        self.mean, self.spread, self.mass = np.zeros(width), np.ones(width), np.zeros(width)
         for j, (g, c) in enumerate(tables):
             if len(g):
+                self.mass[j] = c.sum()
                 bits = -self.log_probabilities(g)[:, j]
                 self.mean[j] = np.average(bits, weights=c)
                 self.spread[j] = np.sqrt(np.average((bits - self.mean[j]) ** 2, weights=c))
@@ -159,8 +211,7 @@ class CharacterModels:
         for j, (g, c) in enumerate(tables):
             if not len(g):
                 continue
-            once, twice = np.count_nonzero(c == 1), np.count_nonzero(c == 2)
-            discount = once / (once + 2 * twice) if once and twice else 0.5
+            discount = self.discounts.get(k) or discount_of(np.count_nonzero(c == 1), np.count_nonzero(c == 2))
             first = np.flatnonzero(np.concatenate(([True], g[1:] >> CODE_BITS != g[:-1] >> CODE_BITS)))
             total = np.add.reduceat(c, first)
             kinds = np.diff(np.append(first, len(g)))
@@ -193,21 +244,72 @@ class CharacterModels:
             out[missed] = self._back_off(grams[missed], k)
         return out
 
+    def total(self, grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Sum of the log-probabilities from each start to the next one, of
+        the n-grams that these models score."""
+        number, parts = self.part
+        if parts == 1:
+            return np.add.reduceat(self.log_probabilities(grams), starts, axis=0, dtype=np.float64)
+        own = part_of(grams, parts) == number
+        logs = np.zeros((len(grams), len(self.langs)), np.float32)
+        logs[own] = self.log_probabilities(grams[own])
+        return np.add.reduceat(logs, starts, axis=0, dtype=np.float64)
+
+
+class LanguageModels:
+    """The models of all languages, in blocks.
+
+    A single block is kept here.  Several are files that Spark gives to each
+    executor, and only one at a time is in memory.
+    """
+
+    def __init__(self, langs: list[str]):
+        self.langs, self.only, self.files = langs, None, []
+        self.moments: list[tuple[list[str], np.ndarray]] = []
+
+    def add(self, block: CharacterModels, labelled: DataFrame, last: bool) -> None:
+        self.moments.append((block.langs, np.array([block.mass, block.mean, block.spread])))
+        if last and not self.files:
+            self.only = block
+            return
+        self.files.append(f"languages-{uuid.uuid4().hex}")
+        path = os.path.join(tempfile.mkdtemp(prefix="aislewise-"), self.files[-1])
+        with open(path, "wb") as f:
+            pickle.dump(block, f, protocol=5)
+        labelled.sparkSession.sparkContext.addFile(path)
+
+    def blocks(self) -> Iterator[CharacterModels]:
+        if self.only:
+            yield self.only
+        for name in self.files:
+            with open(SparkFiles.get(name), "rb") as f:
+                yield pickle.load(f)
+
+    def training_bits(self) -> tuple[np.ndarray, np.ndarray]:
+        """Mean and spread of each language's bits per letter over its parts."""
+        mean, spread = np.zeros(len(self.langs)), np.ones(len(self.langs))
+        for j, lang in enumerate(self.langs):
+            mass, means, spreads = np.array([m[:, langs.index(lang)] for langs, m in self.moments if lang in langs]).T
+            if mass.any():
+                mean[j] = np.average(means, weights=mass)
+                spread[j] = np.sqrt(np.average(spreads ** 2 + (means - mean[j]) ** 2, weights=mass))
+        return mean, spread
+
     def predict(self, texts: pd.Series, tolerance: float) -> pd.DataFrame:
         """Language, confidence, bits per letter and acceptance of each text."""
         texts = ["" if t is None or t is pd.NA or t != t else t for t in texts]
-        width = max(1, len(self.langs))
-        sums, sizes = np.zeros((len(texts), width)), np.zeros(len(texts))
+        sums, sizes = np.zeros((len(texts), max(1, len(self.langs)))), np.zeros(len(texts))
         letters = np.zeros(len(texts), bool)
-        for a, b in text_slices(texts, SLICE_CHARS):
-            grams, starts = gram_windows(texts[a:b])
-            is_letter = np.concatenate(([0], np.cumsum(grams & ((1 << CODE_BITS) - 1) != 0)))
-            letters[a:b] = np.diff(is_letter[starts]) > 0
-            sizes[a:b] = np.diff(starts)
-            if self.langs and len(grams):
-                full = np.flatnonzero(np.diff(starts))
-                sums[a + full] = np.add.reduceat(self.log_probabilities(grams), starts[full],
-                                                 axis=0, dtype=np.float64)
+        for block in self.blocks():
+            columns = np.searchsorted(self.langs, block.langs)
+            for a, b in text_slices(texts, SLICE_CHARS):
+                grams, starts = gram_windows(texts[a:b])
+                is_letter = np.concatenate(([0], np.cumsum(grams & ((1 << CODE_BITS) - 1) != 0)))
+                letters[a:b] = np.diff(is_letter[starts]) > 0
+                sizes[a:b] = np.diff(starts)
+                if self.langs and len(grams):
+                    full = np.flatnonzero(np.diff(starts))
+                    sums[np.ix_(a + full, columns)] += block.total(grams, starts[full])
         bits = -sums / np.maximum(sizes, 1)[:, None]
         best = bits.argmin(axis=1)
         lowest = bits[np.arange(len(texts)), best]
@@ -220,32 +322,55 @@ class CharacterModels:
                             "bits_per_letter": np.where(known, lowest, np.nan)})
         limit = np.inf
         if self.langs:
-            limit = (self.mean[best] + tolerance * self.spread[best]
+            mean, spread = self.training_bits()
+            limit = (mean[best] + tolerance * spread[best]
                      * (1 / np.sqrt(np.maximum(sizes, 1)) + 0.1))
         out["accepted"] = known & (lowest <= limit)
         return out
 
 
-def fit_models(labelled: DataFrame, max_grams: int = MAX_GRAMS) -> CharacterModels:
+def plan_blocks(sizes: dict[str, int], cells: int) -> list[tuple[list[str], int]]:
+    """Languages to fit together, and the parts to split them into, given how
+    many n-grams each has.  Only a language alone in its block is split."""
+    blocks: list[tuple[list[str], int]] = []
+    some, total = [], 0
+    for lang, size in sorted(sizes.items(), key=lambda x: (x[1], x[0])):
+        if some and (total + size) * (len(some) + 1) > cells:
+            blocks.append((some, 1))
+            some, total = [], 0
+        if size > cells:
+            blocks.append(([lang], math.ceil(size / cells)))
+        else:
+            some, total = [*some, lang], total + size
+    return blocks + [(some, 1)] if some or not blocks else blocks
+
+
+def fit_models(labelled: DataFrame, cells: int = BLOCK_CELLS) -> LanguageModels:
     """Estimate the models from every row of ``labelled`` (``text``, ``lang``).
 
-    Rows with a null text or language are ignored.  Only aggregated counts
-    reach the driver, at most ``max_grams`` of them.
+    Rows with a null text or language are ignored.  Every n-gram counts.  Only
+    aggregated counts reach the driver, those of one block of ``cells`` at a
+    time.
     """
     grams = durable(count_grams(labelled))
-    size = F.floor(F.log2("n")).cast("int")
-    least, total = 0, 0
-    for row in grams.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
-        total += row["count"]
-        if total > max_grams:
-            least = row["size"] + 1
-            break
-    table = grams.where(size >= least).toPandas()
-    return CharacterModels(table["lang"].to_numpy(object), table["gram"].to_numpy(np.int64),
-                           table["n"].to_numpy(np.int64))
-
-
-def identify_language(docs: DataFrame, models: CharacterModels, tolerance: float = 6.0) -> DataFrame:
+    sizes = {row["lang"]: row["count"] for row in grams.groupBy("lang").count().collect()}
+    blocks = plan_blocks(sizes, cells)
+    alphabet = None
+    if len(blocks) > 1 or blocks[0][1] > 1:
+        alphabet = grams.select(F.col("gram") % (1 << CODE_BITS)).distinct().count()
+    models = LanguageModels(sorted(sizes))
+    for i, (langs, parts) in enumerate(blocks):
+        whole = SplitLanguage(grams, langs[0]) if parts > 1 else None
+        for part in range(parts):
+            own = grams.where(F.col("lang").isin(langs) & (part_of(F.col("gram"), parts) == part))
+            table = own.toPandas()
+            models.add(CharacterModels(table["lang"].to_numpy(object), table["gram"].to_numpy(np.int64),
+                                       table["n"].to_numpy(np.int64), alphabet, (part, parts), whole),
+                       labelled, last=(i, part) == (len(blocks) - 1, parts - 1))
+    return models
+
+
+def identify_language(docs: DataFrame, models: LanguageModels, tolerance: float = 6.0) -> DataFrame:
     """Add ``lang_pred``, ``score``, ``bits_per_letter`` and ``accepted`` to
     every row of ``docs``, judged by the whole ``text`` alone.
 

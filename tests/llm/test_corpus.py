@@ -70,6 +70,25 @@ def test_languages_are_told_apart_and_noise_is_rejected(spark):
     assert [got[i].accepted for i in range(1, 6)] == [True, True, False, False, False]
 
 
+def test_blocks_of_models_keep_every_gram(spark):
+    # A language with two documents beside one with hundreds, and languages split over several blocks.
+    makers = {"aa": ("abcdefghijklmnop", 300), "bb": ("efghijkqrs", 2), "cc": ("stuvwxyz", 40)}
+    rows = [(i, words(i, 60, letters), lang) for lang, (letters, n) in makers.items() for i in range(n)]
+    labelled = spark.createDataFrame(rows, DOC + ", lang string")
+    asked = spark.createDataFrame([(i, words(900 + i, 40, letters)) for i, (letters, _) in enumerate(
+        [*makers.values(), ("qwxzv", 0), ("äöü", 0)])] + [(9, None), (10, "12")], DOC)
+    whole, split = (language_id.fit_models(labelled, cells) for cells in (1 << 23, 9000))
+    assert whole.langs == split.langs == ["aa", "bb", "cc"]
+    assert len(whole.files) == 0 and len(split.files) > 3
+    one, many = ({r.doc_id: r for r in language_id.identify_language(asked, m).collect()} for m in (whole, split))
+    assert [many[i].lang_pred for i in range(3)] == ["aa", "bb", "cc"]
+    for i, r in one.items():
+        assert (many[i].lang_pred, many[i].accepted) == (r.lang_pred, r.accepted)
+        assert many[i].score == pytest.approx(r.score, rel=1e-3)
+        assert (many[i].bits_per_letter or 0) == pytest.approx(r.bits_per_letter or 0, rel=1e-4)
+    assert np.allclose(whole.training_bits(), split.training_bits(), rtol=1e-4)
+
+
 def test_kneser_ney_probabilities_add_up_to_one():
     texts = [words(i, 50, "abcd") for i in range(20)]
     grams, counts = np.unique(np.concatenate([language_id.gram_windows([t])[0] for t in texts]), return_counts=True)
