@@ -2,7 +2,8 @@
 
 Runs of three words that are rare in the corpus seed candidate places in each
 document; Smith-Waterman alignment of words then scores how much of the test
-item stands there, through changed, added and missing words.
+item stands there, through changed, added and missing words.  An item counts as
+found when a large share of it is there, or a stretch too long for chance.
 """
 
 from __future__ import annotations
@@ -99,8 +100,9 @@ class TestItems:
         return list(zip(item[first].tolist(), np.maximum(begin[first] - slack, 0).tolist(),
                         np.minimum(begin[last] + size[first] + slack, len(words)).tolist()))
 
-    def search(self, texts: pd.Series, least: float) -> pd.DataFrame:
-        """Item ids and scores of at least ``least`` found in each text."""
+    def search(self, texts: pd.Series, least: float, least_words: int) -> pd.DataFrame:
+        """Item ids and scores found in each text: scores of at least
+        ``least``, or worth ``least_words`` copied words."""
         places, cuts = [], []
         for row, text in enumerate(texts):
             words = self.number(text)
@@ -110,7 +112,7 @@ class TestItems:
         scores = align([self.words[i] for _, i in places], cuts)
         best: dict[tuple[int, int], float] = {}
         for place, score in zip(places, scores.tolist()):
-            if score >= least:
+            if score >= least or round(score * len(self.words[place[1]]), 6) >= least_words:
                 best[place] = max(score, best.get(place, 0.0))
         found = [([], []) for _ in range(len(texts))]
         for (row, item), score in sorted(best.items()):
@@ -158,12 +160,14 @@ def _count_words(batches: Iterator[pd.DataFrame], items: TestItems) -> Iterator[
 
 
 def find_test_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.5,
-                    chance: float = 1e-6) -> DataFrame:
+                    chance: float = 1e-6, least_words: int = 50) -> DataFrame:
     """Add ``item_ids`` and ``scores`` to ``docs``: the items of ``benchmark``
     (``item_id``, ``text``) found in each whole text.
 
-    A score is the alignment's share of an exact copy's; only scores of at
-    least ``least`` are kept, the best for each item.  Words are compared in
+    A score is the alignment's share of an exact copy's, the best for each
+    item.  Kept are scores of at least ``least`` and, as a long item may be
+    copied in part, alignments worth ``least_words`` copied words or more,
+    whatever share of the item that is.  Words are compared in
     lower case without punctuation.  Null and empty texts hold no item; items
     that are null or have fewer than three words are not searched for.
     Repeated rows give repeated results, equal items each their own.  Existing
@@ -179,13 +183,13 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.5,
     for scan in range(scans):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == scan).orderBy("item_id", "text").toPandas()
         found.append(_searcher(docs, TestItems(block["item_id"].tolist(), block["text"].tolist()),
-                               least, chance)("text").alias(f"_found{scan}"))
+                               least, chance, least_words)("text").alias(f"_found{scan}"))
     searched = docs.select(*rest, *found)
     return searched.select(*rest, *[F.concat(*[F.col(f"_found{i}.{n}") for i in range(scans)]).alias(n)
                                     for n in names])
 
 
-def _searcher(docs: DataFrame, items: TestItems, least: float, chance: float):
+def _searcher(docs: DataFrame, items: TestItems, least: float, chance: float, least_words: int):
     context = docs.sparkSession.sparkContext
     plain = context.broadcast(items)
     counted = (docs.select("text")
@@ -198,6 +202,6 @@ def _searcher(docs: DataFrame, items: TestItems, least: float, chance: float):
 
     @F.pandas_udf("item_ids array<long>, scores array<double>")
     def search(texts: pd.Series) -> pd.DataFrame:
-        return shared.value.search(texts, least)
+        return shared.value.search(texts, least, least_words)
 
     return search

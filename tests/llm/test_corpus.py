@@ -191,6 +191,16 @@ def test_edited_test_items_are_found(spark):
     assert got[2] == got[3] == ([], [])
 
 
+def test_long_items_copied_in_part_are_found(spark):
+    item = words(80, 450).split()
+    docs = spark.createDataFrame([(1, words(81, 300) + " " + " ".join(item[100:300]) + " " + words(82, 90)),
+                                  (2, " ".join(item[-50:])), (3, " ".join(item[:40]) + " " + words(83, 200))], DOC)
+    benchmark = spark.createDataFrame([(9, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: (r.item_ids, r.scores) for r in decontamination.find_test_items(docs, benchmark).collect()}
+    assert [got[i][0] for i in (1, 2, 3)] == [[9], [9], []]
+    assert got[1][1][0] == pytest.approx(200 / 450, abs=0.02)
+
+
 def test_alignment_equals_the_textbook_recurrence():
     pick = np.random.default_rng(3)
     items = [pick.integers(0, 6, n) for n in (3, 8, 15, 8)]
