@@ -8,6 +8,7 @@ ordinary identifiers, can hardly shorten it.
 
 from __future__ import annotations
 
+import random
 import re
 
 import pandas as pd
@@ -47,11 +48,24 @@ abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ xxxxxxxxxxxxxxxx 123456789
 """
 
 
+def _letters(size: int) -> str:
+    """Small letters as frequent as in ordinary names, in an order that
+    repeats none of them."""
+    letters = list(IDENTIFIERS.replace("\n", " "))
+    random.Random(5).shuffle(letters)
+    return "".join(c for c in letters if c.islower() or c == " ")[:size]
+
+
+#: Stands before each text, so that the codes of characters are those of ordinary
+#: text even where little else is around a candidate.
+LEAD = IDENTIFIERS[:AROUND] + _letters(1000)
+
+
 def novelty(candidate: str, around: str) -> float:
     """Compressed bytes that ``candidate`` adds to the text around it, as a
     share of what a random string of its length adds at least: a byte for each
     of the first 40 characters and, once their codes are known, 0.78 for more."""
-    text = IDENTIFIERS[:AROUND] + around.replace(candidate, " ")
+    text = LEAD + around.replace(candidate, " ")
     coder = zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
         IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
     before, after = (len(coder.compress(t.encode("utf-8", "replace"))) for t in (text, text + candidate))
@@ -75,8 +89,7 @@ def secret_spans(text: str, least: float = 0.95) -> list[tuple[int, int, int]]:
             while known < len(spans) and spans[known][1] <= start:
                 known += 1
             value = found[0]
-            if ((known == len(spans) or spans[known][0] >= done)
-                    and any(c.isdigit() for c in value) and any(c.isalpha() for c in value)):
+            if known == len(spans) or spans[known][0] >= done:
                 around = text[max(0, start - AROUND):start] + text[done:done + AROUND]
                 if novelty(value, around) >= least:
                     novel.append((start, done, 3))

@@ -180,6 +180,13 @@ def test_secrets_of_each_kind():
     assert credentials.secret_spans(many + key) == [(len(many), len(many) + len(key), 3)]
 
 
+def test_secrets_without_a_digit_are_found():
+    # A credential made up for the test.
+    key = "qZvtLxPwsVbNjmRkXWfH"
+    text = f"Send the auth header {key} with each request, key customer_account_settings"
+    assert [text[a:b] for a, b, _ in credentials.secret_spans(text)] == [key]
+
+
 def test_edited_test_items_are_found(spark):
     item = words(70, 40).split()
     edited = item[:9] + ["changed"] + item[10:20] + item[22:30] + ["new", "words"] + item[30:]
