@@ -64,8 +64,11 @@ LEAD = IDENTIFIERS[:AROUND] + _letters(1000)
 def novelty(candidate: str, around: str) -> float:
     """Compressed bytes that ``candidate`` adds to the text around it, as a
     share of what a random string of its length adds at least: a byte for each
-    of the first 40 characters and, once their codes are known, 0.78 for more."""
-    text = LEAD + around.replace(candidate, " ")
+    of the first 40 characters and, once their codes are known, 0.78 for more.
+
+    Other long strings around it do not count: random ones would make the
+    characters of any credential beside them look ordinary."""
+    text = LEAD + CANDIDATE.sub(" ", around)
     coder = zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
         IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
     before, after = (len(coder.compress(t.encode("utf-8", "replace"))) for t in (text, text + candidate))

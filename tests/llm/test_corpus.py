@@ -187,6 +187,14 @@ def test_secrets_without_a_digit_are_found():
     assert [text[a:b] for a, b, _ in credentials.secret_spans(text)] == [key]
 
 
+def test_secrets_in_a_list_do_not_hide_each_other():
+    # Credentials made up for the test.
+    pick = random.Random(1)
+    keys = ["".join(pick.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789", k=20)) for _ in range(20)]
+    text = "\n".join(f"aws_secret_access_key = {key}" for key in keys)
+    assert [text[a:b] for a, b, _ in credentials.secret_spans(text)] == keys
+
+
 def test_edited_test_items_are_found(spark):
     item = words(70, 40).split()
     edited = item[:9] + ["changed"] + item[10:20] + item[22:30] + ["new", "words"] + item[30:]
