@@ -14,6 +14,7 @@ from aislewise.llm.credentials import find_secrets, span_list
 from aislewise.llm.decontamination import find_test_items
 from aislewise.llm.fingerprints import as_text, fingerprint_edits, likeness
 from aislewise.llm.language_id import fit_models, identify_language
+from aislewise.llm.lexical_search import rank_documents
 from aislewise.llm.line_dedup import remove_repeated_lines
 from aislewise.llm.passages import remove_repeated_passages
 from aislewise.llm.quality import document_statistics, fit_quality, score_quality
@@ -126,3 +127,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                     as_text(own).alias("own"), as_text(edited).alias("edited_own"), "near_edited", "near_next")
             .withColumnsRenamed({"own": "fingerprint", "edited_own": "edited_fingerprint"}))
+
+
+def documents_like_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to look for
+    sources and rewritten copies by hand."""
+    return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
