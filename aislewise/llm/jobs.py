@@ -12,7 +12,6 @@ from aislewise.llm.bpe import load_vocabulary, round_trip
 from aislewise.llm.common import durable, held_out, prepare_workers
 from aislewise.llm.credentials import find_secrets, span_list
 from aislewise.llm.decontamination import find_test_items
-from aislewise.llm.fingerprints import as_text, fingerprint_edits, likeness
 from aislewise.llm.language_id import fit_models, identify_language
 from aislewise.llm.lexical_search import rank_documents
 from aislewise.llm.line_dedup import remove_repeated_lines
@@ -117,18 +116,6 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every document and of an edited copy of it, and how like
-    the copy and the next document are to it."""
-    made = fingerprint_edits(_table(spark, data_dir, "documents"))
-    own, edited = F.col("fingerprint"), F.col("edited_fingerprint")
-    return (made.withColumns({"near_edited": likeness(own, edited),
-                              "near_next": likeness(own, F.col("next_fingerprint"))})
-            .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                    as_text(own).alias("own"), as_text(edited).alias("edited_own"), "near_edited", "near_next")
-            .withColumnsRenamed({"own": "fingerprint", "edited_own": "edited_fingerprint"}))
-
-
 def documents_like_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, to look for
     sources and rewritten copies by hand."""
