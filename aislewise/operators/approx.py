@@ -19,10 +19,11 @@ TOP_PRODUCTS = 10
 
 
 def approx_daily_visitors(pings: DataFrame, registers: int = VISITOR_SKETCH) -> DataFrame:
-    """Exact footfall and estimated distinct shoppers per store and UTC day."""
+    """Exact footfall and estimated distinct shoppers per store and UTC day.
+    The sketch takes no empty text, so ids get a letter in front."""
     return (pings.groupBy("store_id", F.to_date("ts").alias("date"))
             .agg(F.count(F.lit(1)).alias("footfall"),
-                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", registers)),
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), registers)),
                             F.lit(0)).cast("double").alias("visitors_est")))
 
 

@@ -9,8 +9,8 @@ The feed carries JSON lines in three wire formats:
 
 Each line is parsed once into a ``variant``; fields are then read by
 case-sensitive paths, so a key spelt in another case counts as missing.
-Numbers may arrive quoted or not; identifiers keep their JSON text and
-numeric fields are converted with ``try_`` casts, so one bad line never stops
+Numbers may arrive quoted or not; identifiers keep their JSON text, digit for
+digit, and numeric fields are converted with ``try_`` casts, so one bad line never stops
 a job.  A line that is neither a valid location nor a valid checkout is
 routed to the rejects with a reason: ``malformed`` (not a JSON object),
 ``unknown_type`` (no recognised type tag) or ``invalid`` (a required field is
@@ -31,6 +31,18 @@ FLAT_LOCATION_CODE = "0"
 FLAT_CHECKOUT_CODE = "3"
 
 
+#: A number outside quotes, after whatever precedes it since the last one.
+BARE_NUMBER = (r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+               r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)")
+JSON_SPACE = " \t\r\n"
+
+
+def quote_numbers(json: Column) -> Column:
+    """JSON text with every bare number in quotes, so that parsing keeps its
+    text: 1.10 stays 1.10, and long identifiers keep all their digits."""
+    return F.regexp_replace(json, BARE_NUMBER, '$1"$2"')
+
+
 def _get(v: Column, path: str, dtype: str = "string") -> Column:
     return F.try_variant_get(v, path, dtype)
 
@@ -68,9 +80,9 @@ def classify_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
     """
     raw = F.col(value_col)
     # Read as the only element of an array, so that text after the object makes the line malformed.
-    whole = _get(F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))), "$", "array<variant>")
+    whole = _get(F.try_parse_json(F.concat(F.lit("["), quote_numbers(raw), F.lit("]"))), "$", "array<variant>")
     v = F.when(F.size(whole) == 1, F.get(whole, 0))
-    is_object = F.ltrim(raw).startswith("{") & v.isNotNull()
+    is_object = F.ltrim(raw, F.lit(JSON_SPACE)).startswith("{") & v.isNotNull()
     tag = _get(v, "$.eventType")
     has_v2 = _get(v, "$.event", "variant").isNotNull()
     has_v1 = _get(v, "$.Event", "variant").isNotNull()

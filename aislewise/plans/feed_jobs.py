@@ -11,6 +11,7 @@ from aislewise.functions.text import tokenize
 from aislewise.operators import decode
 from aislewise.plans.common import Inputs
 from aislewise.session import job_folder
+from aislewise.sinks.catalog import save_table
 
 
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def cart_table_roundtrip(spark: SparkSession, data_dir: str,
     table back by name with SQL."""
     rows = decode.cart_table_rows(Inputs(spark, data_dir).table("cart_lines"))
     path = f"{job_folder(spark, 'cart_table_roundtrip')}/{table_name}"
-    rows.write.mode("overwrite").option("path", path).saveAsTable(table_name)
+    save_table(rows, table_name, path=path)
     return spark.sql(f"SELECT line_no, user_id, product_id, product_name, category_id "
                      f"FROM {table_name}")
 

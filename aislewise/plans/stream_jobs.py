@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from aislewise.plans.common import Inputs
 from aislewise.session import job_folder
+from aislewise.sinks.versions import Snapshot
 from aislewise.sources.tables import read_table_stream
 from aislewise.streaming import pipelines as P
 from aislewise.streaming.runner import use_rocksdb_state
-from aislewise.streaming.store_profile import StoreProfile
+from aislewise.streaming.store_profile import StorePeriods, StoreProfile
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,7 +54,7 @@ def footfall_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     use_rocksdb_state(spark)
     dim = Inputs(spark, data_dir).dim()
     P.footfall_snapshot(_stream(spark, data_dir, "store_events"), dim, out).awaitTermination()
-    return spark.read.parquet(f"{out}/snapshot")
+    return Snapshot(spark, f"{out}/snapshot").read()
 
 
 def store_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +66,15 @@ def store_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile()
 
 
+def store_periods_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the daily category tables and the daily, monthly and yearly visitor
+    tables current from the v2 feed; return them all in one."""
+    out = job_folder(spark, "store_periods_stream")
+    periods = StorePeriods(spark, out, Inputs(spark, data_dir).dim())
+    periods.start(_stream(spark, data_dir, "store_events")).awaitTermination()
+    return periods.tables()
+
+
 def v1_daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily rack footfall and product line counts current from the v1 feed."""
     from aislewise.streaming.daily_counts import V1DailyCounts
@@ -117,8 +127,7 @@ def concurrent_store_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = P.concurrent_counts(_stream(spark, data_dir, "store_events"), out)
     for q in queries:
         q.awaitTermination()
-    pings = spark.read.parquet(f"{out}/pings")
-    checkouts = spark.read.parquet(f"{out}/checkouts")
+    pings, checkouts = (Snapshot(spark, f"{out}/{name}").read() for name in ("pings", "checkouts"))
     return (pings.join(checkouts, "store_id", "full")
             .select("store_id", F.coalesce("pings", F.lit(0)).alias("pings"),
                     F.coalesce("checkouts", F.lit(0)).alias("checkouts")))

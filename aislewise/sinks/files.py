@@ -1,4 +1,4 @@
-"""File sinks: appends, per-batch folders, snapshots and partitioned JSON.
+"""File sinks: appends, per-batch folders and partitioned tables.
 
 Streaming writes go through ``foreachBatch``, which may replay a batch after
 a failure.  Each helper here is safe to repeat: a batch writes into a folder
@@ -38,8 +38,3 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
     (df.hint("rebalance", *partition_by).write.mode("overwrite").format(fmt)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).save(path))
-
-
-def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the whole snapshot at ``path`` with ``df``."""
-    df.write.mode("overwrite").format(fmt).save(path)

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators import decode
-from aislewise.sinks.files import write_batch_folder
+from aislewise.sinks.versions import BatchSums
 from aislewise.streaming import runner
-from aislewise.streaming.pipelines import read_or_empty
 
 
 class V1DailyCounts:
@@ -22,6 +21,9 @@ class V1DailyCounts:
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.out = out_dir.rstrip("/")
+        self.sums = BatchSums(
+            spark, f"{self.out}/sums", lambda s: s.groupBy("kind", "date", "id").agg(F.sum("n").alias("n")),
+            "kind string, date date, id string, n long")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         lines = decode.classify_feed(batch).where(F.col("wire_format") == "v1")
@@ -35,7 +37,7 @@ class V1DailyCounts:
         sums = (lines.select(date.alias("date"), F.explode(counted).alias("_c")).select("date", "_c.*")
                 .where(F.col("id").isNotNull()).groupBy("kind", "date", "id")
                 .agg(F.count_if("counts").alias("n")))
-        write_batch_folder(sums, f"{self.out}/sums", batch_id)
+        self.sums.write(sums, batch_id)
 
     def start(self, feed: DataFrame, trigger: dict | None = None):
         writer = feed.writeStream.foreachBatch(self.process_batch)
@@ -43,5 +45,4 @@ class V1DailyCounts:
 
     def summary(self) -> DataFrame:
         """Current daily counts: ``kind, date, id, n``."""
-        sums = read_or_empty(self.spark, f"{self.out}/sums", "kind string, date date, id string, n long")
-        return sums.groupBy("kind", "date", "id").agg(F.sum("n").alias("n"))
+        return self.sums.read()

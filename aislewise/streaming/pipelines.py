@@ -19,9 +19,10 @@ from aislewise.functions import calendar as cal
 from aislewise.functions.text import tokenize
 from aislewise.operators import decode, enrich, tables
 from aislewise.schemas import PINGS
-from aislewise.sinks.catalog import save_table
-from aislewise.sinks.files import write_batch_folder, write_snapshot
+from aislewise.sinks.catalog import point_table
+from aislewise.sinks.files import write_batch_folder
 from aislewise.sinks.outbox import alert_rows
+from aislewise.sinks.versions import BatchSums, Snapshot
 from aislewise.streaming import runner
 
 ARCHIVE_SCHEMA = T.StructType(PINGS.fields + [T.StructField("event_date", T.DateType())])
@@ -87,19 +88,19 @@ def join_racks(feed: DataFrame, racks: DataFrame, out: str, trigger=None) -> Str
 # Snapshot of the current daily category footfall.
 
 def footfall_snapshot(feed: DataFrame, dim: DataFrame, out: str, trigger=None) -> StreamingQuery:
-    """Keep the whole current daily category footfall as a Parquet snapshot,
-    overwritten after each trigger.  Counts live in the checkpointed state
+    """Keep the whole current daily category footfall as a ``Snapshot``,
+    replaced after each trigger.  Counts live in the checkpointed state
     store, so a restart resumes without double counting."""
     pings = decode.decode_pings(feed)
     cats = enrich.ping_categories(pings, dim)
     counts = (cats.groupBy("org_id", "store_id", F.to_date("ts").alias("date"), "category_name")
               .agg(F.count(F.lit(1)).alias("footfall")))
+    snapshot = Snapshot(feed.sparkSession, f"{out}/snapshot")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         d = F.col("date")
-        write_snapshot(batch.select("org_id", "store_id", F.year(d).alias("year"),
-                                    F.month(d).alias("month"), F.dayofmonth(d).alias("day"),
-                                    "category_name", "footfall"), f"{out}/snapshot")
+        snapshot.publish(batch.select("org_id", "store_id", F.year(d).alias("year"), F.month(d).alias("month"),
+                                      F.dayofmonth(d).alias("day"), "category_name", "footfall"))
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write)
     return runner.start(writer, _cp(out), trigger)
@@ -187,9 +188,12 @@ def publish_user_ping_counts(spark: SparkSession, feed: DataFrame, table: str, o
 def publish_table(aggregate: DataFrame, table: str, out: str, trigger=None) -> StreamingQuery:
     """Publish the complete result of a streaming aggregate as a catalog
     table after each trigger (a queryable live view).  The table is written
-    by the executors, so nothing passes through the driver."""
+    by the executors, so nothing passes through the driver, and it changes over
+    to the new rows once they are all written."""
+    snapshot = Snapshot(aggregate.sparkSession, f"{out}/{table}")
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        save_table(batch, table, path=f"{out}/{table}")
+        point_table(aggregate.sparkSession, table, snapshot.publish(batch))
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
     return runner.start(writer, _cp(out, f"_checkpoint_{table}"), trigger)
@@ -197,41 +201,43 @@ def publish_table(aggregate: DataFrame, table: str, out: str, trigger=None) -> S
 
 # Running extrema, emitted as updates.
 
+def _extrema_log(spark: SparkSession, out: str, key: str) -> BatchSums:
+    """Extrema only grow apart, so the latest value of each key is the max of
+    its maxima and the min of its minima."""
+    return BatchSums(spark, f"{out}/updates", lambda u: u.groupBy(key).agg(
+        F.max("max_value").alias("max_value"), F.min("min_value").alias("min_value")))
+
+
 def running_extrema(checkouts: DataFrame, out: str, key: str = "store_id",
                     value: str = "invoice_amount", trigger=None) -> StreamingQuery:
     """Running largest and smallest value per key; each trigger writes the
     keys whose extrema changed (update mode) to its own batch folder."""
     agg = checkouts.groupBy(key).agg(F.max(value).alias("max_value"),
                                      F.min(value).alias("min_value"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(batch, f"{out}/updates", batch_id)
-
-    return runner.start(agg.writeStream.outputMode("update").foreachBatch(write), _cp(out), trigger)
+    log = _extrema_log(checkouts.sparkSession, out, key)
+    return runner.start(agg.writeStream.outputMode("update").foreachBatch(log.write), _cp(out), trigger)
 
 
 def read_extrema(spark: SparkSession, out: str, key: str = "store_id") -> DataFrame:
-    """Current extrema: extrema only grow apart, so the latest value of each
-    key is the max of its maxima and the min of its minima."""
-    u = spark.read.parquet(f"{out}/updates")
-    return u.groupBy(key).agg(F.max("max_value").alias("max_value"),
-                              F.min("min_value").alias("min_value"))
+    """Current extrema per key."""
+    return _extrema_log(spark, out, key).read()
 
 
 # Counts kept as update logs (windows, words).
 
-def _update_log(counts: DataFrame, out: str, trigger=None) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(batch, f"{out}/updates", batch_id)
+def _count_log(spark: SparkSession, out: str, keys: list[str], count: str = "n") -> BatchSums:
+    """Counts only grow, so the largest value written for a key is current."""
+    return BatchSums(spark, f"{out}/updates", lambda u: u.groupBy(*keys).agg(F.max(count).alias(count)))
 
-    return runner.start(counts.writeStream.outputMode("update").foreachBatch(write), _cp(out), trigger)
+
+def _update_log(counts: DataFrame, out: str, keys: list[str], trigger=None) -> StreamingQuery:
+    log = _count_log(counts.sparkSession, out, keys)
+    return runner.start(counts.writeStream.outputMode("update").foreachBatch(log.write), _cp(out), trigger)
 
 
 def read_running_counts(spark: SparkSession, out: str, keys: list[str], count: str = "n") -> DataFrame:
-    """Final counts from an update log: counts only grow, so the largest
-    value written for a key is its current count."""
-    u = spark.read.parquet(f"{out}/updates")
-    return u.groupBy(*keys).agg(F.max(count).alias(count))
+    """Current counts per ``keys``."""
+    return _count_log(spark, out, keys, count).read()
 
 
 def sliding_counts(pings: DataFrame, out: str, size: str = "3 seconds", slide: str = "2 seconds",
@@ -241,13 +247,13 @@ def sliding_counts(pings: DataFrame, out: str, size: str = "3 seconds", slide: s
     w = F.window("ts", size, slide)
     counts = (pings.groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"))
-    return _update_log(counts, out, trigger)
+    return _update_log(counts, out, ["window_start", "window_end"], trigger)
 
 
 def running_word_counts(docs: DataFrame, out: str, trigger=None) -> StreamingQuery:
     """Running count of every token of a stream of texts."""
     counts = tokenize(docs.select("text")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _update_log(counts, out, trigger)
+    return _update_log(counts, out, ["word"], trigger)
 
 
 # Time buckets.
@@ -265,7 +271,7 @@ def tag_time_buckets(pings: DataFrame, out: str, width: str = "30 seconds",
 def concurrent_counts(feed: DataFrame, out: str, trigger=None) -> list[StreamingQuery]:
     """Three queries over one feed, each with its own sink and checkpoint:
     location pings per store, checkouts per store and rejected lines per
-    reason, each kept as an overwritten snapshot."""
+    reason, each kept as a ``Snapshot``."""
     classified = decode.classify_feed(feed)
     specs = {
         "pings": decode.take_route(classified, "location", {"store_id": "p_store_id"})
@@ -277,8 +283,9 @@ def concurrent_counts(feed: DataFrame, out: str, trigger=None) -> list[Streaming
     }
     queries = []
     for name, df in specs.items():
-        def write(batch: DataFrame, batch_id: int, name=name) -> None:
-            write_snapshot(batch, f"{out}/{name}")
+        def write(batch: DataFrame, batch_id: int, snapshot=Snapshot(feed.sparkSession, f"{out}/{name}")) -> None:
+            snapshot.publish(batch)
+
         writer = df.writeStream.outputMode("complete").foreachBatch(write)
         queries.append(runner.start(writer, _cp(out, f"_checkpoint_{name}"), trigger))
     return queries

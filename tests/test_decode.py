@@ -19,10 +19,10 @@ FLAT_LOC = ('{"orgId":"o1","storeId":"s2","customerId":"u3","rackId":"r3","event
             '"createdStamp":"2024-01-02 03:04:07"}')
 FLAT_LOC_TEXT = FLAT_LOC.replace('"eventType":0', '"eventType":"0"')
 V2_CHK = ('{"eventType":"CheckOutEvent","event":{"userId":"u1","orgId":"o1","storeId":"s1",'
-          '"orderId":"ord1","orderItems":[{"orderItemId":957,"productId":"p1","categoryId":"12",'
-          '"quantity":"2","unitPrice":440.00,"discountApplied":"0.50","createdStamp":"2024-01-02 03:05:00"},'
-          '{"orderItemId":"958","productId":"p2","categoryId":13,"quantity":1,"unitPrice":"152.00"}],'
-          '"invoiceAmount":"1032.00","invoiceQuantity":3,"createdStamp":"2024-01-02 03:05:00"}}')
+          '"orderId":"ord1","orderItems":[{"orderItemId":611,"productId":"p1","categoryId":"12",'
+          '"quantity":"4","unitPrice":17.30,"discountApplied":"0.50","createdStamp":"2024-01-02 03:05:00"},'
+          '{"orderItemId":"612","productId":"p2","categoryId":13,"quantity":2,"unitPrice":"9.95"}],'
+          '"invoiceAmount":"88.60","invoiceQuantity":6,"createdStamp":"2024-01-02 03:05:00"}}')
 V1_CHK = ('{"eventType":"CheckOutEvent","Event":{"userId":"u2","orgId":"o1","storeId":"s1",'
           '"cart":[{"productId":"p3","quantity":"x","price":"1.25","categoryId":7}],'
           '"checkOutTime":"2024-01-02 03:06:00"}}')
@@ -83,12 +83,12 @@ def test_ping_fields(feed):
 def test_checkout_items(feed):
     rows = {r.seq: r for r in decode.decode_checkouts(feed).collect()}
     v2 = rows[5]
-    assert v2.invoice_amount == Decimal("1032.00") and v2.invoice_quantity == 3
+    assert v2.invoice_amount == Decimal("88.60") and v2.invoice_quantity == 6
     first, second = v2["items"]
-    assert first.order_item_id == "957" and first.quantity == 2
-    assert first.unit_price == Decimal("440.00") and first.discount == Decimal("0.50")
+    assert first.order_item_id == "611" and first.quantity == 4
+    assert first.unit_price == Decimal("17.30") and first.discount == Decimal("0.50")
     assert first.item_ts == dt.datetime(2024, 1, 2, 3, 5)
-    assert second.category_id == "13" and second.unit_price == Decimal("152.00") and second.item_ts is None
+    assert second.category_id == "13" and second.unit_price == Decimal("9.95") and second.item_ts is None
     v1 = rows[6]
     assert v1.invoice_amount is None
     (item,) = v1["items"]
@@ -96,6 +96,24 @@ def test_checkout_items(feed):
     assert rows[7]["items"] == [] and rows[7].store_id == "s2" and rows[7].order_id == "ord3"
 
 
+def test_numbers_keep_their_text(spark):
+    many = "4" * 41
+    lines = [V2_LOC.replace('"o1"', "1.10").replace('"s1"', many).replace('"r1"', "-1e3"),
+             V2_CHK.replace('"ord1"', "1.10").replace('"s1"', many).replace('"p1"', "1e3"),
+             V2_LOC.replace('"o1"', '"a \\" 5, \\\\"').replace('"u1"', "7").replace("}}", "} , \t\"n\" : [1 ,2.50]}"),
+             "\t " + V2_LOC.replace("LocationEvent", "Other"),
+             *[V2_LOC.replace('"o1"', bad) for bad in ("01", "1.", "1-2", "5x", "-")],
+             V2_LOC.replace("}}", '},"note":"' + '\\" 3 ' * 200_000 + '"}')]
+    feed = spark.createDataFrame(list(enumerate(lines)), "seq long, value string")
+    pings = {r.seq: r for r in decode.decode_pings(feed).collect()}
+    assert (pings[0].org_id, pings[0].store_id, pings[0].rack_id) == ("1.10", many, "-1e3")
+    assert (pings[2].org_id, pings[2].user_id) == ('a " 5, \\', "7") and 9 in pings
+    checkout, = decode.decode_checkouts(feed).collect()
+    assert (checkout.order_id, checkout.store_id, checkout["items"][0].product_id) == ("1.10", many, "1e3")
+    rejects = {r.seq: (r.reason, r.value) for r in decode.reject_lines(feed).collect()}
+    assert rejects == {3: ("unknown_type", lines[3]), **{i: ("malformed", lines[i]) for i in range(4, 9)}}
+
+
 def test_v1_cart_items(feed):
     rows = decode.v1_cart_items(decode.decode_checkouts(feed)).collect()
     assert [(r.seq, r.product_id, r.quantity) for r in rows] == [(6, "p3", None)]

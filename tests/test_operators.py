@@ -38,14 +38,14 @@ def test_allergy_verdict_counts_lines_not_units(spark):
 
 def test_one_order_two_lines_sale_count_and_revenue(spark):
     lines = spark.createDataFrame(
-        [("o", "s", "ord1", T0, "p1", "12", 2, Decimal("440.00"), Decimal("0"), "Dairy"),
-         ("o", "s", "ord1", T0, "p2", "12", 1, Decimal("152.00"), None, "Dairy")],
+        [("o", "s", "ord1", T0, "p1", "12", 4, Decimal("17.30"), Decimal("0"), "Dairy"),
+         ("o", "s", "ord1", T0, "p2", "12", 2, Decimal("9.95"), None, "Dairy")],
         "org_id string, store_id string, order_id string, ts timestamp, product_id string, "
         "category_id string, quantity int, unit_price decimal(18,2), discount decimal(18,2), "
         "category_name string")
     count = footfall.category_sale_count_daily(lines).first()
     revenue = footfall.category_revenue_daily(lines).first()
-    assert (count.sale_count, revenue.revenue) == (2, Decimal("1032.00"))
+    assert (count.sale_count, revenue.revenue) == (2, Decimal("89.10"))
 
 
 def test_rack_with_two_categories_counts_a_ping_twice(spark):
@@ -216,3 +216,9 @@ def test_allergy_job_writes_profile_and_allergen_tables(spark, small_dir, scratc
     assert_same(verdict, con, sql_text("allergy_verdict"))
     assert_same(spark.read.parquet(f"{scratch_dir}/user_profile").drop("batch_id"), con, sql_text("user_purchase_profile"))
     assert_same(spark.read.parquet(f"{scratch_dir}/user_allergen"), con, sql_text("user_allergens"))
+
+
+def test_estimated_visitors_count_an_empty_id(spark):
+    pings = spark.createDataFrame([("s", T0, u) for u in ("", "a", "b", None, "a")], "store_id string, ts timestamp, user_id string")
+    day = approx.approx_daily_visitors(pings).first()
+    assert (day.footfall, round(day.visitors_est)) == (5, 3)

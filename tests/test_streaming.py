@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from aislewise.operators import decode, enrich, shoppers
+from aislewise.sinks.versions import BatchSums, Snapshot, finished
 from aislewise.sources.tables import read_folder_stream
 from aislewise.streaming import pipelines as P
 from aislewise.streaming.daily_counts import V1DailyCounts
-from aislewise.streaming.store_profile import StoreProfile
-from aislewise.operators import enrich
-from oracle import assert_same, duck, sql_text
+from aislewise.streaming.store_profile import FACTS, StorePeriods, StoreProfile
+from oracle import assert_same, duck, rows_of_spark, sql_text
 
 
 def split_table(src_dir, name, dest, parts):
@@ -57,29 +58,86 @@ def feed_parts(spark, small_dir, scratch_dir):
     return parts, schema
 
 
-def test_store_profile_batches_restart_and_replay(spark, small_dir, scratch_dir, feed_parts):
+def small_dim(spark, small_dir):
+    return enrich.rack_category_dim(spark.read.parquet(f"{small_dir}/racks.parquet"),
+                                    spark.read.parquet(f"{small_dir}/categories.parquet"))
+
+
+@pytest.mark.parametrize("kind", [StoreProfile, StorePeriods])
+def test_store_tables_after_restart_replay_and_compaction(spark, small_dir, scratch_dir, feed_parts, kind):
     parts, schema = feed_parts
     landing = os.path.join(scratch_dir, "landing")
-    out = os.path.join(scratch_dir, "profile")
-    dim = enrich.rack_category_dim(spark.read.parquet(f"{small_dir}/racks.parquet"),
-                                   spark.read.parquet(f"{small_dir}/categories.parquet"))
-    profile = StoreProfile(spark, out, dim)
+    out = os.path.join(scratch_dir, "tables")
+    tables = kind(spark, out, small_dim(spark, small_dir), compact_every=2)
 
     def run():
-        profile.start(read_folder_stream(spark, landing, schema, 1)).awaitTermination()
+        tables.start(read_folder_stream(spark, landing, schema, 1)).awaitTermination()
+
+    def check():
+        if kind is StoreProfile:
+            assert_same(tables.profile(), con, sql_text("store_profile_stream"))
+        else:
+            assert_same(tables.tables(), con, sql_text("store_periods_stream"))
+        for grain in ("time", "day", "month", "year") if kind is StoreProfile else ("day", "month", "year"):
+            want = shoppers.visitors(pings, grain)
+            assert rows_of_spark(tables.visitors(grain).select(*want.columns)) == rows_of_spark(want), grain
+        assert {n: tables.facts(n).count() for n in FACTS} == {
+            "ping_facts": pings.count(), "line_facts": lines, "visit_facts": pings.count()}
 
+    con = duck(small_dir)
+    feed = spark.read.parquet(f"{small_dir}/store_events.parquet")
+    pings = decode.decode_pings(feed).where("wire_format = 'v2'").cache()
+    lines = decode.decode_checkouts(feed).where("wire_format = 'v2'").select(F.sum(F.size("items"))).first()[0]
     stage(small_dir, "store_events", landing, parts, 2)
     run()
     stage(small_dir, "store_events", landing, parts, 3)
     run()  # restart from the checkpoint with one more file
-    con = duck(small_dir)
-    expected = sql_text("store_profile_stream")
-    assert_same(profile.profile(), con, expected)
+    check()
+    sums = "profile_sums" if kind is StoreProfile else "category_days"
+    assert finished(spark, f"{out}/{sums}", "total_to") == [1]
     replay_last_batch(os.path.join(out, "_checkpoint"))
     run()
-    assert_same(profile.profile(), con, expected)
-    visitors = profile.visitors()
-    assert visitors.where(F.col("visit_count") < 1).count() == 0
+    check()
+
+
+def test_batch_sums_are_equal_before_and_after_compaction(spark, scratch_dir):
+    def add(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    def write(log, batch, n):
+        log.write(spark.createDataFrame([("a", n), (str(batch), 1)], "k string, n long"), batch)
+
+    def got(log):
+        return {r.k: r.n for r in log.read().collect()}
+
+    path = os.path.join(scratch_dir, "sums")
+    log = BatchSums(spark, path, add, "k string, n long", every=4)
+    assert got(log) == {}
+    expected = {"a": 0}
+    for batch in range(14):
+        write(log, batch, batch)
+        write(log, batch, batch)  # a replay replaces its own sums
+        expected["a"] += batch
+        expected[str(batch)] = 1
+        assert got(log) == expected
+    assert finished(spark, path, "total_to") == [3, 7, 11]
+    assert finished(spark, path, "batch_id") == [7, 8, 9, 10, 11, 12, 13]
+    os.makedirs(os.path.join(path, "total_to=12"))  # a total whose write never ended
+    os.makedirs(os.path.join(path, "batch_id=14"))
+    assert got(BatchSums(spark, path, add, "k string, n long")) == expected
+
+
+def test_readers_keep_the_old_snapshot_until_the_new_one_is_whole(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "snapshot")
+    snapshot = Snapshot(spark, path)
+    for n in range(4):
+        snapshot.publish(spark.range(n + 1))
+        assert snapshot.read().count() == n + 1
+    before = snapshot.read()
+    os.makedirs(os.path.join(path, "version=4"))  # a version whose write never ended
+    assert Snapshot(spark, path).read().count() == before.count() == 4
+    snapshot.publish(spark.range(9))
+    assert before.count() == 4 and snapshot.read().count() == 9
 
 
 def test_streams_read_tables_stored_as_part_files(spark, small_dir, scratch_dir):
@@ -196,8 +254,7 @@ def test_footfall_snapshot_survives_restart(spark, small_dir, scratch_dir, feed_
     parts, schema = feed_parts
     landing = os.path.join(scratch_dir, "landing")
     out = os.path.join(scratch_dir, "snapshot")
-    dim = enrich.rack_category_dim(spark.read.parquet(f"{small_dir}/racks.parquet"),
-                                   spark.read.parquet(f"{small_dir}/categories.parquet"))
+    dim = small_dim(spark, small_dir)
 
     def run():
         P.footfall_snapshot(read_folder_stream(spark, landing, schema, 1), dim, out).awaitTermination()
@@ -208,7 +265,7 @@ def test_footfall_snapshot_survives_restart(spark, small_dir, scratch_dir, feed_
     run()
     replay_last_batch(os.path.join(out, "_checkpoint"))
     run()
-    assert_same(spark.read.parquet(f"{out}/snapshot"), duck(small_dir), sql_text("footfall_snapshot_files"))
+    assert_same(Snapshot(spark, f"{out}/snapshot").read(), duck(small_dir), sql_text("footfall_snapshot_files"))
 
 
 def test_archive_has_each_line_once_after_restart(spark, small_dir, scratch_dir, feed_parts):
