@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from aislewise.functions import calendar as cal
 from aislewise.functions.parse import allergy_label
+from aislewise.operators.enrich import product_semi_join
 
 
 def user_purchase_profile(line_cats: DataFrame) -> DataFrame:
@@ -40,3 +42,27 @@ def user_allergens(indicator_lines: DataFrame, verdict: DataFrame) -> DataFrame:
             .select("user_id", "product_id")
             .join(flagged, "user_id", "left_semi")
             .distinct())
+
+
+def allergy_detected(indicator_lines: DataFrame) -> DataFrame:
+    """When each flagged user's allergy showed: the time of the second indicator
+    line.  Each task keeps a user's first two lines, not all of them."""
+    turn = F.row_number().over(Window.partitionBy("user_id").orderBy("ts"))
+    return (indicator_lines.where(F.col("user_id").isNotNull()).select("user_id", "ts")
+            .withColumn("turn", turn).where(F.col("turn") <= 2).where(F.col("turn") == 2)
+            .select("user_id", F.col("ts").alias("detected_at")))
+
+
+def later_allergen_lines(lines: DataFrame, detected: DataFrame, allergens: DataFrame) -> DataFrame:
+    """Lines of listed allergens that a flagged user bought after detection."""
+    bought = product_semi_join(lines, allergens).select("user_id", "ts", "product_id")
+    return bought.join(detected, "user_id").where(F.col("ts") > F.col("detected_at"))
+
+
+def allergy_follow_up(later_lines: DataFrame, detected: DataFrame) -> DataFrame:
+    """Per flagged user, the allergen lines and products bought after detection."""
+    bought = later_lines.groupBy("user_id").agg(
+        F.count("*").alias("allergen_lines"), F.size(F.collect_set("product_id")).cast("long").alias("products"),
+        F.max("ts").alias("last_ts"))
+    return (detected.join(bought, "user_id", "left").fillna(0, ["allergen_lines", "products"])
+            .select("user_id", "detected_at", "allergen_lines", "products", "last_ts"))

@@ -170,3 +170,18 @@ def category_dwell(pings: DataFrame, dim: DataFrame) -> DataFrame:
             .agg(F.sum("dwell_s").alias("dwell_s"))
             .groupBy("store_id", "date", "category_name")
             .agg(F.sum("dwell_s").alias("dwell_s"), F.count("*").alias("shoppers")))
+
+
+def visitor_retention(pings: DataFrame) -> DataFrame:
+    """How many shoppers first seen in a store in one month come back in later
+    ones: a row per store, first month and number of months after it.
+
+    A shopper's pings become a set of months before the shuffle, so the number of
+    pings does not matter."""
+    months = (pings.where(F.col("user_id").isNotNull()).groupBy("store_id", "user_id")
+              .agg(F.collect_set(F.trunc("ts", "month")).alias("months"))
+              .select("store_id", F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")))
+    later = (F.year("month") * 12 + F.month("month") - F.year("cohort_month") * 12 - F.month("cohort_month")).cast("int")
+    counts = months.groupBy("store_id", "cohort_month", later.alias("months_later")).agg(F.count("*").alias("shoppers"))
+    cohort = Window.partitionBy("store_id", "cohort_month")
+    return counts.withColumn("retained_pct", 100.0 * F.col("shoppers") / F.max("shoppers").over(cohort))

@@ -9,6 +9,7 @@ from aislewise.operators import allergy
 from aislewise.plans.common import Inputs
 from aislewise.session import job_folder
 from aislewise.sinks.files import write_batch_folder
+from aislewise.sinks.outbox import send_new_alerts
 
 
 def user_purchase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +63,19 @@ def run_allergy_job(spark: SparkSession, data_dir: str, out_dir: str, run: int =
 def allergy_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the allergy job in a fresh folder and return the verdicts."""
     return run_allergy_job(spark, data_dir, job_folder(spark, "allergy_detection"))
+
+
+def run_follow_up(spark: SparkSession, data_dir: str, outbox: str) -> DataFrame:
+    """Follow up flagged shoppers and warn each once, through ``outbox``, of
+    every listed allergen that they bought since their allergy showed."""
+    i = Inputs(spark, data_dir)
+    detected = allergy.allergy_detected(i.indicator_lines())
+    later = allergy.later_allergen_lines(i.order_lines(("product_id",)), detected, i.table("allergens"))
+    send_new_alerts(later, outbox)
+    return allergy.allergy_follow_up(later, detected)
+
+
+def allergy_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged shoppers, when their allergy showed, and what listed allergens
+    they bought afterwards; warnings go to a fresh outbox."""
+    return run_follow_up(spark, data_dir, f"{job_folder(spark, 'allergy_follow_up')}/outbox")

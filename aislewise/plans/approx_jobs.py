@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.operators import approx, propensity
+from aislewise.operators import approx, forecast, propensity
 from aislewise.plans.common import Inputs
 from aislewise.session import checkpoint_root
 
@@ -32,3 +32,12 @@ def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     # the lineage with a reliable checkpoint in the shared folder.
     visits = propensity.visit_features(i.pings, i.dim(), i.checkouts).checkpoint()
     return propensity.train_and_score(visits)
+
+
+def footfall_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily footfall of each store for the next four weeks, and a test of the
+    forecast on the last four."""
+    checkpoint_root(spark)
+    # The fit passes over the daily counts many times.
+    daily = forecast.daily_footfall(Inputs(spark, data_dir).pings).checkpoint()
+    return forecast.footfall_forecast(daily)

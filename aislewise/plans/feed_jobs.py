@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from aislewise.functions.text import tokenize
 from aislewise.operators import decode
+from aislewise.operators.history import StoreHistory
 from aislewise.plans.common import Inputs
 from aislewise.session import job_folder
 from aislewise.sinks.catalog import save_table
@@ -95,3 +96,10 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     document texts."""
     docs = Inputs(spark, data_dir).table("documents").select("text")
     return tokenize(docs).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def store_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the stored history from the raw feed in a fresh folder and return
+    the report of each store day."""
+    history = StoreHistory(spark, job_folder(spark, "store_history_rebuild"))
+    return history.rebuild(Inputs(spark, data_dir).feed)

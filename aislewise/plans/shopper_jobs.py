@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.operators import shoppers
+from aislewise.operators import movement, shoppers
 from aislewise.plans.common import Inputs
 from aislewise.sources.catalog import sql_over_view
 
@@ -78,3 +78,25 @@ def category_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time spent and shoppers per store, day and category."""
     i = Inputs(spark, data_dir)
     return shoppers.category_dwell(i.pings, i.dim())
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shoppers first seen in a month who come back in each later month."""
+    return shoppers.visitor_retention(Inputs(spark, data_dir).pings)
+
+
+def rack_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves from rack to rack within visits, for the store layout."""
+    i = Inputs(spark, data_dir)
+    return movement.rack_moves(i.pings, i.table("racks"))
+
+
+def rack_to_till_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines traced back to a ping at their rack, and the time between."""
+    i = Inputs(spark, data_dir)
+    return movement.rack_to_till_time(i.line_categories(("category_id",)), i.pings, i.dim())
+
+
+def store_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most shoppers in a store at one time, per day."""
+    return movement.peak_occupancy(Inputs(spark, data_dir).pings)

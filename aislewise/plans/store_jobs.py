@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators import footfall, quality, tables
+from aislewise.operators import baskets, footfall, quality, tables
 from aislewise.plans.common import MEASURE_FIELDS, Inputs
 
 # Report date used when a caller names none.
@@ -197,3 +197,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkouts whose invoice totals disagree with their lines."""
     return quality.invoice_mismatches(Inputs(spark, data_dir).checkouts)
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories bought together in a store, with their lift over chance."""
+    return baskets.category_affinity(Inputs(spark, data_dir).line_categories(("category_id",)))
