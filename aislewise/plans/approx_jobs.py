@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.operators import approx, forecast, propensity
+from aislewise.operators import approx, forecast, propensity, recommend
 from aislewise.plans.common import Inputs
 from aislewise.session import checkpoint_root
 
@@ -41,3 +41,10 @@ def footfall_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     # The fit passes over the daily counts many times.
     daily = forecast.daily_footfall(Inputs(spark, data_dir).pings).checkpoint()
     return forecast.footfall_forecast(daily)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each shopper that they have not bought yet."""
+    checkpoint_root(spark)
+    lines = Inputs(spark, data_dir).order_lines(("product_id",))
+    return recommend.product_recommendations(recommend.purchases(lines))
