@@ -1,7 +1,7 @@
 """Training documents that hold test items, copied or edited.
 
-Runs of three words that are rare in the corpus seed candidate places in each
-document; Smith-Waterman alignment of words then scores how much of the test
+Runs of two or three words that are rare in the corpus seed candidate places in
+each document; Smith-Waterman alignment of words then scores how much of the test
 item stands there, through changed, added and missing words.  An item counts as
 found when a large share of it is there, or a stretch too long for chance.
 """
@@ -17,8 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"\w+")
-SEED_WORDS = 3
+#: Chinese, Japanese, Thai, Lao, Burmese and Khmer put no spaces between words;
+#: there each character counts as one.
+UNSPACED = (r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u2FDF\u3005-\u3007\u3040-\u30FF\u3400-\u4DBF"
+            r"\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9D\U00020000-\U0003FFFF")
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
+SEED_WORDS = (2, 3)
+#: Stands for the third word in the key of a run of two.
+NO_WORD = (1 << 21) - 1
 MATCH, MISMATCH, GAP = 2, -1, -1
 CELLS = 1 << 19
 #: Text of test items, in characters, that one scan of the documents searches
@@ -43,23 +49,30 @@ class TestItems:
         self.ids, self.numbers, self.words = [], {}, []
         for item_id, text in zip(ids, texts):
             words = words_of(text)
-            if len(words) >= SEED_WORDS:
+            if len(words) >= SEED_WORDS[0]:
                 self.ids.append(item_id)
                 self.words.append(np.array([self.numbers.setdefault(w, len(self.numbers))
                                             for w in words], np.int64))
 
     def choose_seeds(self, counts: np.ndarray, total: int, chance: float) -> None:
-        """Keep the runs expected at less than ``chance`` of all words if words
-        came independently; an item without such a run keeps all of its own."""
+        """Keep the runs expected at less than ``chance`` of all words, a
+        hundredth of it for two words, if words came independently; an item
+        without such a run keeps all of its longest ones."""
         share = np.maximum(counts, 1) / max(total, 1)
         keys, owners, places = [], [], []
         for item, words in enumerate(self.words):
-            likely = np.prod([share[words[i:len(words) - SEED_WORDS + 1 + i]] for i in range(SEED_WORDS)], axis=0)
-            at = np.flatnonzero(likely < chance)
-            at = at if len(at) else np.arange(len(likely))
-            keys.append(self.runs(words)[at])
-            owners.append(np.full(len(at), item))
-            places.append(at)
+            kept = []
+            for size in SEED_WORDS:
+                if len(words) >= size:
+                    likely = np.prod([share[words[i:len(words) - size + 1 + i]] for i in range(size)], axis=0)
+                    kept.append((size, np.flatnonzero(likely < chance * 100.0 ** (size - SEED_WORDS[-1]))))
+            if not any(len(at) for _, at in kept):
+                size = min(len(words), SEED_WORDS[-1])
+                kept = [(size, np.arange(len(words) - size + 1))]
+            for size, at in kept:
+                keys.append(self.runs(words, size)[at])
+                owners.append(np.full(len(at), item))
+                places.append(at)
         self.keys, self.owners, self.places = (np.concatenate(x) if x else np.empty(0, np.int64)
                                                for x in (keys, owners, places))
         order = np.argsort(self.keys, kind="stable")
@@ -72,22 +85,27 @@ class TestItems:
         return np.fromiter((get(w, -1) for w in words), np.int64, len(words))
 
     @staticmethod
-    def runs(words: np.ndarray) -> np.ndarray:
-        """A 63-bit key for each run of three word numbers; -1 where one of
-        them is unknown."""
-        a, b, c = words[:-2], words[1:-1], words[2:]
+    def runs(words: np.ndarray, size: int) -> np.ndarray:
+        """A 63-bit key for each run of two or three word numbers; -1 where one
+        of them is unknown."""
+        last = len(words) - size + 1
+        a, b, c = words[:last], words[1:last + 1], words[2:] if size == 3 else np.int64(NO_WORD)
         return np.where((a | b | c) < 0, -1, (a << 42) | (b << 21) | c)
 
     def candidates(self, words: np.ndarray) -> list[tuple[int, int, int]]:
         """``(item, first, last + 1)``: places of a document to align."""
-        if len(words) < SEED_WORDS or not len(self.keys):
+        if not len(self.keys):
             return []
-        runs = self.runs(words)
-        low = np.searchsorted(self.keys, runs)
-        hit = np.flatnonzero(self.keys[np.minimum(low, len(self.keys) - 1)] == runs)
+        sizes = [size for size in SEED_WORDS if len(words) >= size]
+        runs = np.concatenate([np.empty(0, np.int64), *(self.runs(words, size) for size in sizes)])
+        at = np.concatenate([np.empty(0, np.int64), *(np.arange(len(words) - size + 1) for size in sizes)])
+        known = np.flatnonzero(runs >= 0)
+        low = np.searchsorted(self.keys, runs[known])
+        hit = known[self.keys[np.minimum(low, len(self.keys) - 1)] == runs[known]]
         if not len(hit):
             return []
-        low, high = low[hit], np.searchsorted(self.keys, runs[hit], "right")
+        low, high = np.searchsorted(self.keys, runs[hit]), np.searchsorted(self.keys, runs[hit], "right")
+        hit = at[hit]
         entry = np.repeat(low, high - low) + _counted(high - low)
         item, begin = self.owners[entry], np.repeat(hit, high - low) - self.places[entry]
         order = np.lexsort((begin, item))
@@ -169,7 +187,8 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.5,
     copied in part, alignments worth ``least_words`` copied words or more,
     whatever share of the item that is.  Words are compared in
     lower case without punctuation.  Null and empty texts hold no item; items
-    that are null or have fewer than three words are not searched for.
+    that are null or a single word are not searched for.  In scripts without
+    spaces each character is a word.
     Repeated rows give repeated results, equal items each their own.  Existing
     columns of these names are replaced; all others pass through.
     """

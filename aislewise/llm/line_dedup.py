@@ -15,7 +15,7 @@ def _lines(text: Column) -> Column:
 def line_windows(docs: DataFrame) -> DataFrame:
     """A row for each run of three consecutive lines: two independent hashes
     of the lines without outer white space, the document and the position."""
-    lines = F.transform(_lines(F.col("text")), lambda x: F.trim(x))
+    lines = F.transform(_lines(F.col("text")), lambda x: F.btrim(x, F.lit(" \t\r\f\v")))
     starts = F.when(F.size("lines") >= WINDOW, F.sequence(F.lit(0), F.size("lines") - WINDOW))
 
     def hashes(at: Column) -> Column:

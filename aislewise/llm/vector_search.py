@@ -56,19 +56,22 @@ class VectorLists:
     def assign(self, vectors: pd.Series) -> pd.Series:
         return pd.Series((unit_rows(vectors) @ self.centroids.T).argmax(axis=1).astype(np.int32))
 
-    def route(self, vectors: pd.Series, neighbours: int) -> pd.DataFrame:
-        """The lists to probe, and a squared distance within which they hold
-        enough neighbours, known from the sample's vectors in them."""
+    def route(self, vectors: pd.Series, neighbours: int, sizes: np.ndarray) -> pd.DataFrame:
+        """The lists to probe, more where they are small (``sizes``), and a
+        squared distance within which they hold enough neighbours, known from
+        the sample's vectors in them."""
         x = unit_rows(vectors)
-        lists = np.argsort(-(x @ self.centroids.T), axis=1, kind="stable")[:, :self.probes]
+        lists = np.argsort(-(x @ self.centroids.T), axis=1, kind="stable")
+        needed = 1 + (np.cumsum(sizes[lists], axis=1) <= neighbours).sum(axis=1)
+        counts = np.minimum(np.maximum(needed, self.probes), lists.shape[1])
         probed = np.zeros((len(x), len(self.centroids)), bool)
-        np.put_along_axis(probed, lists, True, axis=1)
+        np.put_along_axis(probed, lists, np.arange(lists.shape[1]) < counts[:, None], axis=1)
         reach = np.full(len(x), np.inf)
         if len(self.sample) > neighbours:
             for a in range(0, len(x), 256):
                 apart = np.where(probed[a:a + 256][:, self.own], 2 - 2 * (x[a:a + 256] @ self.sample.T), np.inf)
                 reach[a:a + 256] = np.partition(apart, neighbours, axis=1)[:, neighbours] + 1e-6
-        return pd.DataFrame({"lists": list(lists.astype(np.int32)), "reach": reach})
+        return pd.DataFrame({"lists": [row[:n] for row, n in zip(lists.astype(np.int32), counts)], "reach": reach})
 
     def search(self, queries: np.ndarray, reach: np.ndarray, vectors: np.ndarray,
                neighbours: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,27 +133,34 @@ def nearest_vectors(vectors: DataFrame, asked, neighbours: int = 5, recall: floa
     ``score`` is the cosine of the original vectors in double precision; ties
     go to the smaller ``vec_id``.  ``recall`` is the share of true neighbours
     aimed at when the number of probed lists is chosen.  Every vector is
-    indexed.  Equal vectors are searched once and share the outcome.  Rows that
+    indexed, and every query gets ``neighbours`` rows, or all others if there are
+    fewer: those left short by a dropped candidate are searched again without
+    dropping any.  Equal vectors are searched once and share the outcome.  Rows that
     ``usable_vectors`` leaves out take no part; an empty table gives no rows.
     """
     spark = vectors.sparkSession
     every = durable(usable_vectors(vectors).withColumn("asked", asked))
-    kinds = every.groupBy("embedding").agg(F.min("vec_id").alias("key"), F.max("asked").alias("asked"))
+    kinds = every.groupBy("embedding").agg(F.min("vec_id").alias("key"), F.max("asked").alias("asked"),
+                                           F.count("*").alias("copies"))
     sample = kinds.orderBy(F.xxhash64("key"), "key").limit(FIT_ROWS).select("embedding").toPandas()
     if sample.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    lists = spark.sparkContext.broadcast(
-        VectorLists(unit_rows(sample["embedding"]), every.count(), neighbours, recall))
+    total = every.count()
+    lists = spark.sparkContext.broadcast(VectorLists(unit_rows(sample["embedding"]), total, neighbours, recall))
 
     @F.pandas_udf("int")
     def assign(rows: pd.Series) -> pd.Series:
         return lists.value.assign(rows)
 
+    dealt = durable(kinds.withColumn("list", assign("embedding")))
+    sizes = np.zeros(len(lists.value.centroids), np.int64)
+    for row in dealt.groupBy("list").agg(F.sum("copies").alias("n")).collect():
+        sizes[row["list"]] = row["n"]
+
     @F.pandas_udf("lists array<int>, reach double")
     def route(rows: pd.Series) -> pd.DataFrame:
-        return lists.value.route(rows, neighbours)
+        return lists.value.route(rows, neighbours, sizes)
 
-    dealt = durable(kinds.withColumn("list", assign("embedding")))
     routed = durable(dealt.where("asked").select("key", "embedding", route("embedding").alias("to"))
                      .select(F.col("key").alias("query"), F.col("embedding").alias("wanted"), "to.reach",
                              F.explode("to.lists").alias("list")))
@@ -158,15 +168,6 @@ def nearest_vectors(vectors: DataFrame, asked, neighbours: int = 5, recall: floa
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("list").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias(name))
 
-    # One row for each of at most MOST_LISTS lists.
-    shares = F.broadcast(blocks(dealt, "vector_blocks").join(blocks(routed, "query_blocks"), "list"))
-
-    def share(rows: DataFrame, key: str, own: str, other: str):
-        return (rows.join(shares, "list")
-                .withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}s")).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-                .drop(f"{own}s", f"{other}s").groupBy("list", "vector_block", "query_block"))
-
     def search(found: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if found.empty or queries.empty:
             return pd.DataFrame({"query": [], "key": [], "score": []})
@@ -175,17 +176,37 @@ def nearest_vectors(vectors: DataFrame, asked, neighbours: int = 5, recall: floa
         return pd.DataFrame({"query": queries["query"].to_numpy()[i], "key": found["key"].to_numpy()[j],
                              "score": cosine(q[i], x[j])})
 
-    pairs = (share(dealt.select("key", "embedding", "list"), "key", "vector_block", "query_block")
-             .cogroup(share(routed, "query", "query_block", "vector_block"))
-             .applyInPandas(search, "query long, key long, score double"))
     # Only the first few of equal vectors can be among the nearest.
     members = every.join(kinds.select("embedding", "key"), "embedding").select("vec_id", "key", "asked")
     turn = F.row_number().over(Window.partitionBy("key").orderBy("vec_id"))
     first = members.withColumn("turn", turn).where(F.col("turn") <= neighbours + 1).select("vec_id", "key")
-    nearest = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    found = (pairs.join(first, "key").withColumn("turn", F.row_number().over(nearest))
-             .where(F.col("turn") <= neighbours + 1).select("query", "vec_id", "score"))
     queries = members.where("asked").select(F.col("vec_id").alias("query_id"), F.col("key").alias("query"))
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (queries.join(found, "query").where("query_id != vec_id").withColumn("rank", place)
-            .where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score"))
+
+    def answers(routed: DataFrame) -> DataFrame:
+        # One row for each of at most MOST_LISTS lists.
+        shares = F.broadcast(blocks(dealt, "vector_blocks").join(blocks(routed, "query_blocks"), "list"))
+
+        def share(rows: DataFrame, key: str, own: str, other: str):
+            return (rows.join(shares, "list")
+                    .withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}s")).cast("int"))
+                    .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+                    .drop(f"{own}s", f"{other}s").groupBy("list", "vector_block", "query_block"))
+
+        pairs = (share(dealt.select("key", "embedding", "list"), "key", "vector_block", "query_block")
+                 .cogroup(share(routed, "query", "query_block", "vector_block"))
+                 .applyInPandas(search, "query long, key long, score double"))
+        nearest = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+        found = (pairs.join(first, "key").withColumn("turn", F.row_number().over(nearest))
+                 .where(F.col("turn") <= neighbours + 1).select("query", "vec_id", "score"))
+        place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return (queries.join(found, "query").where("query_id != vec_id").withColumn("rank", place)
+                .where(F.col("rank") <= neighbours))
+
+    found = durable(answers(routed))
+    whole = found.where(F.col("rank") == min(neighbours, total - 1)).select("query_id")
+    short = durable(queries.join(whole, "query_id", "left_anti")) if total > 1 else queries.limit(0)
+    if not short.isEmpty():
+        again = routed.join(short.select("query").distinct(), "query", "left_semi").withColumn("reach", F.lit(float("inf")))
+        found = found.join(short, "query_id", "left_anti").unionByName(
+            answers(again).join(short.select("query_id"), "query_id", "left_semi"))
+    return found.select("query_id", "rank", "vec_id", "score")

@@ -105,6 +105,23 @@ def test_later_three_line_windows_go(spark):
     assert got == {1: ("a\nb\nc\nd\nx", 0), 2: ("q\nr", 4), 3: ("a\nb", 0), 4: ("z", 3)}
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    pick = random.Random(6)
+    texts = ["\n".join(pick.choice([" ", "\t", ""]) + pick.choice("abcd") + pick.choice(["", " ", "\r"])
+                       for _ in range(pick.randint(1, 9))) for _ in range(60)] + [None, "", "a\r\nb\r\nc", "a\n\tb\nc"]
+    seen, expected = set(), {}
+    for doc_id, text in enumerate(texts):
+        lines = (text or "").split("\n")
+        plain, covered = [line.strip(" \t\r") for line in lines], set()
+        for i in range(len(lines) - 2):
+            if tuple(plain[i:i + 3]) in seen:
+                covered |= {i, i + 1, i + 2}
+            seen.add(tuple(plain[i:i + 3]))
+        expected[doc_id] = (None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in covered), len(covered))
+    docs = spark.createDataFrame(list(enumerate(texts)), DOC)
+    assert {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(docs).collect()} == expected
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     texts = [words(i % 40, 60) + f" end{i % 3}" * (i % 4) for i in range(160)] + [None, "", "one two"]
     docs = spark.createDataFrame(list(enumerate(texts)), DOC)
@@ -216,6 +233,41 @@ def test_long_items_copied_in_part_are_found(spark):
     assert got[1][1][0] == pytest.approx(200 / 450, abs=0.02)
 
 
+def test_items_without_spaces_and_short_items_are_found(spark):
+    # Made up for the test.
+    clauses = "駅前の店で赤い傘を買った、雨はまだ降らない、明日は山へ行く"
+    docs = spark.createDataFrame([(1, "昨日は忙しかったが" + clauses + "と友人は言った。" + words(1, 50)),
+                                  (2, "赤い花を見た。" + words(2, 50)), (3, words(3, 80) + " Quartz, pelican " + words(4, 80)),
+                                  (4, "quartz " + words(5, 80) + " pelican"), (5, "雨はまだ降らないので")], DOC)
+    benchmark = spark.createDataFrame([(1, clauses), (2, "quartz pelican"), (3, "雨はまだ降らない"), (4, "quartz")],
+                                      "item_id long, text string")
+    got = {r.doc_id: r.item_ids for r in decontamination.find_test_items(docs, benchmark).collect()}
+    assert got == {1: [1, 3], 2: [], 3: [2], 4: [], 5: [3]}
+
+
+def test_seeds_miss_nothing_that_alignment_of_all_pairs_finds(spark):
+    pick = random.Random(8)
+
+    def edited(item, share):
+        out = []
+        for word in item.split():
+            roll = pick.random()
+            out += [] if roll < share / 3 else [word + "x"] if roll < share * 2 / 3 else [word, "new"] if roll < share else [word]
+        return " ".join(out)
+
+    items = [words(200 + i, 8 + 3 * i) for i in range(15)]
+    texts = [words(300 + i, 150) + " " + edited(items[i % 15], i % 4 * 0.1) + " " + words(400 + i, 100) for i in range(60)]
+    texts += [words(500 + i, 300) for i in range(20)]
+    got = decontamination.find_test_items(spark.createDataFrame(list(enumerate(texts)), DOC), spark.createDataFrame(
+        list(enumerate(items)), "item_id long, text string")).collect()
+    numbers = {}
+    whole = [np.array([numbers.setdefault(w, len(numbers)) for w in t.split()]) for t in items + texts]
+    for r in got:
+        scores = decontamination.align(whole[:15], [whole[15 + r.doc_id]] * 15)
+        assert r.item_ids == np.flatnonzero(scores >= 0.5).tolist()
+        assert r.scores == pytest.approx(scores[r.item_ids].tolist())
+
+
 def test_alignment_equals_the_textbook_recurrence():
     pick = np.random.default_rng(3)
     items = [pick.integers(0, 6, n) for n in (3, 8, 15, 8)]
@@ -250,6 +302,24 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert {r.query_id for r in found} == set(range(0, 1500, 50))
 
 
+def test_every_query_gets_its_neighbours(spark):
+    # Fifteen clusters of 100 vectors and, far off, one of 3 with a query in it.
+    pick = np.random.default_rng(7)
+    centres = 10 * pick.standard_normal((16, 12))
+    x = np.concatenate([centres[:15].repeat(100, axis=0), centres[15:].repeat(3, axis=0)]) + 0.05 * pick.standard_normal((1503, 12))
+    rows = [(i, v.tolist(), "x", 1) for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows + rows[:2], "vec_id long, embedding array<double>, query string, rank int")
+    for some, count in ((table, 1503), (table.where("vec_id >= 1499"), 4), (table.where("vec_id = 1500"), 1), (table.limit(0), 0)):
+        found = vector_search.nearest_vectors(some, F.col("vec_id") % 50 == 0).collect()
+        got = {}
+        for r in sorted(found, key=lambda r: (r.query_id, r.rank)):
+            got.setdefault(r.query_id, []).append(r.vec_id)
+        assert all(len(ids) == len({*ids} - {q}) == min(5, count - 1) for q, ids in got.items())
+        assert len(got) == (31 if count == 1503 else int(count == 4))
+        if count > 1:
+            assert {*got[1500][:2]} == {1501, 1502}
+
+
 def test_classifiers_on_held_out_rows(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{path}/labels.parquet")
