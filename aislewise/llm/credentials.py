@@ -8,6 +8,7 @@ ordinary identifiers, can hardly shorten it.
 
 from __future__ import annotations
 
+import functools
 import random
 import re
 
@@ -61,22 +62,38 @@ def _letters(size: int) -> str:
 LEAD = IDENTIFIERS[:AROUND] + _letters(1000)
 
 
-def novelty(candidate: str, around: str) -> float:
-    """Compressed bytes that ``candidate`` adds to the text around it, as a
-    share of what a random string of its length adds at least: a byte for each
-    of the first 40 characters and, once their codes are known, 0.78 for more.
+#: Words in capitals, and capitals that begin a word.  They are read as small
+#: letters, so that constants and class names count as ordinary words.
+CAPITALS = re.compile(r"(?<![A-Za-z])[A-Z]{3,}(?![A-Za-z])|(?<![A-Z])[A-Z](?=[a-z]{2,})")
+
 
-    Other long strings around it do not count: random ones would make the
-    characters of any credential beside them look ordinary."""
-    text = LEAD + CANDIDATE.sub(" ", around)
-    coder = zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
+@functools.cache
+def _coder() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
         IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-    before, after = (len(coder.compress(t.encode("utf-8", "replace"))) for t in (text, text + candidate))
+
+
+def novelty(candidate: str, around: str = "") -> float:
+    """Compressed bytes that ``candidate`` adds to the text around it, as a
+    share of what a random string of its length adds at least: a byte for each
+    of the first 40 characters and, once their codes are known, 0.78 for more."""
+    text, more = (CAPITALS.sub(lambda m: m[0].lower(), t) for t in (LEAD + around, candidate))
+    before, after = (len(_coder().compress(t.encode("utf-8", "replace"))) for t in (text, text + more))
     return (after - before) / (min(len(candidate), 40) + 0.78 * max(0, len(candidate) - 40))
 
 
 def secret_spans(text: str, least: float = 0.95) -> list[tuple[int, int, int]]:
-    """``(start, end, kind)`` of all secrets, in order; kinds count from 0."""
+    """``(start, end, kind)`` of all secrets, in order; kinds count from 0.
+
+    A string near a sensitive word has to be novel both by itself and within its
+    surroundings.  Other strings there that are novel by themselves are left out:
+    random ones would make the characters of any credential beside them look
+    ordinary, while code that uses a name helps to recognise it."""
+    alone = functools.cache(novelty)
+
+    def known_text(around: str) -> str:
+        return CANDIDATE.sub(lambda m: " " if alone(m[0]) >= least else m[0], around)
+
     spans = [(m.start(), m.end(), 0) for m in ASSIGNED.finditer(text)
              if m.end(1) - m.start(1) >= LEAST_ASSIGNED]
     spans += [(m.start(), m.end(), 1) for m in ACCESS_KEY.finditer(text)
@@ -94,7 +111,7 @@ def secret_spans(text: str, least: float = 0.95) -> list[tuple[int, int, int]]:
             value = found[0]
             if known == len(spans) or spans[known][0] >= done:
                 around = text[max(0, start - AROUND):start] + text[done:done + AROUND]
-                if novelty(value, around) >= least:
+                if alone(value) >= least and novelty(value, known_text(around)) >= least:
                     novel.append((start, done, 3))
             found = CANDIDATE.search(text, done)
     return sorted(spans + novel, key=lambda s: (s[0], s[2]))

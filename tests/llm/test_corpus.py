@@ -1,9 +1,11 @@
 """Corpus operators against brute-force versions, on small rows made up for
 the tests: nulls, empty and long texts, repeated rows and clashing columns."""
 
+import glob
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -212,6 +214,33 @@ def test_secrets_in_a_list_do_not_hide_each_other():
     assert [text[a:b] for a, b, _ in credentials.secret_spans(text)] == keys
 
 
+def test_code_names_are_not_secrets():
+    # Every long string of some library sources; the few random ones in them are keys of examples.
+    files = sorted(glob.glob(os.path.join(os.path.dirname(os.__file__), "*.py")))[::3]
+    names, found = set(), set()
+    for path in files:
+        with open(path, encoding="utf-8", errors="replace") as f:
+            text = f.read()
+        names |= set(credentials.CANDIDATE.findall(text))
+        found |= {text[a:b] for a, b, k in credentials.secret_spans(text) if k == 3}
+    assert len(names) > 2000 and len(found) < 0.01 * len(names), found
+
+
+def test_base_kinds_equal_plain_patterns():
+    # Credentials made up for the test, glued together at random.
+    pick = random.Random(4)
+    parts = ["password", "Secret", "apikey", "API_KEY", "token", "'", '"', " ", "=", ":", "x9Y", "abcdef12", "AKIA", "Q7" * 9,
+             "0af3" * 7, "é", "\n", ".", "-"]
+    for _ in range(3000):
+        text = "".join(pick.choices(parts, k=14))
+        expected = []
+        for kind, pattern, group, least in ((0, r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""", 1, 6),
+                                            (1, "AKIA[A-Z0-9]+", 0, 20), (2, "[0-9a-f]+", 0, 24)):
+            flags = re.ASCII | (re.IGNORECASE if kind == 0 else 0)
+            expected += [(*m.span(), kind) for m in re.finditer(pattern, text, flags) if len(m[group]) >= least]
+        assert [s for s in credentials.secret_spans(text) if s[2] < 3] == sorted(expected, key=lambda s: (s[0], s[2])), text
+
+
 def test_edited_test_items_are_found(spark):
     item = words(70, 40).split()
     edited = item[:9] + ["changed"] + item[10:20] + item[22:30] + ["new", "words"] + item[30:]
