@@ -20,7 +20,7 @@ import os
 import pickle
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,6 +40,9 @@ MERGE_AT = 1 << 22
 #: Size of a block of models: its n-grams times its languages.  This many take
 #: about 150 MB of arrays.
 BLOCK_CELLS = 1 << 23
+#: Text, in characters, that is scored at once where models come in several
+#: blocks, so that each block is loaded once for much text.
+GATHERED_CHARS = 1 << 25
 
 _codes: np.ndarray | None = None
 
@@ -329,6 +332,27 @@ class LanguageModels:
         return out
 
 
+def gathered(batches: Iterator[pd.Series], chars: int) -> Iterator[list[pd.Series]]:
+    """Consecutive batches of texts, together at least ``chars`` long."""
+    some, size = [], 0
+    for texts in batches:
+        some.append(texts)
+        size += sum(len(t) for t in texts if isinstance(t, str))
+        if size >= chars:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
+def consecutive(rows: pd.DataFrame, sizes: Iterable[int]) -> Iterator[pd.DataFrame]:
+    """``rows`` in consecutive parts of the given sizes."""
+    first = 0
+    for size in sizes:
+        yield rows.iloc[first:first + size]
+        first += size
+
+
 def plan_blocks(sizes: dict[str, int], cells: int) -> list[tuple[list[str], int]]:
     """Languages to fit together, and the parts to split them into, given how
     many n-grams each has.  Only a language alone in its block is split."""
@@ -385,8 +409,10 @@ def identify_language(docs: DataFrame, models: LanguageModels, tolerance: float
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     @F.pandas_udf("lang_pred string, score double, bits_per_letter double, accepted boolean")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return shared.value.predict(texts, tolerance)
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        models = shared.value
+        for texts in gathered(batches, GATHERED_CHARS if models.files else 0):
+            yield from consecutive(models.predict(pd.concat(texts, ignore_index=True), tolerance), map(len, texts))
 
     names = ["lang_pred", "score", "bits_per_letter", "accepted"]
     rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in names]

@@ -166,6 +166,43 @@ class SuffixLevels:
                 self.repeated[own[others[at] == keys]] = True
 
 
+def _deal_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Give each share of a common anchor the hashes of its own strings, so that
+    a stretch isn't copied to every share.  Other stretches pass as they are."""
+    for batch in batches:
+        wide = batch["shares"] > 1
+        yield batch[~wide].drop(columns="shares").assign(share=0, starts=None, hashes=None)
+        rows = []
+        for row in batch[wide].itertuples(index=False):
+            hashes = ByteHashes(np.frombuffer(row.bytes, np.uint8)).of_all(MATCH)
+            share = hashes % np.uint64(row.shares)
+            order = np.argsort(share, kind="stable")
+            kinds, begin = np.unique(share[order], return_index=True)
+            rows += [(row.id_key, row.version, row.first, row.anchor, None, int(k), own.astype(np.int32).tobytes(),
+                      hashes[own].tobytes()) for k, own in zip(kinds, np.split(order, begin[1:]))]
+            if len(rows) > 10_000:
+                yield pd.DataFrame(rows, columns=DEALT)
+                rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=DEALT)
+
+
+DEALT = ["id_key", "version", "first", "anchor", "bytes", "share", "starts", "hashes"]
+
+
+def _strings(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strings of some stretches: how many each has, their places in it, and
+    their hashes."""
+    if part["shared"].iloc[0]:
+        starts = np.frombuffer(b"".join(part["starts"]), np.int32)
+        return part["starts"].map(len).to_numpy() // 4, starts, np.frombuffer(b"".join(part["hashes"]), np.uint64)
+    sizes = part["bytes"].map(len).to_numpy()
+    counts = sizes - MATCH + 1
+    starts = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    hashes = ByteHashes(np.frombuffer(b"".join(part["bytes"]), np.uint8))
+    return counts, starts, hashes.of(np.repeat(np.cumsum(sizes) - sizes, counts) + starts, MATCH)
+
+
 def _compare_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeated strings of each stretch; rows come sorted by anchor and share.
 
@@ -188,6 +225,7 @@ def _compare_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 
     for batch in batches:
         keys = list(zip(batch["anchor"], batch["share"]))
+        batch["shared"] = batch["hashes"].notna()
         edge = next((i for i, k in enumerate(keys) if k != group), len(keys))
         last = next(i for i in range(len(keys), -1, -1) if i == 0 or keys[i - 1] != keys[-1])
         for a, b in ((0, edge), (edge, last), (max(edge, last), len(keys))):
@@ -197,18 +235,13 @@ def _compare_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
                 yield from result()
                 levels, rows = SuffixLevels(), []
             part = batch.iloc[a:b]
-            raw = list(part["bytes"])
-            sizes = np.array([len(r) for r in raw])
-            hashes = ByteHashes(np.frombuffer(b"".join(raw), np.uint8))
-            counts = sizes - MATCH + 1
-            starts = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            own = hashes.of(np.repeat(np.cumsum(sizes) - sizes, counts) + starts, MATCH)
-            anchors = part["anchor"].to_numpy(np.int64).view(np.uint64)
-            mine = own % np.repeat(part["shares"].to_numpy(np.uint64), counts) == np.repeat(
-                part["share"].to_numpy(np.uint64), counts)
-            owner = np.repeat(np.arange(len(raw)), counts)[mine]
-            levels.add(own[mine] ^ anchors[owner])
-            rows.append((part[columns].to_numpy(np.int64), np.bincount(owner, minlength=len(raw)), starts[mine]))
+            # Anchors with shares bring hashes, the others bytes.
+            for some in (part[part["shared"]], part[~part["shared"]]):
+                if len(some):
+                    counts, starts, own = _strings(some)
+                    anchors = some["anchor"].to_numpy(np.int64).view(np.uint64)
+                    levels.add(own ^ np.repeat(anchors, counts))
+                    rows.append((some[columns].to_numpy(np.int64), counts, starts))
         group = keys[-1]
     yield from result()
 
@@ -239,9 +272,15 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     shares = F.ceil(F.col("kinds") / GROUP_STRETCHES).cast("int")
     parts = (texts.join(wanted, ["id_key", "version"]).withColumn("raw", F.col("text").cast("binary"))
              .select("id_key", "version", F.explode(cut).alias("cut")).select("id_key", "version", "cut.*")
-             .select("id_key", "version", "first", "anchor", "bytes", shares.alias("shares"),
-                     F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
-             .repartition("anchor", "share").sortWithinPartitions("anchor", "share"))
+             .select("id_key", "version", "first", "anchor", "bytes", shares.alias("shares")))
+    schema = ("id_key long, version long, first long, anchor long, bytes binary, share int, starts binary, "
+              "hashes binary")
+    if kinds.where(F.col("kinds") > GROUP_STRETCHES).isEmpty():
+        nothing = F.lit(None).cast("binary")
+        parts = parts.drop("shares").withColumns({"share": F.lit(0), "starts": nothing, "hashes": nothing})
+    else:
+        parts = parts.mapInPandas(_deal_strings, schema)
+    parts = parts.repartition("anchor", "share").sortWithinPartitions("anchor", "share")
     partly = parts.mapInPandas(_compare_stretches, "id_key long, version long, first long, size int")
     return whole.unionByName(partly)
 

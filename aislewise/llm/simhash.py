@@ -1,20 +1,21 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 Fingerprints that differ in few bits agree on at least one of 16 selections
-of 28 bits.  They are dealt out by those selections, and each share is searched
-with a hierarchical index in Gray order: neighbours in that order share long
+of 28 bits.  They are dealt out by those selections, by more bits where very many
+agree, and each share is searched with a hierarchical index in Gray order: neighbours in that order share long
 bit patterns, which the upper nodes hold, so one comparison of two nodes
 settles all pairs below them when the shared bits already differ too much.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.llm.common import durable
@@ -23,6 +24,8 @@ from aislewise.llm.components import connected_components
 BITS = 64
 FAN = 4
 FRONTIER = 1 << 15
+#: Different fingerprints that are compared in one task.
+GROUP_VALUES = 200_000
 
 
 def fingerprint(text: str | None, width: int = 3) -> int:
@@ -44,7 +47,8 @@ def fingerprint(text: str | None, width: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
-    """``doc_id`` and signed 64-bit ``fingerprint`` of every whole text."""
+    """``doc_id``, a hash of the text (``version``) and its signed 64-bit
+    ``fingerprint`` for every whole text."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
@@ -52,20 +56,21 @@ def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
                              np.uint64, len(texts))
         return pd.Series(values.view(np.int64))
 
-    return docs.select("doc_id", simhash("text").alias("fingerprint"))
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), simhash("text").alias("fingerprint"))
+
+
+def finer_masks(mask: int, distance: int) -> list[int]:
+    """Bit selections with those of ``mask`` and a share of the rest each.  Two
+    values that agree on ``mask`` and differ in at most ``distance`` bits agree on
+    at least one of them."""
+    rest = [b for b in range(BITS) if not mask >> b & 1]
+    return [mask | sum(1 << b for n, b in enumerate(rest) if n * (distance + 1) // len(rest) == i)
+            for i in range(distance + 1)]
 
 
 def key_masks(distance: int) -> list[int]:
-    """Bit selections of which two values that differ in at most ``distance``
-    bits share at least one: a block of the whole, then one of the rest."""
-    masks, blocks = [], distance + 1
-    for i in range(blocks):
-        outer = [b for b in range(BITS) if b * blocks // BITS == i]
-        rest = [b for b in range(BITS) if b * blocks // BITS != i]
-        for j in range(blocks):
-            inner = [b for n, b in enumerate(rest) if n * blocks // len(rest) == j]
-            masks.append(sum(1 << b for b in outer + inner))
-    return masks
+    """The selections that fingerprints are first dealt out by."""
+    return [fine for coarse in finer_masks(0, distance) for fine in finer_masks(coarse, distance)]
 
 
 def gray_rank(values: np.ndarray) -> np.ndarray:
@@ -170,12 +175,37 @@ def _link_groups(batches: Iterator[pd.DataFrame], distance: int) -> Iterator[pd.
 
 def link_fingerprints(values: DataFrame, distance: int = 3) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct ``fingerprint`` values
-    which differ in at most ``distance`` bits, directly or over others."""
-    keys = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m - (m >> 63 << 64))))
-            for i, m in enumerate(key_masks(distance))]
-    dealt = (values.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
-             .repartition("key").sortWithinPartitions("key"))
-    return dealt.mapInPandas(lambda batches: _link_groups(batches, distance), "a long, b long")
+    which differ in at most ``distance`` bits, directly or over others.
+
+    Where more than ``GROUP_VALUES`` agree on a selection, they are dealt out
+    again by finer ones, which lose no link.  That happens three times at most, as
+    only 2^15 values can then still agree."""
+    def dealt(rows: DataFrame, masks: Column) -> DataFrame:
+        rows = rows.select("fingerprint", F.explode(masks).alias("mask"))
+        return rows.withColumn("key", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+
+    def signed(masks: Iterable[int]) -> list[int]:
+        return [m - (m >> 63 << 64) for m in masks]
+
+    def longs(masks: Iterable[int]) -> list[Column]:
+        return [F.lit(m).cast("long") for m in signed(masks)]
+
+    def linked(rows: DataFrame) -> DataFrame:
+        return (rows.select("fingerprint", "key").repartition("key").sortWithinPartitions("key")
+                .mapInPandas(lambda batches: _link_groups(batches, distance), "a long, b long"))
+
+    masks = key_masks(distance)
+    rows, found = dealt(values, F.array(*longs(masks))), []
+    while True:
+        crowded = durable(rows.groupBy("key", "mask").count().where(F.col("count") > GROUP_VALUES).select("key", "mask"))
+        kinds = {r.mask % (1 << BITS) for r in crowded.select("mask").distinct().collect()}
+        finer = {m: [f for f in finer_masks(m, distance) if f != m] for m in kinds if m.bit_count() + distance < BITS}
+        if not finer:
+            return reduce(DataFrame.unionByName, [*found, linked(rows)])
+        again = crowded.where(F.col("mask").isin(signed(list(finer)))).select("key")
+        found.append(linked(rows.join(again, "key", "left_anti")))
+        next_masks = F.create_map(*[x for m, f in finer.items() for x in (*longs([m]), F.array(*longs(f)))])
+        rows = dealt(durable(rows.join(again, "key", "left_semi")), next_masks[F.col("mask")])
 
 
 def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3) -> DataFrame:
@@ -188,11 +218,7 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3) -> DataF
     repeated results.  A null ``doc_id`` never names a group, unless all of
     its ids are null.  Other columns are ignored.
     """
-    every = durable(fingerprints(docs, width))
-    values = durable(every.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(link_fingerprints(values, distance))
-    groups = (values.join(roots, values.fingerprint == roots.node, "left")
-              .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
+    every, groups = _groups(docs, width, distance)
     first = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = groups.join(first, "root").select("fingerprint", "component_id")
     return (every.join(named, "fingerprint")
@@ -200,18 +226,27 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3) -> DataF
                     "component_id"))
 
 
+def _groups(docs: DataFrame, width: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every document, and for each different one the
+    smallest ``doc_id`` and the group's ``root``."""
+    every = durable(fingerprints(docs, width))
+    values = durable(every.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(link_fingerprints(values, distance))
+    return every, (values.join(roots, values.fingerprint == roots.node, "left")
+                   .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
+
+
 def keep_first_of_groups(docs: DataFrame, width: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with
-    the smallest ``doc_id``.
+    the smallest ``doc_id``; a null ``doc_id`` comes last.
 
-    Of rows that repeat a ``doc_id`` one stays.  Rows without a ``doc_id``
-    cannot be told apart and stay.
+    Different texts with one ``doc_id`` are different documents.  Of rows that
+    repeat both, one stays.
     """
-    from pyspark.sql import Window
-
-    kept = (near_duplicates(docs, width, distance).where("doc_id = component_id")
-            .select(F.col("doc_id").alias("_kept_id")).distinct())
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    named = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("_kept_id"), "left_semi")
-    return (named.withColumn("_turn", turn).where("_turn = 1").drop("_turn")
-            .unionByName(docs.where("doc_id is null")))
+    every, groups = _groups(docs, width, distance)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
+    first = every.join(groups.select("fingerprint", "root"), "fingerprint").groupBy("root").agg(F.min(place).alias("first"))
+    kept = first.select(F.col("first.doc_id").alias("_kept_id"), F.col("first.version").alias("_version"))
+    named = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.xxhash64("text") == F.col("_version")), "left_semi")
+    turn = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
+    return named.withColumn("_turn", turn).where("_turn = 1").drop("_turn")

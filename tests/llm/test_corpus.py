@@ -139,7 +139,41 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id for r in simhash.keep_first_of_groups(docs).collect()} == set(root)
 
 
-def test_passages_equal_brute_force(spark):
+def test_crowded_keys_lose_no_link(spark, monkeypatch):
+    # Fingerprints that differ in 12 places only, so that many agree on each selection of bits.
+    monkeypatch.setattr(simhash, "GROUP_VALUES", 12)
+    pick = random.Random(9)
+    values = sorted({sum(1 << 5 * i for i in range(12) if pick.random() < 0.5) for _ in range(600)})
+    links = simhash.link_fingerprints(spark.createDataFrame([(v,) for v in values], "fingerprint long")).collect()
+    root = {v: v for v in values}
+
+    def top(v):
+        while root[v] != v:
+            v = root[v]
+        return v
+
+    def groups(pairs):
+        root.update({v: v for v in values})
+        for a, b in pairs:
+            a, b = sorted((top(a), top(b)))
+            root[b] = a
+        return [top(v) for v in values]
+
+    assert groups((r.a, r.b) for r in links) == groups(
+        (a, b) for a in values for b in values if 0 < (a ^ b).bit_count() <= 3)
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = words(1, 90)
+    docs = spark.createDataFrame([(5, text, 1), (5, text, 2), (5, words(2, 90), 3), (9, text, 4), (None, text, 5),
+                                  (None, words(3, 90), 6), (None, None, 7), (8, "", 8)], DOC + ", version int")
+    kept = sorted((str(r.doc_id), r.text) for r in simhash.keep_first_of_groups(docs).collect())
+    assert kept == sorted([("5", text), ("5", words(2, 90)), ("None", words(3, 90)), ("8", "")])
+
+
+@pytest.mark.parametrize("common", [2, 20_000])
+def test_passages_equal_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(passages, "GROUP_STRETCHES", common)
     shared, filler = words(50, 200), [words(100 + i, 120) for i in range(12)]
     texts = [filler[0] + shared, shared[100:900] + filler[1], filler[2] * 3, filler[3], None, "ab" * 700,
              filler[4] + "é" + shared[:399], *filler[5:], filler[5]]
