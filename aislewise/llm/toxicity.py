@@ -19,6 +19,8 @@ PLACE_BITS = 20
 #: Most labelled documents that a model is fitted on, chosen by a hash of
 #: their ids; their features take about 5 KB each on the driver.
 FIT_ROWS = 20_000
+#: The driver holds this much of the sample at most.
+FIT_BYTES = 400 << 20
 REMEMBERED_WORDS = 500_000
 
 _hashes: dict[str, int] = {}
@@ -94,9 +96,11 @@ class SparseLogistic:
         return 1 / (1 + np.exp(-(self.bias + total)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> SparseLogistic:
-    """Fit on up to ``rows`` labelled documents: ``docs`` has ``doc_id`` and
-    ``text``, ``labels`` has ``doc_id`` and ``toxic``.  Null labels are ignored."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS,
+                 size: int = FIT_BYTES) -> SparseLogistic:
+    """Fit on up to ``rows`` labelled documents whose features take up to
+    ``size`` bytes: ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id``
+    and ``toxic``.  Null labels are ignored."""
     some = (labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
             .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows))
 
@@ -107,6 +111,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Sp
     # Kept first and fetched part by part, so that the driver holds the sample once.
     sample = durable(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
                      .select("doc_id", "toxic", places("text").alias("places")))
+    turn = F.xxhash64("doc_id")
+    sizes = sorted(sample.select(turn, F.octet_length("places")).toLocalIterator())
+    fits = np.searchsorted(np.cumsum([n for _, n in sizes]), size, "right")
+    if fits < len(sizes):
+        sample = sample.where(turn < sizes[fits][0])
     table = sorted(tuple(row) for row in sample.toLocalIterator())
     return SparseLogistic().fit([np.frombuffer(p, np.int32) for _, _, p in table],
                                 np.array([toxic for _, toxic, _ in table], np.float64))

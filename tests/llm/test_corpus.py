@@ -396,6 +396,9 @@ def test_classifiers_on_held_out_rows(spark):
     model = toxicity.fit_toxicity(table, marks)
     scored = toxicity.score_toxicity(table.where("doc_id >= 800"), model).collect()
     assert np.mean([(r.score >= 0.3) == (r.doc_id % 5 == 0) for r in scored]) > 0.95
+    few = toxicity.fit_toxicity(table, marks, size=200_000)
+    assert 0 < len(few.places) < len(model.places)
+    assert len(toxicity.fit_toxicity(table, marks, size=10).places) == 0
 
 
 def test_token_digests(spark):
