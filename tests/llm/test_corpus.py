@@ -3,6 +3,7 @@ the tests: nulls, empty and long texts, repeated rows and clashing columns."""
 
 import glob
 import hashlib
+import math
 import os
 import random
 import re
@@ -406,3 +407,18 @@ def test_token_digests(spark):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{path}/documents.parquet").collect()}
     for r in jobs.token_digests(spark, path).collect():
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
+
+
+def test_flat_trees_equal_walking_node_by_node():
+    pick = np.random.default_rng(2)
+    x = pick.standard_normal((400, 5)).round(1)
+    model = quality.BoostedTrees(rounds=12, depth=3).fit(x, (x[:, 0] * x[:, 1] > 0.2).astype(float))
+    x[:9] = [[0.0] * 5, *([v] * 5 for v in (1e9, -1e9, np.inf, -np.inf)), *x[20:24]]
+    for row, score in zip(x, model.score(x)):
+        total = model.base
+        for features, cuts, leaves in zip(model.features, model.cuts, model.leaves):
+            node = 0
+            while node < len(features):
+                node = 2 * node + (2 if row[features[node]] > cuts[node] else 1)
+            total += leaves[node - len(features)]
+        assert score == pytest.approx(1 / (1 + math.exp(-total)))
