@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators import decode
@@ -67,12 +67,17 @@ class StoreHistory:
         return self.read("report")
 
 
+def items_amount(items: str) -> Column:
+    """Exact sum of price times quantity over an item list; a null price or
+    quantity adds nothing."""
+    return F.coalesce(F.aggregate(items, F.lit(0).cast("decimal(38,2)"), lambda total, i: (
+        total + F.coalesce(i["unit_price"] * i["quantity"], F.lit(0))).cast("decimal(38,2)")), F.lit(0))
+
+
 def store_days(receipts: DataFrame) -> DataFrame:
     """Pings, visitors, checkouts, revenue and repeats per store and date."""
     is_ping = F.col("route") == "location"
-    amount = F.aggregate("items", F.lit(0).cast("decimal(38,2)"), lambda total, i: (
-        total + F.coalesce(i["unit_price"] * i["quantity"], F.lit(0))).cast("decimal(38,2)"))
-    shoppers = (receipts.withColumn("amount", amount).groupBy("store_id", "date", "user_id")
+    shoppers = (receipts.withColumn("amount", items_amount("items")).groupBy("store_id", "date", "user_id")
                 .agg(F.count_if(is_ping).alias("pings"), F.count_if(~is_ping).alias("checkouts"),
                      F.sum("amount").alias("revenue"), F.sum("repeats").alias("repeats")))
     return (shoppers.groupBy("store_id", "date")

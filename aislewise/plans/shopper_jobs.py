@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.operators import movement, shoppers
+from aislewise.operators import movement, profiles, shoppers
 from aislewise.plans.common import Inputs
+from aislewise.session import checkpoint_root, job_folder
 from aislewise.sources.catalog import sql_over_view
 
 
@@ -100,3 +101,18 @@ def rack_to_till_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most shoppers in a store at one time, per day."""
     return movement.peak_occupancy(Inputs(spark, data_dir).pings)
+
+
+def shopper_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per shopper from all pings and checkouts."""
+    i = Inputs(spark, data_dir)
+    return profiles.shopper_profiles(i.pings, i.checkouts, i.line_categories(("category_id",)), i.indicator_lines())
+
+
+def dormant_shopper_erasure(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """Write the logs without shoppers not seen for ``days`` to a fresh folder
+    and report per store what was erased."""
+    i = Inputs(spark, data_dir)
+    checkpoint_root(spark)
+    erasure = profiles.LogErasure(spark, job_folder(spark, "dormant_shopper_erasure"))
+    return erasure.erase(i.pings, i.checkouts, days)

@@ -202,3 +202,16 @@ def invoice_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories bought together in a store, with their lift over chance."""
     return baskets.category_affinity(Inputs(spark, data_dir).line_categories(("category_id",)))
+
+
+def beacon_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Racks silent for a week or more of their store's open days."""
+    i = Inputs(spark, data_dir)
+    return quality.beacon_outages(i.pings, i.table("racks"))
+
+
+def unmatched_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rack and category ids of the logs without a dimension row."""
+    i = Inputs(spark, data_dir)
+    lines = i.order_lines(("category_id", "quantity", "unit_price"))
+    return quality.unmatched_ids(i.pings, lines, i.table("racks"), i.dim())

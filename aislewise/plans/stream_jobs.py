@@ -106,8 +106,16 @@ def user_ping_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live rack-ping counts per shopper from the v1 feed, published as a table."""
     out = job_folder(spark, "user_ping_counts_stream")
     table = "live_user_ping_counts"
-    P.publish_user_ping_counts(spark, _stream(spark, data_dir, "store_events"), table,
-                               out).awaitTermination()
+    P.publish_user_ping_counts(_stream(spark, data_dir, "store_events"), table, out).awaitTermination()
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def user_checkout_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live checkout counts per shopper from the v1 feed, published as a table."""
+    out = job_folder(spark, "user_checkout_counts_stream")
+    table = "live_user_checkout_counts"
+    P.publish_user_checkout_counts(_stream(spark, data_dir, "store_events"), table, out).awaitTermination()
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

@@ -161,30 +161,36 @@ def allergen_alerts(cart_lines: DataFrame, allergens: DataFrame, out: str,
 
 # Live per-shopper ping counts, published as a catalog table.
 
-USER_PING_COUNTS_SQL = """
-SELECT user_id, org_id, count(rack_id) AS n
+USER_COUNTS_SQL = """
+SELECT user_id, org_id, count({counted}) AS n
 FROM {view}
 WHERE user_id IS NOT NULL
 GROUP BY user_id, org_id
 """
 
 
-def publish_user_ping_counts(spark: SparkSession, feed: DataFrame, table: str, out: str,
-                             trigger=None, wire_format: str = "v1") -> StreamingQuery:
-    """Count rack pings per shopper with SQL over a streaming view and
-    publish the complete result after each trigger as a catalog table.
-
-    The table is written by the executors (no collection to the driver), so
-    it scales with the number of shoppers.
-    """
-    pings = decode.decode_pings(feed).where(F.col("wire_format") == wire_format)
+def _publish_user_counts(events: DataFrame, counted: str, table: str, out: str, wire_format: str,
+                         trigger) -> StreamingQuery:
+    """Count events per shopper with SQL over a streaming view and publish the
+    complete result after each trigger as a catalog table."""
     view = f"{table}_source"
-    pings.createOrReplaceTempView(view)
-    counts = spark.sql(USER_PING_COUNTS_SQL.format(view=view))
-
+    events.where(F.col("wire_format") == wire_format).createOrReplaceTempView(view)
+    counts = events.sparkSession.sql(USER_COUNTS_SQL.format(view=view, counted=counted))
     return publish_table(counts, table, out, trigger)
 
 
+def publish_user_ping_counts(feed: DataFrame, table: str, out: str, trigger=None,
+                             wire_format: str = "v1") -> StreamingQuery:
+    """Rack pings per shopper as a live table."""
+    return _publish_user_counts(decode.decode_pings(feed), "rack_id", table, out, wire_format, trigger)
+
+
+def publish_user_checkout_counts(feed: DataFrame, table: str, out: str, trigger=None,
+                                 wire_format: str = "v1") -> StreamingQuery:
+    """Checkouts per shopper, empty ones included, as a live table."""
+    return _publish_user_counts(decode.decode_checkouts(feed), "*", table, out, wire_format, trigger)
+
+
 def publish_table(aggregate: DataFrame, table: str, out: str, trigger=None) -> StreamingQuery:
     """Publish the complete result of a streaming aggregate as a catalog
     table after each trigger (a queryable live view).  The table is written

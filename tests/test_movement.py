@@ -9,8 +9,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from aislewise.operators import allergy, baskets, forecast, movement, recommend, shoppers
+from aislewise.operators import allergy, baskets, forecast, movement, quality, recommend, shoppers
 from aislewise.operators.history import StoreHistory
+from aislewise.operators.profiles import LogErasure
 from aislewise.session import checkpoint_root
 from aislewise.sinks.outbox import read_alerts, send_new_alerts
 from oracle import assert_same, duck, sql_text
@@ -170,3 +171,32 @@ def test_recommendations_find_hidden_purchases(spark):
     hidden = {(u, f"p{ps[0]}") for u, ps in baskets_of.items()}
     assert len(hidden & set(zip(made["user_id"], made["product_id"]))) > 0.7 * len(hidden)
     assert recommend.product_recommendations(bought.limit(0)).count() == 0
+
+
+def test_erasure_keeps_everyone_else_and_repeats_nothing(spark, scratch_dir):
+    checkpoint_root(spark)
+    old, edge, new = dt.datetime(2023, 1, 1), dt.datetime(2023, 3, 1), dt.datetime(2023, 3, 11)
+    pings = spark.createDataFrame([("gone", "a", old), ("gone", "b", old), ("gone", "a", old), ("edge", "a", edge), ("edge", "a", old),
+                                   ("buys", "a", old), (None, "a", old), ("Gone", "a", new)], "user_id string, store_id string, ts timestamp")
+    checkouts = spark.createDataFrame([("gone", "c", old), ("buys", "a", new)], "user_id string, store_id string, ts timestamp")
+    erasure = LogErasure(spark, os.path.join(scratch_dir, "logs"))
+    assert rows(erasure.erase(pings, checkouts, 10)) == [("a", 7, 2, 1, 0, 1), ("b", 1, 1, 0, 0, 1), ("c", 0, 0, 1, 1, 1)]
+    left = {name: log.read() for name, log in erasure.logs.items()}
+    assert left["pings"].count() == 5 and left["checkouts"].count() == 1
+    again = erasure.erase(left["pings"], left["checkouts"], 10)
+    assert rows(again) == [("a", 5, 0, 1, 0, 0)]
+
+
+def test_outages_run_over_open_days_only(spark):
+    first = dt.datetime(2024, 1, 1)
+    # The store is open every second day; "r1" is heard on the first and ninth open day, "r2" never.
+    pings = spark.createDataFrame([("a", "u", "r0", first + dt.timedelta(days=2 * d)) for d in range(17)]
+                                  + [("a", None, "r1", first), ("a", "u", "r1", first + dt.timedelta(days=16)), ("b", "u", "r2", first)], PING)
+    racks = spark.createDataFrame([("r0", "a"), ("r1", "a"), ("r2", "a"), ("r3", "c")], "rack_id string, store_id string")
+
+    def day(n):
+        return (first + dt.timedelta(days=2 * (n - 1))).date()
+
+    assert rows(quality.beacon_outages(pings, racks)) == [
+        ("r1", "a", day(2), day(8), 7, 7, False), ("r1", "a", day(10), day(17), 8, 8, True),
+        ("r2", "a", day(1), day(17), 17, 19, True)]

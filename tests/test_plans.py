@@ -15,7 +15,7 @@ MODULES = [store_jobs, shopper_jobs, allergy_jobs, feed_jobs, dashboard_jobs, ap
 # Jobs that write files as part of their work are covered by their own tests.
 WRITING = {"allergy_detection", "reject_quarantine", "cart_table_roundtrip", "infer_event_schema",
            "conversion_propensity", "store_history_rebuild", "allergy_follow_up", "footfall_forecast",
-           "product_recommendations"}
+           "product_recommendations", "dormant_shopper_erasure"}
 # Ranks at most n rows after a top-n limit, so a single window partition is fine.
 SMALL_UNPARTITIONED = {"top_racks_snapshot"}
 
