@@ -124,8 +124,9 @@ def find_secrets(docs: DataFrame, least: float = 0.95) -> DataFrame:
     ``assign`` is a value of six or more characters given to a password-like
     name, ``access`` an access key id, ``hex`` a run of 24 or more hexadecimal
     digits, and ``novel`` another string near a sensitive word whose ``novelty``
-    is at least ``least``.  Null and empty texts
-    have none.  An existing column ``secrets`` is replaced.
+    is at least ``least``.  Random strings of small letters and digits alone are the
+    hardest to tell from names, and some stay unreported.  Null and empty texts have
+    none.  An existing column ``secrets`` is replaced.
     """
 
     @F.pandas_udf("kind array<string>, start array<int>, end array<int>")
