@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.operators import approx, forecast, propensity, recommend
+from aislewise.operators import approx, forecast, propensity, recommend, returns
 from aislewise.plans.common import Inputs
 from aislewise.session import checkpoint_root
 
@@ -43,6 +43,13 @@ def footfall_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.footfall_forecast(daily)
 
 
+def return_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each shopper is to come back within four weeks, and a test of
+    the scores on the last four."""
+    checkpoint_root(spark)
+    return returns.return_propensity(returns.active_days(Inputs(spark, data_dir).pings))
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each shopper that they have not bought yet."""
     checkpoint_root(spark)

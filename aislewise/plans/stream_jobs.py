@@ -17,6 +17,7 @@ from aislewise.session import job_folder
 from aislewise.sinks.versions import Snapshot
 from aislewise.sources.tables import read_table_stream
 from aislewise.streaming import pipelines as P
+from aislewise.streaming.offers import MissedSaleOffers
 from aislewise.streaming.runner import use_rocksdb_state
 from aislewise.streaming.store_profile import StorePeriods, StoreProfile
 
@@ -75,6 +76,16 @@ def store_periods_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.tables()
 
 
+def missed_sale_offers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer shoppers of the feed what they looked at but didn't buy that day;
+    return the offers that stand."""
+    out = job_folder(spark, "missed_sale_offers_stream")
+    use_rocksdb_state(spark)
+    offers = MissedSaleOffers(spark, out, Inputs(spark, data_dir).dim())
+    offers.start(_stream(spark, data_dir, "store_events")).awaitTermination()
+    return offers.missed_sales()
+
+
 def v1_daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily rack footfall and product line counts current from the v1 feed."""
     from aislewise.streaming.daily_counts import V1DailyCounts
