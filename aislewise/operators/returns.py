@@ -61,19 +61,19 @@ def _scored(windows: DataFrame, window: int) -> DataFrame:
     return model.transform(vectors.transform(asked)).withColumn("score", vector_to_array("probability")[1])
 
 
-def return_propensity(days: DataFrame) -> DataFrame:
-    """``user_id``, ``kind``, ``returned`` and ``score`` from ``active_days``.
+def return_propensity(pings: DataFrame) -> DataFrame:
+    """``user_id``, ``kind``, ``returned`` and ``score`` of known shoppers.
 
-    Kind "test" holds the shoppers seen before the last four weeks, scored from
-    earlier days only, and whether they returned in those weeks.  Kind "future"
+    Kind "test" holds those seen before the last four weeks of ``pings``, scored
+    from earlier days only, and whether they returned in those weeks.  Kind "future"
     scores every shopper for the four weeks to come.  Where no window before tells
     anything, all get one score: 0.5, or close to what all did.  An empty table
     gives no rows.
     """
-    last = days.agg(F.max("date")).first()[0]
+    last = pings.agg(F.max(F.to_date("ts"))).first()[0]
     if last is None:
-        return days.select("user_id", F.lit("test").alias("kind"), F.lit(True).alias("returned"), F.lit(0.0).alias("score"))
-    windows = shopper_windows(days, last).checkpoint()  # both models pass over it many times
+        return pings.select("user_id", F.lit("test").alias("kind"), F.lit(True).alias("returned"), F.lit(0.0).alias("score")).limit(0)
+    windows = shopper_windows(active_days(pings), last).checkpoint()  # both models pass over it many times
     test = _scored(windows, 1).select("user_id", F.lit("test").alias("kind"), "returned", "score")
     future = _scored(windows, 0).select("user_id", F.lit("future").alias("kind"),
                                         F.lit(None).cast("boolean").alias("returned"), "score")

@@ -47,7 +47,7 @@ def return_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each shopper is to come back within four weeks, and a test of
     the scores on the last four."""
     checkpoint_root(spark)
-    return returns.return_propensity(returns.active_days(Inputs(spark, data_dir).pings))
+    return returns.return_propensity(Inputs(spark, data_dir).pings)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Offers to shoppers who stopped at a category but bought nothing from it that day.
 
-A shopper's pings and purchases of one category, in one store on one UTC day,
-meet under one key of the stream's state, whatever their order of arrival.  A
-batch therefore looks up only the keys it holds.  The state keeps a small row for
-each key for good, as a late event may belong to any day; it lies in RocksDB.
+A shopper's pings and purchases in one store on one UTC day meet under one key
+of the stream's state, whatever their order of arrival.  A batch therefore looks
+up only the shoppers it holds.  The state keeps a small row for each key for good,
+as a late event may belong to any day, so it should lie in RocksDB
+(``runner.use_rocksdb_state``).
 
 Two tables are written under the batch's number, so that a replay replaces its
 own rows:
@@ -27,7 +28,8 @@ from aislewise.sinks.files import write_batch_folder
 from aislewise.sinks.versions import BatchSums, finished
 from aislewise.streaming import runner
 
-KEY = ["store_id", "date", "user_id", "category_name"]
+SHOPPER_DAY = ["store_id", "date", "user_id"]
+KEY = [*SHOPPER_DAY, "category_name"]
 KEY_SCHEMA = "store_id string, date date, user_id string, category_name string"
 MESSAGES = f"offer_id string, action string, {KEY_SCHEMA}"
 
@@ -56,21 +58,25 @@ def category_signals(feed: DataFrame, dim: DataFrame) -> DataFrame:
                     F.unix_micros("ts").alias("at")))
 
 
-def follow_up(key: tuple, signals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One key's change in a batch: an offer made, moved to a later ping, or
-    withdrawn.  After a purchase there is nothing left to offer."""
-    last, bought = state.get if state.exists else (None, False)
-    offered = last is not None and not bought
+def follow_up(shopper_day: tuple, signals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a batch changes for one shopper, store and day: offers made, moved to
+    a later ping, or withdrawn.  After a purchase there is nothing left to offer."""
+    seen, bought = state.get if state.exists else ({}, [])
+    seen, bought = dict(seen), set(bought)
+    offered = seen.keys() - bought
+    touched = set()
     for rows in signals:
-        pings = rows.loc[~rows["bought"], "at"]
-        if len(pings):
-            latest = int(pings.max())
-            last = latest if last is None else max(last, latest)
-        bought = bought or bool(rows["bought"].any())
-    state.update((last, bought))
-    if offered or (last is not None and not bought):
-        action = "withdraw" if bought else None if offered else "offer"
-        yield pd.DataFrame([(*key, last, bought, action)], columns=[*KEY, "last", "withdrawn", "action"])
+        for category, is_purchase, at in zip(rows["category_name"], rows["bought"], rows["at"]):
+            touched.add(category)
+            if is_purchase:
+                bought.add(category)
+            else:
+                seen[category] = max(at, seen.get(category, at))
+    state.update((seen, sorted(bought)))
+    changes = [(*shopper_day, c, seen[c], c in bought, "withdraw" if c in bought else None if c in offered else "offer")
+               for c in sorted(touched & seen.keys()) if c in offered or c not in bought]
+    if changes:
+        yield pd.DataFrame(changes, columns=[*KEY, "last", "withdrawn", "action"])
 
 
 def open_offers(offers: DataFrame) -> DataFrame:
@@ -90,9 +96,9 @@ class MissedSaleOffers:
                                 f"{KEY_SCHEMA}, last_ts timestamp, withdrawn boolean", compact_every)
 
     def start(self, feed: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        changes = category_signals(feed, self.dim).groupBy(*KEY).applyInPandasWithState(
+        changes = category_signals(feed, self.dim).groupBy(*SHOPPER_DAY).applyInPandasWithState(
             follow_up, f"{KEY_SCHEMA}, last long, withdrawn boolean, action string",
-            "last long, bought boolean", "update", GroupStateTimeout.NoTimeout)
+            "seen map<string,long>, bought array<string>", "update", GroupStateTimeout.NoTimeout)
         writer = changes.writeStream.outputMode("update").foreachBatch(self._write)
         return runner.start(writer, f"{self.out}/_checkpoint", trigger)
 
