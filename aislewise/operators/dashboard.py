@@ -119,6 +119,19 @@ def trend_top_footfall(ping_cats: DataFrame) -> DataFrame:
         "store_id", "grain", "year", "month", "day", "category_name", "footfall", "rank")
 
 
+def _shopper_periods(days: DataFrame, keys: list[str], measures: list[Column]) -> DataFrame:
+    """Rows of one shopper and day as one row per ``keys``, shopper, grain and period.
+
+    All periods of a shopper are built where the shopper's days are, so the
+    days are moved once, not once per grain.  They are dealt over every shuffle
+    partition: left to itself, adaptive execution merges small partitions, and
+    the threefold rows of a merged one fill gigabytes in a single task.
+    """
+    partitions = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = days.repartition(partitions, *keys, "user_id")
+    return expand_grains(dealt).groupBy(*keys, "grain", "_start", "user_id").agg(*measures)
+
+
 def _user_days(df: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     """One row per store, UTC day and non-null user (with optional flags)."""
     rows = df.where(F.col("user_id").isNotNull())
@@ -217,7 +230,7 @@ def category_conversion(ping_cats: DataFrame, line_cats: DataFrame) -> DataFrame
     measures = [F.max("_pinged").alias("_pinged"), F.max("_bought").alias("_bought"),
                 F.sum("_sale").alias("_sale")]
     daily = rows.groupBy("store_id", "_date", "category_name", "user_id").agg(*measures)
-    shoppers = expand_grains(daily).groupBy(*keys, "user_id").agg(*measures)
+    shoppers = _shopper_periods(daily, ["store_id", "category_name"], measures)
     known = F.col("user_id").isNotNull()
     filled = shoppers.groupBy(*keys).agg(
         F.coalesce(F.sum("_sale"), F.lit(0)).cast("decimal(38,2)").alias("sale"),

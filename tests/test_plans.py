@@ -43,3 +43,12 @@ def test_plan_shape(spark, small_dir, name, job):
         for line in plan.splitlines():
             if re.search(r"\bWindow \[", line):
                 assert not re.search(r"\], \[\], \[", line), (name, line)
+
+
+@pytest.mark.parametrize("name", ["category_conversion"])
+def test_shopper_periods_use_every_shuffle_partition(spark, small_dir, name):
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        getattr(dashboard_jobs, name)(spark, small_dir).explain()
+    # Adaptive execution never merges partitions whose number was asked for.
+    assert re.search(r"hashpartitioning\(store_id.*user_id.*REPARTITION_BY_NUM", buf.getvalue())
