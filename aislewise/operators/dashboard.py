@@ -132,49 +132,32 @@ def _shopper_periods(days: DataFrame, keys: list[str], measures: list[Column]) -
     return expand_grains(dealt).groupBy(*keys, "grain", "_start", "user_id").agg(*measures)
 
 
-def _user_days(df: DataFrame, extra: list[Column] | None = None) -> DataFrame:
-    """One row per store, UTC day and non-null user (with optional flags)."""
-    rows = df.where(F.col("user_id").isNotNull())
-    keys = ["store_id", F.to_date("ts").alias("_date"), "user_id"]
-    if extra:
-        return rows.groupBy(*keys).agg(*extra)
-    return rows.select(*keys).distinct()
-
-
-def _user_periods(user_days: DataFrame, flags: list[str] | None = None) -> DataFrame:
-    """Shopper-day rows expanded to one row per store, grain, period and user."""
-    expanded = expand_grains(user_days)
-    keys = [*PERIOD_KEYS, "user_id"]
-    if flags:
-        return expanded.groupBy(*keys).agg(*[F.max(f).alias(f) for f in flags])
-    return expanded.distinct()
-
-
 def footfall_funnel(pings: DataFrame, checkouts: DataFrame, dim: DataFrame) -> DataFrame:
     """Per store and period: shoppers seen (``total``), those who reached a
     category rack (``interested``), those of them who checked out in the
     same store and period (``converted``) and the rest (``failed``).
 
-    The pings are reduced once to one row per store, period and user, with
-    anonymous pings kept as a null-user row so that a period seen only
-    through them still gets a row of zeros.  One left join to the buyers of
-    each period and one aggregation follow, so each log is scanned once.
+    Pings and checkouts meet in one union, which is reduced to a row per store
+    and shopper (null for anonymous rows, so that a period seen only through
+    them still gets a row of zeros), first for each day and then for each
+    period.  Each log is scanned once.
     """
     category_racks = small_side(dim.select("rack_id").distinct()
                                  .withColumn("_at_category", F.lit(True)))
-    user_days = (pings.select("store_id", "ts", "user_id", "rack_id")
-                 .join(category_racks, "rack_id", "left")
-                 .groupBy("store_id", F.to_date("ts").alias("_date"), "user_id")
-                 .agg(F.coalesce(F.max("_at_category"), F.lit(False)).alias("interested")))
-    seen = _user_periods(user_days, ["interested"])
-    bought = (_user_periods(_user_days(checkouts.select("store_id", "ts", "user_id")))
-              .withColumn("bought", F.lit(True)))
+    day_keys = ["store_id", F.to_date("ts").alias("_date"), "user_id"]
+    rows = (pings.select("store_id", "ts", "user_id", "rack_id").join(category_racks, "rack_id", "left")
+            .select(*day_keys, F.lit(True).alias("_seen"), "_at_category")
+            .unionByName(checkouts.select(*day_keys, F.lit(True).alias("_bought")),
+                         allowMissingColumns=True))
+    flags = [F.max(c).alias(c) for c in ("_seen", "_at_category", "_bought")]
+    daily = rows.groupBy("store_id", "_date", "user_id").agg(*flags)
     known = F.col("user_id").isNotNull()
-    counts = (seen.join(bought, [*PERIOD_KEYS, "user_id"], "left").groupBy(*PERIOD_KEYS)
-              .agg(F.count_if(known).alias("total"),
-                   F.count_if(known & F.col("interested")).alias("interested"),
-                   F.count_if(known & F.col("interested") & F.col("bought").isNotNull())
-                   .alias("converted")))
+    counts = (_shopper_periods(daily, ["store_id"], flags).groupBy(*PERIOD_KEYS)
+              .agg(F.max("_seen").alias("_seen"),
+                   F.count_if(known & F.col("_seen")).alias("total"),
+                   F.count_if(known & F.col("_at_category")).alias("interested"),
+                   F.count_if(known & F.col("_at_category") & F.col("_bought")).alias("converted"))
+              .where("_seen").drop("_seen"))
     return _with_period(counts.withColumn("failed", F.col("interested") - F.col("converted"))).select(
         "store_id", "grain", "year", "month", "day", "total", "interested", "converted", "failed")
 

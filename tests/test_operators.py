@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from aislewise.operators import allergy, approx, enrich, footfall, shoppers, tables
+from aislewise.operators import allergy, approx, dashboard, enrich, footfall, shoppers, tables
 from aislewise.plans import approx_jobs
 from oracle import duck
 
@@ -138,6 +138,20 @@ def test_propensity_beats_chance_on_later_visits(spark, small_dir):
     assert auc > 0.5
 
 
+def test_funnel_has_the_periods_with_pings_only(spark):
+    pings = spark.createDataFrame(
+        [("s1", T0, "u1", "r1"), ("s1", T0, "u2", "r9"), ("s1", T0 + dt.timedelta(days=1), None, "r1")],
+        "store_id string, ts timestamp, user_id string, rack_id string")
+    sales = spark.createDataFrame(
+        [("s1", T0, "u1"), ("s1", T0, "u2"), ("s1", T0, "u3"), ("s1", T0 + dt.timedelta(days=2), "u1"),
+         ("s2", T0, "u1")], "store_id string, ts timestamp, user_id string")
+    funnel = dashboard.footfall_funnel(pings, sales, spark.createDataFrame([("r1",)], "rack_id string"))
+    assert sorted((r.store_id, r.grain, r.day or 0, r.total, r.interested, r.converted, r.failed)
+                  for r in funnel.collect()) == [
+        ("s1", "day", 11, 2, 1, 1, 0), ("s1", "day", 12, 0, 0, 0, 0),
+        ("s1", "month", 0, 2, 1, 1, 0), ("s1", "year", 0, 2, 1, 1, 0)]
+
+
 def test_dashboard_payloads_are_one_json_document_per_report(spark, small_dir):
     import json
 

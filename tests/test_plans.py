@@ -45,7 +45,7 @@ def test_plan_shape(spark, small_dir, name, job):
                 assert not re.search(r"\], \[\], \[", line), (name, line)
 
 
-@pytest.mark.parametrize("name", ["category_conversion"])
+@pytest.mark.parametrize("name", ["category_conversion", "footfall_funnel"])
 def test_shopper_periods_use_every_shuffle_partition(spark, small_dir, name):
     buf = io.StringIO()
     with redirect_stdout(buf):
