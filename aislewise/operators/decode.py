store_history_rebuild: parse each feed line once per pass

Symptom: Rebuilding the history took 12,350 seconds of JVM CPU and 321 of garbage collection per GB of feed.
Evidence: The filter on the route was pushed below the decoding and held 1,068 copies of the JSON parse, with 20 more above it; that stage took 128 s of task time. Rejected lines were decoded twice, to count them and to store them.
Fix: Decoding steps that are read more than once are columns of their own, a route is picked after decoding without a filter that can be pushed down, item lists are not converted just to find the route, and rejected lines are stored once before they are counted.
Effect: at 1 GB of input CPU 3010 -> 1002 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.76 GB, longest task 164 -> 31 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 14550 -> 3223 s, shuffle 6.10 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 4.68 GB, longest task 445 -> 70 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 3072 -> 891 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.76 GB, longest task 160 -> 29 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -81,7 +81,10 @@ def classify_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
     raw = F.col(value_col)
     # Read as the only element of an array, so that text after the object makes the line malformed.
     whole = _get(F.try_parse_json(F.concat(F.lit("["), quote_numbers(raw), F.lit("]"))), "$", "array<variant>")
-    v = F.when(F.size(whole) == 1, F.get(whole, 0))
+    # Each step that later ones read more than once is a column of its own, so that it is worked out once a line.
+    parsed = feed.select("*", whole.alias("_whole")).select(
+        "*", F.when(F.size("_whole") == 1, F.get("_whole", 0)).alias("_v")).drop("_whole")
+    v = F.col("_v")
     is_object = F.ltrim(raw, F.lit(JSON_SPACE)).startswith("{") & v.isNotNull()
     tag = _get(v, "$.eventType")
     has_v2 = _get(v, "$.event", "variant").isNotNull()
@@ -92,11 +95,9 @@ def classify_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
     fmt = (F.when(enveloped & has_v2, "v2").when(enveloped & has_v1, "v1")
            .when(tag.isin(FLAT_LOCATION_CODE, FLAT_CHECKOUT_CODE), "flat"))
 
-    staged = feed.select("*", v.alias("_v"), is_object.alias("_obj"), kind.alias("_kind"),
-                         fmt.alias("_fmt"))
-    v, fmt = F.col("_v"), F.col("_fmt")
+    staged = parsed.select("*", is_object.alias("_obj"), kind.alias("_kind"), fmt.alias("_fmt"))
+    fmt = F.col("_fmt")
     body = _pick(fmt, _get(v, "$.event", "variant"), _get(v, "$.Event", "variant"), v)
-    staged = staged.withColumn("_body", body)
     b = F.col("_body")
 
     p_user = _pick(fmt, _get(b, "$.userId"), _get(b, "$.userId"), _get(b, "$.customerId"))
@@ -105,6 +106,7 @@ def classify_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
     c_time = _pick(fmt, _get(b, "$.createdStamp"), _get(b, "$.checkOutTime"), _get(b, "$.createdStamp"))
     c_items_raw = _pick(fmt, _get(b, "$.orderItems", "array<variant>"),
                         _get(b, "$.cart", "array<variant>"), _get(b, "$.orderItems", "array<variant>"))
+    staged = staged.withColumn("_body", body).withColumn("_elements", c_items_raw)
     price_key = _pick(fmt, F.lit("unitPrice"), F.lit("price"), F.lit("amount"))
 
     decoded = staged.select(
@@ -123,7 +125,7 @@ def classify_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
         strict_timestamp(c_time).alias("c_ts"),
         F.when(fmt == "v2", _get(b, "$.invoiceAmount", "decimal(18,2)")).alias("c_invoice_amount"),
         F.when(fmt == "v2", _get(b, "$.invoiceQuantity", "int")).alias("c_invoice_quantity"),
-        _items(c_items_raw, price_key).alias("c_items"),
+        _items(F.col("_elements"), price_key).alias("c_items"),
     )
     k = F.col("_kind")
     valid_loc = ((k == "location") & F.col("_fmt").isNotNull()
@@ -132,7 +134,7 @@ def classify_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
                  & F.col("p_ts").isNotNull())
     valid_chk = ((k == "checkout") & F.col("_fmt").isNotNull()
                  & F.col("c_user_id").isNotNull() & F.col("c_org_id").isNotNull()
-                 & F.col("c_store_id").isNotNull() & F.col("c_items").isNotNull()
+                 & F.col("c_store_id").isNotNull() & F.col("_elements").isNotNull()
                  & F.col("c_ts").isNotNull())
     route = F.when(valid_loc, "location").when(valid_chk, "checkout").otherwise("reject")
     reason = (F.when(route != "reject", F.lit(None).cast("string"))
@@ -143,7 +145,7 @@ def classify_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
             .withColumn("route", route)
             .withColumn("reason", reason)
             .withColumn("wire_format", F.when(F.col("route") != "reject", F.col("_fmt")))
-            .drop("_v", "_obj", "_kind", "_fmt", "_body"))
+            .drop("_v", "_obj", "_kind", "_fmt", "_body", "_elements"))
 
 
 def route_events(feed: DataFrame) -> DataFrame:
@@ -157,13 +159,16 @@ def take_route(classified: DataFrame, route: str, columns: dict[str, str]) -> Da
 
     A plain filter on ``route`` would be pushed below the decoding
     projection, so every line would be parsed once for the filter and again
-    for the output.  Selecting the route through a zero-or-one element array
-    keeps a single parse per line.
+    for the output.  ``take_rows`` keeps a single parse per line.
     """
-    row = F.struct(*[F.col(src).alias(dst) for dst, src in columns.items()],
-                   F.col("route").alias("_route"))
-    picked = F.filter(F.array(row), lambda r: r["_route"] == route)
-    return classified.select(F.inline(picked)).drop("_route")
+    return take_rows(classified, F.col("route") == route,
+                     *[F.col(src).alias(dst) for dst, src in columns.items()])
+
+
+def take_rows(classified: DataFrame, condition: Column, *columns: Column) -> DataFrame:
+    """``columns`` of the rows of ``classify_feed`` output that meet
+    ``condition``, as an array of one row that is null for all others."""
+    return classified.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
 
 
 PING_FIELDS = {"seq": "seq", "event_id": "p_event_id", "user_id": "p_user_id",

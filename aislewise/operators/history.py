@@ -22,8 +22,9 @@ def first_receipts(feed: DataFrame) -> DataFrame:
               "event_id": "p_event_id", "rack_id": "p_rack_id", "loc_event_type": "p_loc_event_type",
               "order_id": "c_order_id", "items": "c_items"}
     row = F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in taken.items()])
-    return (decode.classify_feed(feed).where(F.col("route") != "reject")
-            .groupBy(F.sha2("value", 256).alias("_text")).agg(F.min(row).alias("_row"), (F.count("*") - 1).alias("repeats"))
+    decoded = decode.take_rows(decode.classify_feed(feed), F.col("route") != "reject",
+                               F.sha2("value", 256).alias("_text"), row.alias("_row"))
+    return (decoded.groupBy("_text").agg(F.min("_row").alias("_row"), (F.count("*") - 1).alias("repeats"))
             .select("_row.*", "repeats").withColumn("date", F.to_date("ts")))
 
 
@@ -36,7 +37,7 @@ class StoreHistory:
     TABLES = ("pings", "checkouts", "order_lines", "quarantine", "report")
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.tables = {name: Snapshot(spark, f"{out_dir.rstrip('/')}/{name}") for name in ("receipts", *self.TABLES)}
+        self.tables = {name: Snapshot(spark, f"{out_dir.rstrip('/')}/{name}") for name in ("receipts", "rejects", *self.TABLES)}
 
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read()
@@ -50,8 +51,8 @@ class StoreHistory:
         Raises ``ValueError`` before any table changes if the kept, repeated and
         quarantined lines don't add up to the feed."""
         self._publish("receipts", first_receipts(feed))
-        receipts = self.read("receipts")
-        rejected = decode.reject_lines(feed)
+        self._publish("rejects", decode.reject_lines(feed))
+        receipts, rejected = self.read("receipts"), self.read("rejects")
         kept, repeated = receipts.agg(F.count("*"), F.coalesce(F.sum("repeats"), F.lit(0))).first()
         lines, bad = feed.count(), rejected.count()
         if kept + repeated + bad != lines:

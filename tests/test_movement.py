@@ -5,6 +5,7 @@ import datetime as dt
 import math
 import os
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +124,25 @@ def test_rebuilt_history_reconciles_and_repeats(spark, small_dir, scratch_dir):
         history.read("pings").where(F.to_date("ts") == day).count()) > 0
 
 
+def test_rebuilt_history_of_odd_lines(spark, scratch_dir):
+    # Made up for the test: lines without text, cut off or of an unknown type, and numbers used twice.
+    ping = ('{"eventType":"LocationEvent","event":{"userId":"u","orgId":"o","storeId":"s","rackId":"r",'
+            '"createdStamp":"2024-03-01 10:00:00"}}')
+    sale = ('{"eventType":"CheckOutEvent","event":{"userId":"u","orgId":"o","storeId":"s","orderItems":%s,'
+            '"createdStamp":"2024-03-01 11:00:00"}}')
+    lines = [(4, ping), (2, ping), (2, ping), (3, sale % "[]"), (5, sale % '[{"unitPrice":1.5,"quantity":2},null,{}]'),
+             (6, sale % "null"), (7, None), (7, None), (8, ""), (9, ping[:50]), (9, ping[:50]), (10, '{"eventType":"x"}')]
+    feed = spark.createDataFrame(lines, "seq long, value string")
+    history = StoreHistory(spark, os.path.join(scratch_dir, "history"))
+    assert rows(history.rebuild(feed)) == [("s", dt.date(2024, 3, 1), 1, 1, 2, Decimal("3.00"), 2)]
+    assert [r.seq for r in history.read("pings").collect()] == [2]
+    assert sorted(r.seq for r in history.read("order_lines").collect()) == [5, 5, 5]
+    bad = sorted((r.seq, r.value or "", r.reason) for r in history.read("quarantine").collect())
+    assert bad == [(6, sale % "null", "invalid"), (7, "", "malformed"), (7, "", "malformed"), (8, "", "malformed"),
+                   (9, ping[:50], "malformed"), (9, ping[:50], "malformed"), (10, '{"eventType":"x"}', "unknown_type")]
+    assert history.rebuild(feed.limit(0)).count() == history.read("quarantine").count() == 0
+
+
 def test_forecast_learns_level_and_weekday(spark):
     pick, first = random.Random(1), dt.date(2024, 1, 1)
     # Store "a" trebles halfway and is busy on Sundays; "b" is steady; "c" opens late.
