v1_daily_counts_stream: count v1 lines in the pass that decodes them

Symptom: Counting a batch of the feed took 1,556 seconds of JVM CPU and 44 of garbage collection per GB.
Evidence: The filter on the wire format was pushed below the decoding, so each line was parsed for the filter and the v1 lines again for the counts; that stage took 28 s of task time.
Fix: The format is checked where a line is turned into its counted rows, after decoding, and no filter is left to push down.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1425 -> 469 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 118 -> 29 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6791 -> 1449 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 326 -> 65 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1363 -> 456 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 114 -> 27 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -15,6 +15,21 @@ from aislewise.sinks.versions import BatchSums
 from aislewise.streaming import runner
 
 
+def daily_counts(feed: DataFrame) -> DataFrame:
+    """``kind, date, id, n`` of the v1 lines of the feed."""
+    # A line is a ping with a rack or a checkout with items, so one pass yields both kinds.
+    counted = F.when(F.col("route") == "location", F.array(F.struct(
+        F.lit("rack").alias("kind"), F.col("p_rack_id").alias("id"), F.lit(True).alias("counts")))
+    ).when(F.col("route") == "checkout", F.transform("c_items", lambda i: F.struct(
+        F.lit("product").alias("kind"), i["product_id"].alias("id"),
+        i["quantity"].isNotNull().alias("counts"))))
+    date = F.to_date(F.when(F.col("route") == "location", F.col("p_ts")).otherwise(F.col("c_ts")))
+    # A filter on the format would be pushed below the decoding and parse each line again.
+    of_v1 = F.inline(F.when(F.col("wire_format") == "v1", counted))
+    return (decode.classify_feed(feed).select(date.alias("date"), of_v1).where(F.col("id").isNotNull())
+            .groupBy("kind", "date", "id").agg(F.count_if("counts").alias("n")))
+
+
 class V1DailyCounts:
     """Folders of one deployment and its batch function."""
 
@@ -26,18 +41,7 @@ class V1DailyCounts:
             "kind string, date date, id string, n long")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = decode.classify_feed(batch).where(F.col("wire_format") == "v1")
-        # A line is a ping with a rack or a checkout with items, so one pass yields both kinds.
-        counted = F.when(F.col("route") == "location", F.array(F.struct(
-            F.lit("rack").alias("kind"), F.col("p_rack_id").alias("id"), F.lit(True).alias("counts")))
-        ).when(F.col("route") == "checkout", F.transform("c_items", lambda i: F.struct(
-            F.lit("product").alias("kind"), i["product_id"].alias("id"),
-            i["quantity"].isNotNull().alias("counts"))))
-        date = F.to_date(F.when(F.col("route") == "location", F.col("p_ts")).otherwise(F.col("c_ts")))
-        sums = (lines.select(date.alias("date"), F.explode(counted).alias("_c")).select("date", "_c.*")
-                .where(F.col("id").isNotNull()).groupBy("kind", "date", "id")
-                .agg(F.count_if("counts").alias("n")))
-        self.sums.write(sums, batch_id)
+        self.sums.write(daily_counts(batch), batch_id)
 
     def start(self, feed: DataFrame, trigger: dict | None = None):
         writer = feed.writeStream.foreachBatch(self.process_batch)
