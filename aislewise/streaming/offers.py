missed_sale_offers_stream: build offers without guessing column types

Symptom: Following up shoppers took 1,511 seconds of Python CPU per GB of feed, more than the 897 of the JVM.
Evidence: The state function runs once per shopper, store and day; timed alone, building its small result table took nearly all of its time (about 600 microseconds), most of it spent on guessing column types that the output schema states anyway.
Fix: The table is built from plain values, without type inference.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2642 -> 2146 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 13899 -> 11080 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 82 -> 67 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2655 -> 2509 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -76,7 +76,8 @@ def follow_up(shopper_day: tuple, signals: Iterator[pd.DataFrame], state: GroupS
     changes = [(*shopper_day, c, seen[c], c in bought, "withdraw" if c in bought else None if c in offered else "offer")
                for c in sorted(touched & seen.keys()) if c in offered or c not in bought]
     if changes:
-        yield pd.DataFrame(changes, columns=[*KEY, "last", "withdrawn", "action"])
+        # Most tables hold a few rows, and guessing the type of each column would take longer than all else here.
+        yield pd.DataFrame(changes, columns=[*KEY, "last", "withdrawn", "action"], dtype=object)
 
 
 def open_offers(offers: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ import json
 import os
 
 import numpy as np
+import pandas as pd
 
 from aislewise.operators.returns import return_propensity
 from aislewise.sinks.versions import finished
 from aislewise.sources.tables import read_folder_stream
-from aislewise.streaming.offers import MissedSaleOffers
+from aislewise.streaming.offers import MissedSaleOffers, follow_up
 from oracle import assert_same, duck, rows_of_spark, sql_text
 from test_streaming import replay_last_batch, small_dim, split_table, stage
 
@@ -70,6 +71,25 @@ def test_each_offer_is_made_once_and_withdrawn_by_a_late_purchase(spark, scratch
     assert messages() == expected and set(map(tuple, offers.missed_sales().collect())) == standing
 
 
+def test_offers_of_unnamed_shoppers_and_repeated_lines():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, key = State(), ("s", dt.date(2024, 5, 1), None)
+    signals = [("tea", False, 5), ("tea", False, 5), ("", False, 2**60 + 1), ("jam", True, 1)]
+    batch = pd.DataFrame(signals, columns=["category_name", "bought", "at"])
+    changes, = follow_up(key, iter([batch]), state)
+    # Kept as plain values: no column's type is guessed from its rows.
+    assert set(changes.dtypes) == {np.dtype(object)}
+    assert changes.values.tolist() == [[*key, "", 2**60 + 1, False, "offer"], [*key, "tea", 5, False, "offer"]]
+    again, = follow_up(key, iter([batch, batch.assign(bought=True)]), state)
+    assert again["action"].tolist() == ["withdraw", "withdraw"]
+    assert list(follow_up(key, iter([batch]), state)) == [] and list(follow_up(key, iter([batch[:0]]), state)) == []
+
+
 def test_offers_do_not_depend_on_batches_or_their_order(spark, small_dir, scratch_dir):
     parts = split_table(small_dir, "store_events", os.path.join(scratch_dir, "parts"), 3)
     landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "offers")
